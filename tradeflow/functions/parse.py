@@ -83,3 +83,49 @@ def number_text(normal: Column) -> Column:
 def finite(value: Column) -> Column:
     """Null for NaN and infinities."""
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
+# The same rules as SQL templates over named columns. Curation builds its
+# staged projections from these: one expression per column and stage is one
+# call to construct, where the Column forms above take dozens.
+NUMBER_FORM_SQL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_MAX_DOUBLE = "1.7976931348623157E308"
+
+
+def sql_pad_date(t: str) -> str:
+    return f"lpad(`{t}`, greatest(length(`{t}`), 8), '0')"
+
+
+def sql_date_digits(p: str) -> str:
+    return f"CASE WHEN `{p}` RLIKE '^[0-9]{{8}}$' THEN try_to_date(`{p}`, 'ddMMyyyy') END"
+
+
+def sql_date_in_range(d: str) -> str:
+    return f"CASE WHEN `{d}` BETWEEN DATE'{MIN_DATE}' AND DATE'{MAX_DATE}' THEN `{d}` END"
+
+
+def sql_identifier(t: str) -> str:
+    return (
+        f"try_cast(try_cast(CASE WHEN `{t}` RLIKE '{NUMBER_FORM_SQL}' THEN `{t}` END "
+        f"AS DECIMAL(38,18)) AS BIGINT)"
+    )
+
+
+def sql_normalise(t: str, decimal_mark: str) -> str:
+    return f"`{t}`" if decimal_mark == "." else f"translate(`{t}`, '{decimal_mark}', '.')"
+
+
+def sql_number(n: str) -> str:
+    return f"CASE WHEN `{n}` RLIKE '{NUMBER_FORM_SQL}' THEN try_cast(`{n}` AS DOUBLE) END"
+
+
+def sql_finite(v: str) -> str:
+    return f"CASE WHEN abs(`{v}`) <= {_MAX_DOUBLE} THEN `{v}` END"
+
+
+def sql_zero_filled(num: str) -> str:
+    return f"coalesce(`{num}`, 0D)"
+
+
+def sql_rounded_long(num: str) -> str:
+    return f"coalesce(try_cast(bround(`{num}`, 0) AS BIGINT), 0L)"

@@ -63,6 +63,26 @@ def null_if_token(value: Column) -> Column:
     return F.when((value != "") & ~value.isin(*NULL_TOKENS), value)
 
 
+_TOKEN_LIST = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
+def null_if_token_named(name: str) -> Column:
+    """:func:`null_if_token` over a named column, as one SQL expression (a
+    single call to build, which matters when many fields are extracted)."""
+    c = f"`{name}`"
+    return F.expr(f"CASE WHEN {c} <> '' AND {c} NOT IN ({_TOKEN_LIST}) THEN {c} END")
+
+
+def unquoted_field(fields: str, position: int) -> Column:
+    """:func:`unquote` of one element of a named field array, as one SQL
+    expression; null when the line has no such field."""
+    f = f"get(`{fields}`, {position})"
+    return F.expr(
+        f"CASE WHEN startswith({f}, '\"') "
+        f"THEN replace(regexp_replace({f}, '{_QUOTED_HEAD}', '$1'), '\"\"', '\"') ELSE {f} END"
+    )
+
+
 def trim_text(value: Column) -> Column:
     """Strip surrounding white space, no-break space included."""
     return F.btrim(value, F.lit(TRIM_CHARS))

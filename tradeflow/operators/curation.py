@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.parse import (
-    compact_date_digits,
-    date_in_range,
-    finite,
-    number_text,
-    parse_identifier,
     round_half_even_long,
+    sql_date_digits,
+    sql_date_in_range,
+    sql_finite,
+    sql_identifier,
+    sql_normalise,
+    sql_number,
+    sql_pad_date,
+    sql_rounded_long,
+    sql_zero_filled,
 )
 from tradeflow.functions.text import trim_text
 from tradeflow.specs import SourceSpec
@@ -76,50 +80,33 @@ def with_parsed(raw: DataFrame, spec: SourceSpec, keep: tuple[str, ...] = ()) ->
     does): a filter pushed into this chain would inline every stage.
     """
     raws = list(keep) + spec.raw_columns
-    trimmed = raw.select(*raws, *[trim_text(F.col(r)).alias(f"{r}__t") for r in raws])
-    stage = []
-    for col, r in spec.output:
-        t = F.col(f"{r}__t")
-        kind = _kind(spec, r)
-        if kind == "date":
-            stage.append(F.lpad(t, F.greatest(F.length(t), F.lit(8)), "0").alias(f"{col}__p"))
-        elif kind == "id":
-            stage.append(parse_identifier(t).alias(col))
-        else:
-            normal = F.translate(t, spec.decimal_mark, ".") if spec.decimal_mark != "." else t
-            stage.append(normal.alias(f"{col}__n"))
-    staged = trimmed.select(*raws, *stage)
-    stage = []
-    for col, r in spec.output:
-        kind = _kind(spec, r)
-        if kind == "date":
-            stage.append(compact_date_digits(F.col(f"{col}__p")).alias(f"{col}__d"))
-        elif kind == "id":
-            stage.append(F.col(col))
-        else:
-            stage.append(number_text(F.col(f"{col}__n")).alias(f"{col}__v"))
-    staged = staged.select(*raws, *stage)
-    stage = []
-    for col, r in spec.output:
-        kind = _kind(spec, r)
+    kinds = [(col, r, _kind(spec, r)) for col, r in spec.output]
+    trimmed = raw.select(*raws, *[trim_text(F.col(r)).alias(f"{r}__t") for r in spec.raw_columns])
+
+    def stage(df: DataFrame, exprs: list[str]) -> DataFrame:
+        return df.select(*raws, *[F.expr(e) for e in exprs])
+
+    first, second, third, final = [], [], [], []
+    for col, r, kind in kinds:
+        t = f"{r}__t"
         if kind == "date":
-            stage.append(date_in_range(F.col(f"{col}__d")).alias(col))
+            first.append(f"{sql_pad_date(t)} AS `{col}__p`")
+            second.append(f"{sql_date_digits(col + '__p')} AS `{col}__d`")
+            third.append(f"{sql_date_in_range(col + '__d')} AS `{col}`")
+            final.append(f"`{col}`")
         elif kind == "id":
-            stage.append(F.col(col))
-        else:
-            stage.append(finite(F.col(f"{col}__v")).alias(f"{col}__num"))
-    staged = staged.select(*raws, *stage)
-    final = []
-    for col, r in spec.output:
-        kind = _kind(spec, r)
-        num = F.col(f"{col}__num")
-        if kind == "measure":
-            final += [F.coalesce(num, F.lit(0.0)).alias(col), num]
-        elif kind == "integral":
-            final += [F.coalesce(round_half_even_long(num), F.lit(0).cast("bigint")).alias(col), num]
+            first.append(f"{sql_identifier(t)} AS `{col}`")
+            second.append(f"`{col}`")
+            third.append(f"`{col}`")
+            final.append(f"`{col}`")
         else:
-            final.append(F.col(col))
-    return staged.select(*raws, *final)
+            first.append(f"{sql_normalise(t, spec.decimal_mark)} AS `{col}__n`")
+            second.append(f"{sql_number(col + '__n')} AS `{col}__v`")
+            third.append(f"{sql_finite(col + '__v')} AS `{col}__num`")
+            filled = sql_zero_filled if kind == "measure" else sql_rounded_long
+            final += [f"{filled(col + '__num')} AS `{col}`", f"`{col}__num`"]
+    out = stage(stage(stage(trimmed, first), second), third)
+    return stage(out, final)
 
 
 def typed(raw: DataFrame, spec: SourceSpec) -> DataFrame:

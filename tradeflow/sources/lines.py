@@ -23,9 +23,9 @@ from tradeflow.functions.text import (
     decode_line,
     field_count,
     is_blank,
-    null_if_token,
+    null_if_token_named,
     split_fields,
-    unquote,
+    unquoted_field,
 )
 from tradeflow.specs import NULL_TOKENS, SourceSpec
 
@@ -139,9 +139,9 @@ def with_raw_fields(dec: DataFrame, spec: SourceSpec, keep: tuple[str, ...]) ->
     """
     quoted = dec.select(
         *keep,
-        *[unquote(F.get(F.col("fields"), pos)).alias(f"{name}__q") for name, pos in spec.fields.items()],
+        *[unquoted_field("fields", pos).alias(f"{name}__q") for name, pos in spec.fields.items()],
     )
-    return quoted.select(*keep, *[null_if_token(F.col(f"{n}__q")).alias(n) for n in spec.fields])
+    return quoted.select(*keep, *[null_if_token_named(f"{n}__q").alias(n) for n in spec.fields])
 
 
 def scan_source(
@@ -207,7 +207,7 @@ def null_token_census(
     dec = decoded(lines.where(F.col("file_name").isin(files)), spec).where(~F.col("blank"))
     dec = dec.select(
         "field_count",
-        *[unquote(F.get(F.col("fields"), pos)).alias(f"{name}__q") for name, pos in spec.fields.items()],
+        *[unquoted_field("fields", pos).alias(f"{name}__q") for name, pos in spec.fields.items()],
     )
     hits = []
     for name, pos in spec.fields.items():

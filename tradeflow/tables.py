@@ -28,6 +28,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a line table stored in fewer files than the cluster has task
+    slots over all slots.
+
+    A Parquet file written as one row group is read by one task, which then
+    also splits and parses every line. Large deployments deliver many files
+    and are left as they are (no shuffle); a handful of files is worth one
+    round-robin exchange of raw lines so parsing runs on every core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= slots:
+        return df
+    return df.repartition(slots)
+
+
 @dataclass(frozen=True)
 class Inputs:
     item_lines: DataFrame
@@ -39,8 +54,8 @@ class Inputs:
     def load(cls, spark: SparkSession, base_dir: str) -> "Inputs":
         """Read the input tables stored as ``<name>.parquet`` under a folder."""
         return cls(
-            item_lines=read_table(spark, base_dir, ITEM_LINES),
-            package_lines=read_table(spark, base_dir, PACKAGE_LINES),
+            item_lines=spread_small_input(read_table(spark, base_dir, ITEM_LINES)),
+            package_lines=spread_small_input(read_table(spark, base_dir, PACKAGE_LINES)),
             source_files=read_table(spark, base_dir, SOURCE_FILES),
             range_requests=read_table(spark, base_dir, RANGE_REQUESTS),
         )
@@ -49,12 +64,13 @@ class Inputs:
         return self.item_lines if spec.name == ITEMS.name else self.package_lines
 
 
-@dataclass
+@dataclass(eq=False)
 class Curated:
     """Scans, curated tables and facts derived from one set of inputs.
 
     File checks run once per source (a small aggregate whose per-file result
-    is collected); everything else stays lazy.
+    is collected); everything else stays lazy and each relation is built
+    once per object.
     """
 
     inputs: Inputs
@@ -70,33 +86,33 @@ class Curated:
     def package_files(self) -> list[str]:
         return readable_files(self.inputs.package_lines, self.inputs.source_files, self.package_spec)
 
-    @property
+    @cached_property
     def item_scan(self) -> DataFrame:
         return scan_source(self.inputs.item_lines, self.inputs.source_files, self.item_spec, self.item_files)
 
-    @property
+    @cached_property
     def package_scan(self) -> DataFrame:
         return scan_source(
             self.inputs.package_lines, self.inputs.source_files, self.package_spec, self.package_files
         )
 
-    @property
+    @cached_property
     def items(self) -> DataFrame:
         return curate(self.item_scan, self.item_spec, self.clock)
 
-    @property
+    @cached_property
     def packages(self) -> DataFrame:
         return curate(self.package_scan, self.package_spec, self.clock)
 
-    @property
+    @cached_property
     def item_rejects(self) -> DataFrame:
         return rejects(self.item_scan, self.item_spec)
 
-    @property
+    @cached_property
     def package_rejects(self) -> DataFrame:
         return rejects(self.package_scan, self.package_spec)
 
-    @property
+    @cached_property
     def facts(self) -> DataFrame:
         return item_facts(self.items)
 
