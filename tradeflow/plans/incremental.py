@@ -180,8 +180,15 @@ class IncrementalWarehouse:
         rows = self.run_log().groupBy("run").agg(F.min("read_at").alias("r"), F.min("processed_at").alias("p"))
         return {row.run: RunClock(row.r, row.p) for row in rows.collect()}
 
+    def table(self, spec: SourceSpec) -> DataFrame:
+        """A curated table as published, in its declared column order."""
+        return self.spark.read.parquet(f"{self.root}/{spec.name}").select(*spec.curated_columns)
+
     def items(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{ITEMS.name}")
+        return self.table(ITEMS)
+
+    def packages(self) -> DataFrame:
+        return self.table(PACKAGES)
 
 
 def incremental_refresh(
