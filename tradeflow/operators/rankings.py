@@ -21,14 +21,21 @@ def _week_number(day):
     return F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7).cast("int")
 
 
-def weekly_totals(facts: DataFrame, key: str = "exporter_id", value: str = "unit_fob") -> DataFrame:
-    """Per week label and key: exact total of ``value`` (``total_fob``)."""
+def weekly_totals(
+    facts: DataFrame, key: str = "exporter_id", value: str = "unit_fob", with_days: bool = False
+) -> DataFrame:
+    """Per week label and key: exact total of ``value`` (``total_fob``), and
+    with ``with_days`` the first and last day with items."""
     day = F.col("accepted_on")
-    agg = facts.groupBy(F.year(day).alias("_y"), _week_number(day).alias("_w"), key).agg(
-        exact_sum(F.col(value)).alias("total_fob")
-    )
+    aggs = [exact_sum(F.col(value)).alias("total_fob")]
+    if with_days:
+        aggs += [F.min(day).alias("first_day"), F.max(day).alias("last_day")]
+    agg = facts.groupBy(F.year(day).alias("_y"), _week_number(day).alias("_w"), key).agg(*aggs)
     return agg.select(
-        F.format_string("%04d-%02d", F.col("_y"), F.col("_w")).alias("week"), key, "total_fob"
+        F.format_string("%04d-%02d", F.col("_y"), F.col("_w")).alias("week"),
+        key,
+        "total_fob",
+        *(["first_day", "last_day"] if with_days else []),
     )
 
 
@@ -46,9 +53,13 @@ def restrict_weeks(facts: DataFrame, start, end) -> DataFrame:
 
 def rank_within_week(totals: DataFrame, key: str) -> DataFrame:
     """Rank keys within each week by descending total; ties share a rank and
-    leave a gap. The window holds one row per key and week."""
+    leave a gap. The window holds one row per key and week. Columns after
+    ``total_fob`` (such as first and last day) are carried along."""
     by_week = Window.partitionBy("week").orderBy(F.col("total_fob").desc())
-    return totals.select("week", F.rank().over(by_week).cast("bigint").alias("rank"), key, "total_fob")
+    extra = [c for c in totals.columns if c not in ("week", key, "total_fob")]
+    return totals.select(
+        "week", F.rank().over(by_week).cast("bigint").alias("rank"), key, "total_fob", *extra
+    )
 
 
 def weekly_ranking(facts: DataFrame, start=None, end=None, key: str = "exporter_id") -> DataFrame:
@@ -93,11 +104,9 @@ def weekly_share(facts: DataFrame, key: str = "exporter_id") -> DataFrame:
     window over one row per key and week.
     """
     day = F.col("accepted_on")
-    dec = F.col("unit_fob").try_cast("decimal(38,6)")
     agg = facts.groupBy(F.year(day).alias("_y"), _week_number(day).alias("_w"), key).agg(
         exact_sum_decimal(F.col("unit_fob")).alias("_dec"),
         F.sum("unit_fob").alias("_dbl"),
-        F.count(dec).alias("_n"),
     )
     by_week = Window.partitionBy("_y", "_w")
     all_exact = F.min(F.col("_dec").isNotNull().cast("int")).over(by_week) == 1

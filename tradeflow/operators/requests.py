@@ -58,12 +58,20 @@ def _requests_for(requests: DataFrame, endpoint: str) -> DataFrame:
     ).select("request_id", "start_date", "end_date")
 
 
-def _day_span(daily: DataFrame, day_col: str = "accepted_on"):
-    """First and last day of a table keyed by day (a one-row aggregate)."""
+def day_span(daily: DataFrame, day_col: str = "accepted_on"):
+    """First and last day of a small table keyed by day (a one-row
+    aggregate; pass a checkpointed table so nothing is computed twice)."""
     row = daily.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).first()
     return row.lo, row.hi
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write a small derived table (one row per day, or per week and key)
+    to the checkpoint folder and cut its lineage, so reading its span and
+    joining it with the requests do not compute it twice."""
+    return df.checkpoint(eager=True)
+
+
 def _expand_days(questions: DataFrame, lo_expr, hi_expr, span) -> DataFrame:
     """Each question with every day from ``lo_expr`` to ``hi_expr``, clipped
     to the days that have data."""
@@ -80,8 +88,9 @@ def fob_trend_requests(requests: DataFrame, trend: DataFrame) -> DataFrame:
     range, tagged with the request id. ``trend`` is the full-history trend
     with its ``accepted_on`` day (the previous-day rule looks over all
     history)."""
+    trend = materialise(trend)
     questions = _questions(requests, FOB_DAILY)
-    days = _expand_days(questions, F.col("start_date"), F.col("end_date"), _day_span(trend))
+    days = _expand_days(questions, F.col("start_date"), F.col("end_date"), day_span(trend))
     trend_rows = broadcast_bounded(
         trend.select(F.col("accepted_on").alias("day"), "period", "average_fob", "change_from_previous"),
         MAX_CALENDAR_DAYS,
@@ -94,13 +103,17 @@ def fob_trend_requests(requests: DataFrame, trend: DataFrame) -> DataFrame:
     )
 
 
-def exporter_ranking_requests(requests: DataFrame, ranking: DataFrame, facts_span) -> DataFrame:
+def exporter_ranking_requests(requests: DataFrame, ranking: DataFrame) -> DataFrame:
     """For every weekly-ranking request with both bounds: the ranking rows of
     the weeks whose label lies between the labels of its bounds (so bounds
     widen to whole weeks, and reversed bounds within one week still return
-    that week). ``facts_span`` is the (first, last) day with items."""
+    that week). ``ranking`` carries each row's ``first_day`` and
+    ``last_day`` with items, which bound the days a request can touch."""
+    ranking = materialise(ranking)
+    span = tuple(ranking.agg(F.min("first_day"), F.max("last_day")).first())
+    ranking = ranking.drop("first_day", "last_day")
     questions = _questions(requests, EXPORTERS_WEEKLY)
-    days = _expand_days(questions, week_start(F.col("start_date")), week_end(F.col("end_date")), facts_span)
+    days = _expand_days(questions, week_start(F.col("start_date")), week_end(F.col("end_date")), span)
     weeks = (
         days.withColumn("week", week_label(F.col("day")))
         .where(F.col("week").between(week_label(F.col("start_date")), week_label(F.col("end_date"))))
@@ -124,7 +137,8 @@ def package_weight_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     per request however long its range is.
     """
     spark = daily.sparkSession
-    first, last = _day_span(daily)
+    daily = materialise(daily)
+    first, last = day_span(daily)
     reqs = _requests_for(requests, PACKAGE_WEIGHT)
     if first is None:
         return reqs.select("request_id", F.lit(None).cast("double").alias("average_weight_per_bulto"))

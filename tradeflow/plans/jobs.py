@@ -302,9 +302,8 @@ def fob_trend_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def exporter_ranking_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every logged weekly-ranking request answered in one batch."""
     c = _curated(spark, base_dir)
-    facts = c.facts
-    span = requests._day_span(facts)
-    return requests.exporter_ranking_requests(c.inputs.range_requests, rankings.weekly_ranking(facts), span)
+    ranking = rankings.rank_within_week(rankings.weekly_totals(c.facts, with_days=True), "exporter_id")
+    return requests.exporter_ranking_requests(c.inputs.range_requests, ranking)
 
 
 def package_weight_requests(spark: SparkSession, base_dir: str) -> DataFrame:
