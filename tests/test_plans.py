@@ -58,3 +58,18 @@ def test_pairing_joins_reduced_rows(spark, small_dir):
     join_at = optimized.index("Join Inner")
     below = optimized[join_at:]
     assert below.count("Aggregate [declaration_id") >= 2
+
+
+def test_range_prunes_month_folders(spark, small_dir, work_dir):
+    from tradeflow.tables import item_facts
+
+    path = f"{work_dir}/facts_by_month"
+    items = Curated(Inputs.load(spark, small_dir)).items
+    item_facts(items, with_partitions=True).write.partitionBy("year", "month").parquet(path)
+    facts = spark.read.parquet(path)
+    plan = plan_of(trends.exporter_range_totals(facts, "2025-03-01", "2025-04-30"))
+    pruned = re.search(r"PartitionFilters: \[([^\n]*)", plan).group(1)
+    assert "year" in pruned and "month" in pruned
+    got = {tuple(r) for r in trends.exporter_range_totals(facts, "2025-03-01", "2025-04-30").collect()}
+    want = {tuple(r) for r in trends.exporter_range_totals(item_facts(items), "2025-03-01", "2025-04-30").collect()}
+    assert got == want

@@ -42,3 +42,24 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+def days_between(facts, lo: dt.date | None, hi: dt.date | None, day_col: str = "accepted_on"):
+    """Keep rows whose day lies in [lo, hi] (either bound may be open).
+
+    When the table also carries its ``year`` and ``month`` partition
+    columns, the same bounds are stated on them, so a table published in
+    year-month folders is pruned to the months of the range before any file
+    is opened; the day predicate itself reaches the Parquet reader.
+    """
+    cond = F.lit(True)
+    month_key = (F.col("year") * 100 + F.col("month")) if {"year", "month"} <= set(facts.columns) else None
+    if lo is not None:
+        cond = cond & (F.col(day_col) >= F.lit(lo))
+        if month_key is not None:
+            cond = cond & (month_key >= lo.year * 100 + lo.month)
+    if hi is not None:
+        cond = cond & (F.col(day_col) <= F.lit(hi))
+        if month_key is not None:
+            cond = cond & (month_key <= hi.year * 100 + hi.month)
+    return facts.where(cond)

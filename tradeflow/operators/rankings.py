@@ -10,10 +10,12 @@ the label text is built only for the aggregated rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.calendar import as_date, week_end, week_label_of, week_start
+from tradeflow.functions.calendar import as_date, days_between, week_label_of
 from tradeflow.functions.numeric import exact_sum, exact_sum_decimal, safe_divide
 
 
@@ -46,9 +48,9 @@ def restrict_weeks(facts: DataFrame, start, end) -> DataFrame:
     reach the Parquet scan; the exact label test is applied after aggregation.
     """
     start, end = as_date(start), as_date(end)
-    lo = week_start(F.lit(start))
-    hi = week_end(F.lit(end))
-    return facts.where(F.col("accepted_on").between(lo, hi))
+    lo = start - dt.timedelta(days=start.weekday())
+    hi = end + dt.timedelta(days=6 - end.weekday())
+    return days_between(facts, lo, hi)
 
 
 def rank_within_week(totals: DataFrame, key: str) -> DataFrame:

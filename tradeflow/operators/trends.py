@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.calendar import as_date, day_label
+from tradeflow.functions.calendar import as_date, day_label, days_between
 from tradeflow.functions.numeric import exact_mean, exact_sum, percent_change
 
 
@@ -33,7 +33,7 @@ def daily_fob_trend(facts: DataFrame, start, end) -> DataFrame:
     applied before the window, the lower one after it.
     """
     start, end = as_date(start), as_date(end)
-    daily = daily_mean_fob(facts.where(F.col("accepted_on") <= F.lit(end)))
+    daily = daily_mean_fob(days_between(facts, None, end))
     # One row per calendar day reaches this window, bounded by the calendar.
     by_day = Window.orderBy("accepted_on")
     prev = F.lag("average_fob", 1).over(by_day)
@@ -106,7 +106,7 @@ def days_without_items(facts: DataFrame, start, end) -> DataFrame:
     start, end = as_date(start), as_date(end)
     spark = facts.sparkSession
     seen = (
-        facts.where(F.col("accepted_on").between(F.lit(start), F.lit(end)))
+        days_between(facts, start, end)
         .select(F.col("accepted_on").alias("day"))
         .distinct()
     )
@@ -118,7 +118,7 @@ def exporter_range_totals(facts: DataFrame, start, end) -> DataFrame:
     declarations and exact summed unit FOB."""
     start, end = as_date(start), as_date(end)
     return (
-        facts.where(F.col("accepted_on").between(F.lit(start), F.lit(end)))
+        days_between(facts, start, end)
         .groupBy("exporter_id")
         .agg(
             F.count(F.lit(1)).alias("items"),

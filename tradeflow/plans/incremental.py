@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from tradeflow.operators.curation import RunClock, good_rows, is_valid, rejected_rows, typed
 from tradeflow.operators.diagnostics import reject_lines
-from tradeflow.plans.warehouse import write_latin1_text
+from tradeflow.plans.warehouse import write_latin1_text, write_partitioned
 from tradeflow.session import scratch_path
 from tradeflow.sources.lines import file_summary, scan_source
 from tradeflow.specs import ITEMS, PACKAGES, SourceSpec
@@ -167,13 +167,7 @@ class IncrementalWarehouse:
             part = self._tuples(spec, [r], schema).where(F.col("_valid") & wanted)
             rows = good_rows(part, spec, clocks[r])
             stamped = rows if stamped is None else stamped.unionByName(rows)
-        (
-            stamped.repartition("year", "month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(f"{self.root}/{spec.name}")
-        )
+        write_partitioned(stamped, f"{self.root}/{spec.name}", overwrite_mode="dynamic")
 
     def _clocks(self) -> dict[int, RunClock]:
         """The audit times each committed run stamped (one row per run)."""

@@ -4,7 +4,7 @@ Layout under the warehouse folder::
 
     items/            curated items, partitioned by year and month
     packages/         curated packages, partitioned by year and month
-    item_facts/       the typed fact table the questions read
+    item_facts/       the typed fact table the questions read, by year and month
     rejects/items/    rejected item tuples as ';'-delimited Latin-1 text
     rejects/packages/ the same for packages
     quality/          the items profile; recommendations/ its flags
@@ -75,17 +75,25 @@ def write_latin1_text(lines: DataFrame, path: str, encoding: str = "ISO-8859-1")
     ).text(path)
 
 
-def write_partitioned(table: DataFrame, path: str) -> None:
-    """Replace a curated table, partitioned by year and month.
+def rebalanced_by_month(table: DataFrame) -> DataFrame:
+    """Cluster rows by (year, month) for a partitioned write without putting
+    a whole month in one task.
 
-    Rows are clustered by their partition before the write so each task
-    writes few files; at most as many files per month as shuffle partitions
-    hold rows of it.
+    The date span does not grow with the data, so months get larger, not
+    more numerous; the rebalance hint lets adaptive execution split a large
+    month over several tasks (by the advisory partition size) and merge
+    small ones, so files come out evenly sized and few per month.
     """
+    return table.hint("rebalance", "year", "month")
+
+
+def write_partitioned(table: DataFrame, path: str, overwrite_mode: str = "static") -> None:
+    """Replace a curated table (or, with ``dynamic``, only the months present
+    in ``table``), partitioned by year and month."""
     (
-        table.repartition("year", "month")
+        rebalanced_by_month(table)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", overwrite_mode)
         .partitionBy("year", "month")
         .parquet(path)
     )
@@ -172,7 +180,7 @@ def refresh_warehouse(
     runs = [refresh_source(spark, inputs, spec, warehouse_dir, clock) for spec in (ITEMS, PACKAGES)]
 
     items = spark.read.parquet(f"{warehouse_dir}/{ITEMS.name}")
-    item_facts(items).write.mode("overwrite").parquet(f"{warehouse_dir}/item_facts")
+    write_partitioned(item_facts(items, with_partitions=True), f"{warehouse_dir}/item_facts")
     publish_views(spark, warehouse_dir)
 
     report = item_quality_report(items)

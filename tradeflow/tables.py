@@ -102,9 +102,11 @@ class Curated:
         return item_facts(self.items)
 
 
-def item_facts(items: DataFrame) -> DataFrame:
+def item_facts(items: DataFrame, with_partitions: bool = False) -> DataFrame:
     """The typed fact table every analytic question reads: one row per
-    curated item, repeats kept."""
+    curated item, repeats kept. ``with_partitions`` keeps ``year`` and
+    ``month`` for publishing the table in year-month folders."""
+    extra = ["year", "month"] if with_partitions else []
     return items.select(
         "accepted_on",
         "declaration_id",
@@ -112,4 +114,5 @@ def item_facts(items: DataFrame) -> DataFrame:
         "tariff_code",
         F.col("unit_fob").cast("double").alias("unit_fob"),
         F.col("item_weight").cast("double").alias("item_weight"),
+        *extra,
     )
