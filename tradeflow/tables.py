@@ -45,6 +45,27 @@ class Inputs:
             range_requests=read_table(spark, base_dir, RANGE_REQUESTS),
         )
 
+    @classmethod
+    def from_text_files(
+        cls,
+        spark: SparkSession,
+        item_paths: list[str],
+        package_paths: list[str],
+        source_files: DataFrame,
+        range_requests: DataFrame | None = None,
+    ) -> "Inputs":
+        """Inputs straight from delivered text files (see
+        :func:`tradeflow.sources.text_files.read_line_files`); ``source_files``
+        lists them by base name."""
+        from tradeflow.sources.text_files import read_line_files
+
+        return cls(
+            item_lines=read_line_files(spark, item_paths),
+            package_lines=read_line_files(spark, package_paths),
+            source_files=source_files,
+            range_requests=range_requests,
+        )
+
     def lines_for(self, spec: SourceSpec) -> DataFrame:
         return self.item_lines if spec.name == ITEMS.name else self.package_lines
 
