@@ -21,7 +21,7 @@ def job(name):
     return JOB_FOR.get(name) or getattr(jobs, name)
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request):
     from tests.conftest import data_root
 

@@ -109,6 +109,21 @@ def with_parsed(raw: DataFrame, spec: SourceSpec, keep: tuple[str, ...] = ()) ->
     return stage(out, final)
 
 
+def parsed_columns(spec: SourceSpec) -> list[str]:
+    """Names of the columns :func:`with_parsed` adds."""
+    out = []
+    for col, r in spec.output:
+        out.append(col)
+        if _kind(spec, r) in ("measure", "integral"):
+            out.append(f"{col}__num")
+    return out
+
+
+def distinct_parsed(parsed: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Distinct raw tuples of already parsed lines, with their values."""
+    return parsed.dropDuplicates(spec.raw_columns).select(*spec.raw_columns, *parsed_columns(spec))
+
+
 def typed(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """Distinct raw tuples with their parsed values.
 

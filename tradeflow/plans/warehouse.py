@@ -9,10 +9,11 @@ Layout under the warehouse folder::
     rejects/packages/ the same for packages
     quality/          the items profile; recommendations/ its flags
 
-Each source is scanned and deduplicated once; the distinct tuples with their
-parsed values are written to a staging table below the session's checkpoint
-folder, which cuts the lineage (an executor lost later never re-runs the
-scan) and feeds both the curated table and the rejects. Tables are replaced
+Each source's raw lines are read once: parsed lines are staged below the
+session's checkpoint folder, the file rules are decided from that staging
+table, and the distinct tuples are staged again to feed both the curated
+table and the rejects. Staging cuts the lineage, so an executor lost later
+never re-runs the scan. Tables are replaced
 with static overwrite, so a rerun after a stop yields the same state.
 """
 
@@ -25,14 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.operators.curation import RunClock, good_rows, is_valid, rejected_rows, typed
+from tradeflow.operators.curation import (
+    RunClock,
+    distinct_parsed,
+    good_rows,
+    is_valid,
+    rejected_rows,
+    with_parsed,
+)
 from tradeflow.operators.diagnostics import reject_lines
 from tradeflow.operators.packages import daily_package_weight
 from tradeflow.operators.quality import item_quality_report, quality_recommendations
 from tradeflow.operators.rankings import weekly_ranking
 from tradeflow.operators.trends import full_daily_fob_trend
 from tradeflow.session import scratch_path
-from tradeflow.sources.lines import file_status, scan_source
+from tradeflow.sources.lines import scan_with_lines
 from tradeflow.specs import ITEMS, PACKAGES, SourceSpec
 from tradeflow.tables import Inputs, item_facts
 
@@ -114,21 +122,46 @@ def refresh_source(
     warehouse_dir: str,
     clock: RunClock,
 ) -> SourceRun:
-    """Scan, curate and publish one source; returns its counts."""
-    status = file_status(inputs.lines_for(spec), inputs.source_files, spec).collect()
-    files = sorted(r.file_name for r in status if r.status == "read")
-    for r in status:
-        if r.status != "read":
-            log.warning("source %s: file %s skipped (%s)", spec.name, r.file_name, r.status)
+    """Scan, curate and publish one source; returns its counts.
+
+    The raw lines are read once: every non-blank line of the configured
+    files is split and parsed into a line-level staging table (a fraction of
+    the raw size). The file rules come from that table's file, line number
+    and width columns; repeats are then removed from it, and the distinct
+    tuples staged again for the curated table and the rejects.
+    """
+    configured = sorted(
+        r.file_name for r in inputs.source_files.where(F.col("source") == spec.name).select("file_name").collect()
+    )
+    line_stage = scratch_path(spark, f"lines-{spec.name}")
+    scanned = scan_with_lines(inputs.lines_for(spec), inputs.source_files, spec, configured)
+    with_parsed(scanned, spec, keep=("file_name", "line_no", "field_count")).write.mode("overwrite").parquet(
+        line_stage
+    )
+    staged_lines = spark.read.parquet(line_stage)
+
+    summary = {
+        r.file_name: r
+        for r in staged_lines.groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by("field_count", "line_no").alias("width"))
+        .collect()
+    }
+    files, lines_read = [], 0
+    for name in configured:
+        s = summary.get(name)
+        if s is None:
+            log.warning("source %s: file %s not found or empty; skipped", spec.name, name)
+        elif s.width < spec.min_fields:
+            log.warning("source %s: file %s has fewer than %d fields; skipped", spec.name, name, spec.min_fields)
+        else:
+            files.append(name)
+            lines_read += s.n
     if not files:
         raise ValueError(f"no file of source {spec.name!r} could be read")
-    lines_read = sum(r.lines_read for r in status)
 
     staging = scratch_path(spark, f"staging-{spec.name}")
-    scan = scan_source(inputs.lines_for(spec), inputs.source_files, spec, files)
-    typed(scan, spec).withColumn("_valid", is_valid(spec)).write.mode("overwrite").partitionBy("_valid").parquet(
-        staging
-    )
+    distinct = distinct_parsed(staged_lines.where(F.col("file_name").isin(files)), spec)
+    distinct.withColumn("_valid", is_valid(spec)).write.mode("overwrite").partitionBy("_valid").parquet(staging)
     staged = spark.read.parquet(staging).withColumn("_valid", F.col("_valid").cast("boolean"))
     counts = staged.groupBy("_valid").count().collect()
     good_n = sum(r["count"] for r in counts if r["_valid"])
@@ -145,6 +178,7 @@ def refresh_source(
     else:
         log.warning("source %s: no good rows; curated table left as it was", spec.name)
     _delete_own(spark, staging)
+    _delete_own(spark, line_stage)
     return SourceRun(spec.name, lines_read, good_n + bad_n, good_n, bad_n, replaced)
 
 
