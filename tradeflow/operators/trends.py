@@ -63,14 +63,14 @@ def full_daily_fob_trend(facts: DataFrame) -> DataFrame:
     )
 
 
-def exporter_daily_fob_trend(facts: DataFrame) -> DataFrame:
-    """Per exporter and day with items: mean unit FOB and the percent change
-    from that exporter's previous day with data. All history."""
-    daily = facts.groupBy("exporter_id", "accepted_on").agg(exact_mean(F.col("unit_fob")).alias("average_fob"))
-    # Partitioned by exporter; each exporter contributes one row per day.
-    by_exporter = Window.partitionBy("exporter_id").orderBy("accepted_on")
+def exporter_daily_fob_trend(facts: DataFrame, key: str = "exporter_id") -> DataFrame:
+    """Per exporter (or other ``key``) and day with items: mean unit FOB and
+    the percent change from that key's previous day with data. All history."""
+    daily = facts.groupBy(key, "accepted_on").agg(exact_mean(F.col("unit_fob")).alias("average_fob"))
+    # Partitioned by key; each key contributes one row per day.
+    by_exporter = Window.partitionBy(key).orderBy("accepted_on")
     return daily.select(
-        "exporter_id",
+        key,
         day_label(F.col("accepted_on")).alias("period"),
         "average_fob",
         percent_change(F.col("average_fob"), F.lag("average_fob", 1).over(by_exporter)).alias(
@@ -144,3 +144,14 @@ def approx_daily_fob_quantiles(facts: DataFrame, accuracy: int = 10_000) -> Data
             F.col("q")[1].alias("p90_fob"),
         )
     )
+
+
+def exporter_monthly_totals(facts: DataFrame) -> DataFrame:
+    """Per exporter and calendar month with items: rows, distinct
+    declarations and exact summed unit FOB, for month-end reporting."""
+    day = F.col("accepted_on")
+    return facts.groupBy("exporter_id", F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("declaration_id").alias("declarations"),
+        exact_sum(F.col("unit_fob")).alias("total_fob"),
+    )

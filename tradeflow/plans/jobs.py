@@ -182,6 +182,16 @@ def exporter_daily_fob_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.exporter_daily_fob_trend(_curated(spark, base_dir).facts)
 
 
+def tariff_daily_fob_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily mean unit FOB per tariff code with change from its previous day."""
+    return trends.exporter_daily_fob_trend(_curated(spark, base_dir).facts, key="tariff_code")
+
+
+def exporter_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items, declarations and exact FOB per exporter and calendar month."""
+    return trends.exporter_monthly_totals(_curated(spark, base_dir).facts)
+
+
 def daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items, declarations, exporters and FOB per day."""
     return trends.daily_activity(_curated(spark, base_dir).facts)
