@@ -152,8 +152,8 @@ def stream_file_validation_counts(spark: SparkSession, base_dir: str, work_dir:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clock = RunClock.now()
-        items.process(batch, batch_id, clock)
-        packs.process(batch, batch_id, clock)
+        items.process(batch, batch_id, clock, counts_only=True)
+        packs.process(batch, batch_id, clock, counts_only=True)
 
     replay(spark, inputs, (ITEMS.name, PACKAGES.name), handle, root)
     return items.file_counts.read_before().unionByName(packs.file_counts.read_before())

@@ -62,10 +62,14 @@ class StreamCurator:
                 log.warning("source %s: file %s skipped in stream", self.spec.name, r.file_name)
         return sorted(kept)
 
-    def process(self, lines: DataFrame, batch_id: int, clock: RunClock) -> DataFrame | None:
+    def process(
+        self, lines: DataFrame, batch_id: int, clock: RunClock, counts_only: bool = False
+    ) -> DataFrame | None:
         """Curate this source's lines of one batch; returns the new good rows
-        as written (None when the batch has no readable file)."""
-        files = self.readable_in_batch(lines) if self.files else []
+        as written (None when the batch has no readable file). With
+        ``counts_only`` only the per-file line counts are kept."""
+        present = {r.file_name for r in lines.select("file_name").distinct().collect()} & self.files
+        files = self.readable_in_batch(lines) if present else []
         if not files:
             for table in (self.seen, self.good, self.rejects, self.file_counts):
                 table.write(self.spark.createDataFrame([], table.schema), batch_id)
@@ -82,6 +86,8 @@ class StreamCurator:
             counts.select("file_name", F.lit(self.spec.name).alias("source"), "good_lines", "rejected_lines"),
             batch_id,
         )
+        if counts_only:
+            return None
 
         batch_tuples = typed(scan, self.spec).withColumn("_valid", is_valid(self.spec))
         new = null_safe_anti_join(batch_tuples, self.seen.read_before(batch_id), cols)
