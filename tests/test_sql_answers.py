@@ -1,5 +1,5 @@
-"""Every question that has reference SQL gives the same rows as its Spark
-job, with DuckDB running the SQL over the same input tables."""
+"""Every question that has a plain-SQL answer gives the same rows as its
+Spark job, with DuckDB running the SQL over the same input tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tradeflow.plans import jobs
-from tradeflow.plans.reference_sql import reference_names, reference_sql
+from tradeflow.plans.sql_answers import sql_answer, sql_answer_names
 
 JOB_FOR = {
     "scan_export_item_files": jobs.scan_item_files,
@@ -46,8 +46,8 @@ def rows(values):
     return Counter(tuple(norm(x) for x in r) for r in values)
 
 
-@pytest.mark.parametrize("name", reference_names())
-def test_matches_reference(spark, folder, duck, name):
-    want = rows(duck.execute(reference_sql(name)).fetchall())
+@pytest.mark.parametrize("name", sql_answer_names())
+def test_matches_sql_answer(spark, folder, duck, name):
+    want = rows(duck.execute(sql_answer(name)).fetchall())
     got = rows(tuple(r) for r in job(name)(spark, folder).collect())
     assert got == want

@@ -1,4 +1,4 @@
--- Shared definitions for the reference SQL of the questions (DuckDB), over
+-- Shared definitions for the plain-SQL answers of the questions (DuckDB), over
 -- the input tables registered as views under their names. Lines are decoded
 -- byte by byte as Latin-1, split at ';' outside '"' quotes, and curated with
 -- the same rules as the Spark jobs, stated directly in SQL.

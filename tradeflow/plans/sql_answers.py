@@ -1,4 +1,4 @@
-"""Reference SQL for the questions plain SQL can state.
+"""Plain-SQL answers to the questions SQL can state directly.
 
 Each ``sql/<question>.sql`` file holds the final query of one question; the
 shared ``sql/curated.sql`` defines, as common table expressions, the scan
@@ -16,13 +16,13 @@ SQL_DIR = Path(__file__).parent / "sql"
 SHARED = "curated"
 
 
-def reference_names() -> list[str]:
-    """Questions that have reference SQL."""
+def sql_answer_names() -> list[str]:
+    """Questions that have a plain-SQL answer."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
 
 
-def reference_sql(name: str) -> str:
-    """The complete reference query of one question."""
+def sql_answer(name: str) -> str:
+    """The complete SQL answer of one question."""
     shared = (SQL_DIR / f"{SHARED}.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text()
     return f"WITH {shared}\n{body}"
