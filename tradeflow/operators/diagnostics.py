@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.parse import compact_date_digits, date_in_range
 from tradeflow.functions.text import trim_text
+from tradeflow.session import broadcast_bounded
 from tradeflow.specs import SourceSpec
 
 
@@ -32,7 +33,7 @@ def late_item_lines(scan: DataFrame, source_files: DataFrame, files: list[str])
     # date would be pushed into the parse chain and inline every stage.
     late = F.col("accepted_on") < F.col("period_start")
     per_file = (
-        dated.join(F.broadcast(periods.select("file_name", "period_start")), "file_name", "inner")
+        dated.join(broadcast_bounded(periods.select("file_name", "period_start"), len(files)), "file_name", "inner")
         .groupBy("file_name")
         .agg(
             F.count_if(late).alias("late_lines"),

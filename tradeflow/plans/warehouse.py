@@ -107,6 +107,12 @@ def write_partitioned(table: DataFrame, path: str, overwrite_mode: str = "static
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run created."""
     jvm = spark.sparkContext._jvm
@@ -213,15 +219,17 @@ def refresh_warehouse(
     warehouse_dir = warehouse_dir.rstrip("/")
     runs = [refresh_source(spark, inputs, spec, warehouse_dir, clock) for spec in (ITEMS, PACKAGES)]
 
-    items = spark.read.parquet(f"{warehouse_dir}/{ITEMS.name}")
-    write_partitioned(item_facts(items, with_partitions=True), f"{warehouse_dir}/item_facts")
-    publish_views(spark, warehouse_dir)
-
-    report = item_quality_report(items)
-    report.write.mode("overwrite").parquet(f"{warehouse_dir}/quality")
-    quality_recommendations(spark.read.parquet(f"{warehouse_dir}/quality")).write.mode("overwrite").parquet(
-        f"{warehouse_dir}/recommendations"
-    )
+    if not all(_exists(spark, f"{warehouse_dir}/{spec.name}") for spec in (ITEMS, PACKAGES)):
+        log.warning("a curated table has never been published; facts, views and profile skipped")
+    else:
+        items = spark.read.parquet(f"{warehouse_dir}/{ITEMS.name}")
+        write_partitioned(item_facts(items, with_partitions=True), f"{warehouse_dir}/item_facts")
+        publish_views(spark, warehouse_dir)
+        report = item_quality_report(items)
+        report.write.mode("overwrite").parquet(f"{warehouse_dir}/quality")
+        quality_recommendations(spark.read.parquet(f"{warehouse_dir}/quality")).write.mode("overwrite").parquet(
+            f"{warehouse_dir}/recommendations"
+        )
     rows = [
         (r.source, r.lines_read, r.rows_distinct, r.rows_good, r.rows_rejected, r.table_replaced) for r in runs
     ]

@@ -49,6 +49,15 @@ SOURCE_FILES_SCHEMA = T.StructType([
 ])
 
 
+RANGE_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+])
+
+
 class NoReadableFile(ValueError):
     """No configured file of a source could be read."""
 

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators.curation import RunClock, curate, rejects
-from tradeflow.sources.lines import readable_files, scan_source
+from tradeflow.sources.lines import (
+    LINE_SCHEMA,
+    RANGE_REQUESTS_SCHEMA,
+    SOURCE_FILES_SCHEMA,
+    readable_files,
+    scan_source,
+)
 from tradeflow.specs import ITEMS, PACKAGES, SourceSpec
 
 ITEM_LINES = "export_item_lines"
@@ -24,8 +30,11 @@ SOURCE_FILES = "source_files"
 RANGE_REQUESTS = "range_requests"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, schema=None) -> DataFrame:
+    """One stored input table, read with its declared schema when given (the
+    schema is then never taken from the files)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -39,10 +48,10 @@ class Inputs:
     def load(cls, spark: SparkSession, base_dir: str) -> "Inputs":
         """Read the input tables stored as ``<name>.parquet`` under a folder."""
         return cls(
-            item_lines=read_table(spark, base_dir, ITEM_LINES),
-            package_lines=read_table(spark, base_dir, PACKAGE_LINES),
-            source_files=read_table(spark, base_dir, SOURCE_FILES),
-            range_requests=read_table(spark, base_dir, RANGE_REQUESTS),
+            item_lines=read_table(spark, base_dir, ITEM_LINES, LINE_SCHEMA),
+            package_lines=read_table(spark, base_dir, PACKAGE_LINES, LINE_SCHEMA),
+            source_files=read_table(spark, base_dir, SOURCE_FILES, SOURCE_FILES_SCHEMA),
+            range_requests=read_table(spark, base_dir, RANGE_REQUESTS, RANGE_REQUESTS_SCHEMA),
         )
 
     @classmethod
