@@ -10,12 +10,16 @@ for the one-value question, resolved by two lookups in running totals.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import week_end, week_label, week_start
 from tradeflow.session import broadcast_bounded
 
+log = logging.getLogger(__name__)
+
 FOB_DAILY = "fob-daily"
 EXPORTERS_WEEKLY = "exporters-weekly"
 PACKAGE_WEIGHT = "average-weight-per-bulto"
@@ -68,7 +72,14 @@ def day_span(daily: DataFrame, day_col: str = "accepted_on"):
 def materialise(df: DataFrame) -> DataFrame:
     """Write a small derived table (one row per day, or per week and key)
     to the checkpoint folder and cut its lineage, so reading its span and
-    joining it with the requests do not compute it twice."""
+    joining it with the requests do not compute it twice.
+
+    Without a configured checkpoint folder the table is left lazy: the
+    answer is the same, it is only computed twice.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        log.warning("no checkpoint folder configured; a small table will be computed twice")
+        return df
     return df.checkpoint(eager=True)
 
 
