@@ -88,3 +88,13 @@ def test_exact_sum_is_order_free(spark):
     assert a == b == pytest.approx(1.0)
     huge = one_col(spark, [1e40, 1.0], "double").agg(exact_sum(F.col("v"))).first()[0]
     assert huge == pytest.approx(1e40)
+
+
+def test_narrow_integral_columns(spark):
+    from tradeflow.operators.curation import narrow_integral_columns
+
+    df = spark.createDataFrame([(12.0, 1.5), (3.0, 2.0)], "a double, b double")
+    out = narrow_integral_columns(df, ["a", "b"])
+    assert dict(out.dtypes) == {"a": "bigint", "b": "double"}
+    empty = narrow_integral_columns(df.limit(0), ["b"])
+    assert dict(empty.dtypes)["b"] == "bigint"

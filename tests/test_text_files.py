@@ -75,3 +75,17 @@ def test_curation_from_text_files(spark, work_dir):
     assert rejects(item_scan, ITEMS).count() == 1
     pack = curate(scan_source(read_line_files(spark, packs), files, PACKAGES), PACKAGES).first()
     assert (pack.declaration_id, pack.package_count) == (7, 3)
+
+
+def test_missing_paths(spark, work_dir):
+    import pytest
+
+    from tradeflow.sources.lines import NoReadableFile
+
+    path = os.path.join(work_dir, "present.txt")
+    with open(path, "wb") as fh:
+        fh.write(b"x;y\n")
+    got = read_line_files(spark, [path, os.path.join(work_dir, "absent.txt")]).collect()
+    assert [r.file_name for r in got] == ["present.txt"]
+    with pytest.raises(NoReadableFile):
+        read_line_files(spark, [os.path.join(work_dir, "absent.txt")])

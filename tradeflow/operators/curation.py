@@ -268,6 +268,22 @@ def integral_columns(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
+def narrow_integral_columns(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Opt-in type narrowing: cast each of ``columns`` to long when all of its
+    values are whole numbers (an empty table counts as whole).
+
+    One aggregate decides every column at once; only one boolean per column
+    reaches the driver.
+    """
+    if not columns:
+        return table
+    checks = table.agg(
+        *[F.coalesce(F.bool_and(F.col(c) == F.floor(F.col(c))), F.lit(True)).alias(c) for c in columns]
+    ).first()
+    narrowed = {c: F.col(c).cast("bigint") for c in columns if checks[c]}
+    return table.withColumns(narrowed) if narrowed else table
+
+
 def duplicate_records(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """Raw tuples that occur on more than one line, with their line count."""
     cols = spec.raw_columns

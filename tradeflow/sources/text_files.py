@@ -11,17 +11,39 @@ in its split. Both come from a small aggregate with one row per split.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.sources.lines import LINE_SCHEMA
+from tradeflow.sources.lines import LINE_SCHEMA, NoReadableFile
+
+log = logging.getLogger(__name__)
+
+
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that exist, warning about each missing one; raises when
+    none does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        if hpath.getFileSystem(conf).exists(hpath):
+            found.append(p)
+        else:
+            log.warning("source file %s not found; skipped", p)
+    if not found:
+        raise NoReadableFile("none of the source files could be found")
+    return found
 
 
 def read_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of the given text files: ``line_id`` (unique),
     ``file_name`` (base name), ``line_no`` (1-based within its file) and
-    ``line`` (the raw bytes, without terminator). Blank lines are kept."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    ``line`` (the raw bytes, without terminator). Blank lines are kept.
+    Missing paths are skipped with a warning; none found is an error."""
+    paths = existing_paths(spark, [paths] if isinstance(paths, str) else list(paths))
     raw = spark.read.text(paths).select(
         F.input_file_name().alias("_path"),
         F.input_file_block_start().alias("_block"),
