@@ -89,7 +89,7 @@ def stream_daily_fob(spark: SparkSession, base_dir: str, work_dir: str | None =
     state = BatchTable(spark, f"{root}/state/daily", _DAILY_STATE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = items.process(batch, batch_id, RunClock.now())
+        good = items.process(batch, batch_id, RunClock.now(), with_rejects=False)
         previous = state.latest_before(batch_id)
         if good is None:
             state.write(previous, batch_id)
@@ -121,7 +121,7 @@ def stream_weekly_exporter_fob(spark: SparkSession, base_dir: str, work_dir: str
     state = BatchTable(spark, f"{root}/state/weekly", _WEEKLY_STATE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = items.process(batch, batch_id, RunClock.now())
+        good = items.process(batch, batch_id, RunClock.now(), with_rejects=False)
         previous = state.latest_before(batch_id)
         if good is None:
             state.write(previous, batch_id)
@@ -182,8 +182,8 @@ def stream_daily_package_weight(spark: SparkSession, base_dir: str, work_dir: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clock = RunClock.now()
-        new_items = items.process(batch, batch_id, clock)
-        new_packs = packs.process(batch, batch_id, clock)
+        new_items = items.process(batch, batch_id, clock, with_rejects=False)
+        new_packs = packs.process(batch, batch_id, clock, with_rejects=False)
         prev_items = item_state.latest_before(batch_id)
         prev_packs = package_state.latest_before(batch_id)
         if new_items is not None:

@@ -63,13 +63,22 @@ class StreamCurator:
         return sorted(kept)
 
     def process(
-        self, lines: DataFrame, batch_id: int, clock: RunClock, counts_only: bool = False
+        self,
+        lines: DataFrame,
+        batch_id: int,
+        clock: RunClock,
+        counts_only: bool = False,
+        with_counts: bool = False,
+        with_rejects: bool = True,
     ) -> DataFrame | None:
         """Curate this source's lines of one batch; returns the new good rows
-        as written (None when the batch has no readable file). With
-        ``counts_only`` only the per-file line counts are kept."""
-        present = {r.file_name for r in lines.select("file_name").distinct().collect()} & self.files
-        files = self.readable_in_batch(lines) if present else []
+        as written (None when the batch has no readable file).
+
+        ``with_counts`` also records good and rejected lines per file;
+        ``counts_only`` records only those; ``with_rejects`` sends the new
+        rejected tuples to the side table.
+        """
+        files = self.readable_in_batch(lines) if self.files else []
         if not files:
             for table in (self.seen, self.good, self.rejects, self.file_counts):
                 table.write(self.spark.createDataFrame([], table.schema), batch_id)
@@ -77,15 +86,16 @@ class StreamCurator:
         scan = scan_source(lines, self.source_files, self.spec, files)
         cols = self.spec.raw_columns
 
-        parsed = with_parsed(scan, self.spec, keep=("file_name",))
-        counts = parsed.groupBy("file_name").agg(
-            F.count_if(is_valid(self.spec)).alias("good_lines"),
-            F.count_if(~is_valid(self.spec)).alias("rejected_lines"),
-        )
-        self.file_counts.write(
-            counts.select("file_name", F.lit(self.spec.name).alias("source"), "good_lines", "rejected_lines"),
-            batch_id,
-        )
+        if with_counts or counts_only:
+            parsed = with_parsed(scan, self.spec, keep=("file_name",))
+            counts = parsed.groupBy("file_name").agg(
+                F.count_if(is_valid(self.spec)).alias("good_lines"),
+                F.count_if(~is_valid(self.spec)).alias("rejected_lines"),
+            )
+            self.file_counts.write(
+                counts.select("file_name", F.lit(self.spec.name).alias("source"), "good_lines", "rejected_lines"),
+                batch_id,
+            )
         if counts_only:
             return None
 
@@ -93,6 +103,7 @@ class StreamCurator:
         new = null_safe_anti_join(batch_tuples, self.seen.read_before(batch_id), cols)
         self.seen.write(new, batch_id)
         written = self.spark.read.schema(self.seen.schema).parquet(f"{self.seen.root}/batch={batch_id}")
-        self.rejects.write(rejected_rows(written.where(~F.col("_valid")), self.spec), batch_id)
+        if with_rejects:
+            self.rejects.write(rejected_rows(written.where(~F.col("_valid")), self.spec), batch_id)
         self.good.write(good_rows(written.where(F.col("_valid")), self.spec, clock), batch_id)
         return self.spark.read.schema(self.good.schema).parquet(f"{self.good.root}/batch={batch_id}")
