@@ -175,3 +175,44 @@ def test_request_log(spark, folder, m):
     groups = Counter((q["endpoint"], q["start_date"], q["end_date"]) for q in reqs)
     got = {(r.endpoint, r.start_date, r.end_date): r.requests for r in jobs.distinct_range_requests(spark, folder).collect()}
     assert got == dict(groups)
+
+
+def test_package_quality_report(spark, folder, m):
+    packs = m["packs"]
+    n = len(packs)
+    got = {r.column_name: r for r in jobs.package_quality_report(spark, folder).collect()}
+    assert set(got) == {"declaration_id", "accepted_on", "package_count"}
+    for col in got:
+        assert got[col].total_rows == n
+        assert got[col].uniqueness == f"{len({r[col] for r in packs}) / n * 100:.2f}%"
+    assert got["accepted_on"].validity_check == "percentage_in_2025"
+    assert got["accepted_on"].validity == f"{sum(r['accepted_on'].year == 2025 for r in packs) / n * 100:.2f}%"
+    assert got["package_count"].validity is None
+
+
+def test_integral_column_types(spark, folder, m):
+    items_raw, packs_raw = m["items_raw"], m["packs_raw"]
+    fields = list(model.ITEM_FIELDS)
+    good = []
+    for t in {tuple(r[f] for f in fields) for r in items_raw}:
+        r = dict(zip(fields, t))
+        if model.parse_date(r["accepted_raw"]) is not None and model.parse_id(r["declaration_raw"]) is not None:
+            good.append(r)
+    want = {}
+    for col, raw in (("total_weight", "total_weight_raw"), ("exporter_id", "exporter_raw"), ("tariff_code", "tariff_raw"),
+                     ("item_weight", "item_weight_raw"), ("unit_fob", "unit_fob_raw")):
+        vals = [model.parse_number(r[raw], ",") or 0.0 for r in good]
+        want[("items", col)] = all(v == int(v) for v in vals)
+    pfields = list(model.PACKAGE_FIELDS)
+    pgood = []
+    for t in {tuple(r[f] for f in pfields) for r in packs_raw}:
+        r = dict(zip(pfields, t))
+        if model.parse_date(r["accepted_raw"]) is not None and model.parse_id(r["declaration_raw"]) is not None:
+            pgood.append(r)
+    want[("packages", "package_count")] = all(
+        (model.parse_number(r["count_raw"], ".") or 0.0) == int(model.parse_number(r["count_raw"], ".") or 0.0) for r in pgood
+    )
+    got = {(r.source, r.column_name): r.all_whole for r in jobs.integral_column_types(spark, folder).collect()}
+    assert got == want
+    types = {(r.source, r.column_name): r.narrowed_type for r in jobs.integral_column_types(spark, folder).collect()}
+    assert all(types[k] == ("bigint" if v else "double") for k, v in want.items())
