@@ -216,3 +216,33 @@ def test_integral_column_types(spark, folder, m):
     assert got == want
     types = {(r.source, r.column_name): r.narrowed_type for r in jobs.integral_column_types(spark, folder).collect()}
     assert all(types[k] == ("bigint" if v else "double") for k, v in want.items())
+
+
+def test_raw_item_quality_report(spark, folder, m):
+    fields = list(model.ITEM_FIELDS)
+    tuples = [dict(zip(fields, t)) for t in {tuple(r[f] for f in fields) for r in m["items_raw"]}]
+    n = len(tuples)
+    got = {r.column_name: r for r in jobs.raw_item_quality_report(spark, folder).collect()}
+    for col in fields:
+        nn = sum(r[col] is not None for r in tuples)
+        d = len({r[col] for r in tuples if r[col] is not None})
+        assert got[col].completeness == f"{nn / n * 100:.2f}%", col
+        assert got[col].uniqueness == f"{d / n * 100:.2f}%", col
+    in_2025 = sum(1 for r in tuples if (model.parse_date(r["accepted_raw"]) or dt.date.min).year == 2025)
+    assert got["accepted_raw"].validity == f"{in_2025 / n * 100:.2f}%"
+    positive = sum(1 for r in tuples if (v := model.parse_number(r["unit_fob_raw"], ",")) is not None and v >= 0)
+    assert got["unit_fob_raw"].validity == f"{positive / n * 100:.2f}%"
+
+
+def test_monthly_quality_report(spark, folder, m):
+    by_month = defaultdict(list)
+    for r in m["items"]:
+        by_month[(r["accepted_on"].year, r["accepted_on"].month)].append(r)
+    got = {(r.year, r.month, r.column_name): r for r in jobs.monthly_quality_report(spark, folder).collect()}
+    assert {(y, mo) for y, mo, _ in got} == set(by_month)
+    for (y, mo), rows in by_month.items():
+        n = len(rows)
+        r = got[(y, mo, "declaration_id")]
+        assert r.total_rows == n
+        assert r.uniqueness == f"{len({x['declaration_id'] for x in rows}) / n * 100:.2f}%"
+        assert got[(y, mo, "accepted_on")].validity == ("100.00%" if y == 2025 else "0.00%")
