@@ -246,3 +246,42 @@ def test_monthly_quality_report(spark, folder, m):
         assert r.total_rows == n
         assert r.uniqueness == f"{len({x['declaration_id'] for x in rows}) / n * 100:.2f}%"
         assert got[(y, mo, "accepted_on")].validity == ("100.00%" if y == 2025 else "0.00%")
+
+
+def test_approximations(spark, folder, m):
+    items = m["items"]
+    by_day = defaultdict(list)
+    for r in items:
+        by_day[r["accepted_on"]].append(r["unit_fob"])
+    for r in jobs.approx_daily_fob_quantiles(spark, folder).collect():
+        vals = sorted(by_day[r.accepted_on])
+        n = len(vals)
+        assert r.items == n
+        for q, got in ((0.5, r.median_fob), (0.9, r.p90_fob)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - q * n) for k in range(ranks[0], ranks[-1] + 1)) <= 0.01 * n + 1
+    for r in jobs.approx_item_uniqueness(spark, folder).collect():
+        exact = len({x[r.column_name] for x in items})
+        assert r.total_rows == len(items) and abs(r.distinct_estimate - exact) <= 0.05 * exact
+    weeks = defaultdict(list)
+    for r in items:
+        weeks[model.week(r["accepted_on"])].append(r["exporter_id"])
+    for r in jobs.approx_weekly_active_exporters(spark, folder).collect():
+        exact = len(set(weeks[r.week]))
+        assert r.items == len(weeks[r.week]) and abs(r.exporters_estimate - exact) <= 0.05 * exact
+    totals = defaultdict(Decimal)
+    for r in items:
+        totals[(model.week(r["accepted_on"]), r["exporter_id"])] += model.exact(r["unit_fob"])
+    week_total = defaultdict(Decimal)
+    for (w, _), t in totals.items():
+        week_total[w] += t
+    got = {(r.week, r.exporter_id): r.estimated_share for r in jobs.approx_weekly_heavy_exporters(spark, folder).collect()}
+    for (w, k), t in totals.items():
+        if week_total[w] <= 0:
+            assert (w, k) not in got
+            continue
+        share = float(t / week_total[w] * 100)
+        if share >= 5:
+            assert (w, k) in got and abs(got[(w, k)] - share) <= 0.05 * share
+        elif share < 4:
+            assert (w, k) not in got
