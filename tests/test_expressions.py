@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import week_label
 from tradeflow.functions.numeric import exact_sum, percent_text
-from tradeflow.functions.parse import parse_compact_date, parse_identifier, parse_integral, parse_measure
-from tradeflow.functions.text import decode_line, field_count, null_if_token, split_fields, trim_text, unquote
+from tradeflow.functions import parse
+from tradeflow.functions.text import decode_line, field_count, null_if_token_named, split_fields, trim_text, unquoted_field
 
 
 def one_col(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
 
+def staged(spark, values, *stages):
+    """Rows of ``values`` after each SQL template in turn, as column ``d``."""
+    df = one_col(spark, values).withColumnRenamed("v", "d")
+    for stage in stages:
+        df = df.select(F.expr(stage("d")).alias("d"))
+    return df.collect()
+
+
 def test_split_and_unquote(spark):
     rows = ['a;;b', 'a;', 'x;"q;""r""";z', '"ab" ;e', '"open;x', '', ';']
     df = one_col(spark, rows).select(split_fields(F.col("v")).alias("f"), field_count(F.col("v"), split_fields(F.col("v"))).alias("n"))
@@ -28,8 +36,16 @@ def test_split_and_unquote(spark):
     assert got[4][1] == 1
     assert got[5][1] == 0
     assert got[6] == (["", ""], 2)
-    un = one_col(spark, ['"q;""r"""', '"ab" ', "plain", '"open;x']).select(unquote(F.col("v")).alias("u"))
-    assert [r.u for r in un.collect()] == ['q;"r"', "ab ", "plain", "open;x"]
+    un = one_col(spark, ['"q;""r"""', '"ab" ', "plain", '"open;x', '"a"b""c', '"']).select(F.array("v").alias("f"))
+    got = [r.u for r in un.select(unquoted_field("f", 0).alias("u")).collect()]
+    assert got == ['q;"r"', "ab ", "plain", "open;x", 'ab""c', ""]
+
+
+def test_very_long_quoted_field(spark):
+    long = "x;" * 50_000 + "x"
+    df = one_col(spark, [f'a;"{long}";b', f'a;"{long}']).select(split_fields(F.col("v")).alias("f"))
+    got = df.select(F.size("f").alias("n"), unquoted_field("f", 1).alias("u")).collect()
+    assert [(r.n, r.u == long) for r in got] == [(3, True), (2, True)]
 
 
 def test_latin1_decoding(spark):
@@ -38,7 +54,7 @@ def test_latin1_decoding(spark):
 
 
 def test_null_tokens_and_trim(spark):
-    df = one_col(spark, ["NA", " NA", "", "null", "x", "#N/A N/A"]).select(null_if_token(F.col("v")).alias("v"))
+    df = one_col(spark, ["NA", " NA", "", "null", "x", "#N/A N/A"]).select(null_if_token_named("v").alias("v"))
     assert [r.v for r in df.collect()] == [None, " NA", None, None, "x", None]
     df = one_col(spark, ["\xa0 12\t", "\x1c7\x85"]).select(trim_text(F.col("v")).alias("v"))
     assert [r.v for r in df.collect()] == ["12", "7"]
@@ -46,25 +62,26 @@ def test_null_tokens_and_trim(spark):
 
 def test_compact_date(spark):
     values = ["1042025", "29022024", "29022025", "010420251", "142025", "01011500", "", "31022025", "01011678"]
-    got = [r.d for r in one_col(spark, values).select(parse_compact_date(F.col("v")).alias("d")).collect()]
+    got = [r.d for r in staged(spark, values, parse.sql_pad_date, parse.sql_date_digits, parse.sql_date_in_range)]
     assert got == [
         dt.date(2025, 4, 1), dt.date(2024, 2, 29), None, None, None, None, None, None, dt.date(1678, 1, 1)
     ]
 
 
 def test_identifier(spark):
-    values = ["12.7", "-3.9", "1e3", "9007199254740993", "1,5", "1d", "inf", "9" * 20, "1e400", ".5"]
-    got = [r.i for r in one_col(spark, values).select(parse_identifier(F.col("v")).alias("i")).collect()]
-    assert got == [12, -3, 1000, 9007199254740993, None, None, None, None, None, 0]
+    values = ["12.7", "-3.9", "1e3", "9007199254740993", "1,5", "1d", "inf", "9" * 20, "1e400", ".5", "12.9999999999999999999", "-0.99999999999999999999", "007", "+8"]
+    got = [r.d for r in staged(spark, values, parse.sql_identifier)]
+    assert got == [12, -3, 1000, 9007199254740993, None, None, None, None, None, 0, 12, 0, 7, 8]
 
 
 def test_measures(spark):
+    number = (parse.sql_number, parse.sql_finite)
     values = ["1,5", "12.7", "1.234,5", "1d", "0x1p3", "NaN", "inf", None, "-2,25", "1e400"]
-    got = [r.m for r in one_col(spark, values).select(parse_measure(F.col("v"), ",").alias("m")).collect()]
+    got = [r.d for r in staged(spark, values, lambda c: parse.sql_normalise(c, ","), *number, parse.sql_zero_filled)]
     assert got == [1.5, 12.7, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, -2.25, 0.0]
-    counts = ["12.0", "12,5", "2.5", "3.5", "-1", "1e30", None]
-    got = [r.m for r in one_col(spark, counts).select(parse_integral(F.col("v"), ".").alias("m")).collect()]
-    assert got == [12, 0, 2, 4, -1, 0, 0]
+    counts = ["12.0", "12,5", "2.5", "3.5", "-1", "1e30", None, "9223372036854775808", "-9223372036854775808"]
+    got = [r.d for r in staged(spark, counts, *number, parse.sql_rounded_long)]
+    assert got == [12, 0, 2, 4, -1, 0, 0, 0, -(2**63)]
 
 
 def test_week_labels(spark):
@@ -88,6 +105,8 @@ def test_exact_sum_is_order_free(spark):
     assert a == b == pytest.approx(1.0)
     huge = one_col(spark, [1e40, 1.0], "double").agg(exact_sum(F.col("v"))).first()[0]
     assert huge == pytest.approx(1e40)
+    apart = one_col(spark, [1e40, -1e40, 0.1, 0.2], "double").agg(exact_sum(F.col("v"))).first()[0]
+    assert apart == 0.3
 
 
 def test_narrow_integral_columns(spark):

@@ -11,29 +11,21 @@ from pyspark.sql import functions as F
 EXACT_TYPE = "decimal(38,6)"
 
 
-def exact_sum(value: Column) -> Column:
-    """Sum of doubles taken to six decimals, exact and order independent.
-
-    Falls back to a plain double sum when a value or the total does not fit
-    the decimal (beyond 10^32), so the aggregate never fails or drops a row.
-    """
+def exact_parts(value: Column) -> tuple[Column, Column]:
+    """Two sums: the values that fit six exact decimals, and the (huge) others as doubles."""
     dec = value.try_cast(EXACT_TYPE)
-    exact = F.when(F.count(dec) == F.count(value), F.try_sum(dec))
-    return F.coalesce(exact.cast("double"), F.sum(value))
+    return F.try_sum(dec), F.sum(F.when(dec.isNull(), value))
 
 
-def exact_sum_decimal(value: Column) -> Column:
-    """The exact part of :func:`exact_sum`, kept as a decimal for re-summing.
+def exact_sum(value: Column) -> Column:
+    """Sum of doubles taken to six decimals, exact and order independent.
 
-    Null when some value does not fit; pair with a double sum as fallback.
+    Values beyond 10^32 don't fit the decimal and are summed apart, so they
+    never cost the others their exactness; null when there is no value.
     """
-    dec = value.try_cast(EXACT_TYPE)
-    return F.when(F.count(dec) == F.count(value), F.try_sum(dec))
-
-
-def exact_mean(value: Column) -> Column:
-    """Mean of the non-null values using :func:`exact_sum`."""
-    return F.try_divide(exact_sum(value), F.count(value))
+    exact, huge = exact_parts(value)
+    parts = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(huge, F.lit(0.0))
+    return F.when(F.count(value) > 0, parts)
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

@@ -11,57 +11,14 @@ from pyspark.sql import functions as F
 
 from tradeflow.specs import MAX_DATE, MIN_DATE
 
-# A plain decimal number, optionally signed and with an exponent.
-NUMBER_FORM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-
-
-def parse_compact_date(text: Column) -> Column:
-    """A ``ddMMyyyy`` date; shorter texts are left-padded with '0' first.
-
-    Null when the text is not eight digits once padded, names no real day,
-    or lies outside the span a nanosecond timestamp can hold.
-    """
-    padded = F.when(F.length(text) < 8, F.lpad(text, 8, "0")).otherwise(text)
-    day = F.when(padded.rlike(r"^\d{8}$"), F.try_to_date(padded, "ddMMyyyy"))
-    return F.when(day.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), day)
-
-
-def parse_identifier(text: Column) -> Column:
-    """A number truncated toward zero to a long; null when the text is not a
-    plain number, is not finite or lies beyond the long range.
-
-    Going through a wide decimal keeps every digit, so identifiers above 2^53
-    survive unchanged.
-    """
-    exact = F.when(text.rlike(NUMBER_FORM), text.try_cast("decimal(38,18)"))
-    return exact.try_cast("bigint")
-
-
-def parse_number(text: Column, decimal_mark: str = ".") -> Column:
-    """A finite double in the source's decimal notation, else null."""
-    normal = F.translate(text, decimal_mark, ".") if decimal_mark != "." else text
-    value = F.when(normal.rlike(NUMBER_FORM), normal.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
-
-
-def parse_measure(text: Column, decimal_mark: str = ".") -> Column:
-    """A measure; missing or invalid values become 0."""
-    return F.coalesce(parse_number(text, decimal_mark), F.lit(0.0))
-
-
-def parse_integral(text: Column, decimal_mark: str = ".") -> Column:
-    """A code or count: the number rounded half to even to a long; 0 when
-    missing, invalid, not finite or beyond the long range."""
-    return F.coalesce(round_half_even_long(parse_number(text, decimal_mark)), F.lit(0).cast("bigint"))
 
 
 def round_half_even_long(value: Column) -> Column:
-    """Round a double half to even and convert to long; null on overflow."""
-    return F.bround(value, 0).try_cast("bigint")
+    """Round a double half to even and convert to long; null beyond the long range."""
+    return F.when((value >= F.lit(-(2.0**63))) & (value < F.lit(2.0**63)), F.bround(value, 0).try_cast("bigint"))
 
 
-# Building blocks of the parsers above, each referencing its input by name so
-# a caller can compute them in successive projections (see curation).
+# Stages of a date, for successive projections.
 
 
 def compact_date_digits(padded: Column) -> Column:
@@ -74,18 +31,7 @@ def date_in_range(day: Column) -> Column:
     return F.when(day.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), day)
 
 
-def number_text(normal: Column) -> Column:
-    """A double from text already in '.' notation, null unless it has the
-    plain number form."""
-    return F.when(normal.rlike(NUMBER_FORM), normal.try_cast("double"))
-
-
-def finite(value: Column) -> Column:
-    """Null for NaN and infinities."""
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
-
-
-# The same rules as SQL templates over named columns. Curation builds its
+# The rules as SQL templates over named columns. Curation builds its
 # staged projections from these: one expression per column and stage is one
 # call to construct, where the Column forms above take dozens.
 NUMBER_FORM_SQL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -105,9 +51,16 @@ def sql_date_in_range(d: str) -> str:
 
 
 def sql_identifier(t: str) -> str:
+    """A number truncated toward zero to a long; null when it isn't one.
+
+    Plain numbers lose their fraction as text, so no digit is ever rounded;
+    only numbers with an exponent go through a decimal.
+    """
+    whole = "'^([+-]?)([0-9]*)'"
     return (
-        f"try_cast(try_cast(CASE WHEN `{t}` RLIKE '{NUMBER_FORM_SQL}' THEN `{t}` END "
-        f"AS DECIMAL(38,18)) AS BIGINT)"
+        f"CASE WHEN `{t}` NOT RLIKE '{NUMBER_FORM_SQL}' THEN NULL "
+        f"WHEN `{t}` RLIKE '[eE]' THEN try_cast(try_cast(`{t}` AS DECIMAL(38,18)) AS BIGINT) "
+        f"ELSE try_cast(concat(regexp_extract(`{t}`, {whole}, 1), '0', regexp_extract(`{t}`, {whole}, 2)) AS BIGINT) END"
     )
 
 
@@ -128,4 +81,5 @@ def sql_zero_filled(num: str) -> str:
 
 
 def sql_rounded_long(num: str) -> str:
-    return f"coalesce(try_cast(bround(`{num}`, 0) AS BIGINT), 0L)"
+    limit = "9223372036854775808D"
+    return f"CASE WHEN `{num}` >= -{limit} AND `{num}` < {limit} THEN coalesce(try_cast(bround(`{num}`, 0) AS BIGINT), 0L) ELSE 0L END"

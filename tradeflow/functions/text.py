@@ -14,8 +14,9 @@ from tradeflow.specs import NULL_TOKENS, TRIM_CHARS
 # One delimited field: either a quoted field, which runs to its closing quote
 # ('""' inside stands for one quote) plus any text up to the next separator,
 # or an unquoted run of non-separators. An unclosed quote runs to the end.
-_FIELD_PATTERN = r'(?<=^|{sep})("(?:[^"]|"")*(?:"[^{sep}]*)?|[^{sep}]*)'
-_QUOTED_HEAD = r'^"((?:[^"]|"")*)"?'
+_FIELD_PATTERN = r'(?<=^|{sep})("(?:[^"]|"")*+(?:"[^{sep}]*)?|[^{sep}]*)'
+# The repetition is possessive: it never gives characters back, so a long field needs no deep stack.
+_QUOTED_HEAD = r'^"((?:[^"]|"")*+)"?'
 _BLANK = r"^[ \t]*$"
 
 
@@ -47,39 +48,29 @@ def field_count(text: Column, fields: Column) -> Column:
     return F.when(is_blank(text), F.lit(0)).otherwise(F.size(fields))
 
 
-def unquote(raw: Column) -> Column:
-    """Strip the quoting of one field: '"a""b"' becomes 'a"b'."""
-    return F.when(
-        raw.startswith('"'),
-        F.replace(F.regexp_replace(raw, _QUOTED_HEAD, "$1"), F.lit('""'), F.lit('"')),
-    ).otherwise(raw)
-
-
-def null_if_token(value: Column) -> Column:
-    """Null for an empty field or a missing-value token, compared untrimmed.
-
-    ``value`` should be a plain column: it is referenced three times.
-    """
-    return F.when((value != "") & ~value.isin(*NULL_TOKENS), value)
-
-
 _TOKEN_LIST = ", ".join("'" + t + "'" for t in NULL_TOKENS)
 
 
 def null_if_token_named(name: str) -> Column:
-    """:func:`null_if_token` over a named column, as one SQL expression (a
-    single call to build, which matters when many fields are extracted)."""
+    """Null for an empty field or a missing-value token, compared untrimmed.
+
+    One SQL expression over a named column: a single call to build, which
+    matters when many fields are extracted."""
     c = f"`{name}`"
     return F.expr(f"CASE WHEN {c} <> '' AND {c} NOT IN ({_TOKEN_LIST}) THEN {c} END")
 
 
 def unquoted_field(fields: str, position: int) -> Column:
-    """:func:`unquote` of one element of a named field array, as one SQL
-    expression; null when the line has no such field."""
+    """One element of a named field array without its quoting, as one SQL
+    expression; null when the line has no such field.
+
+    Doubled quotes stand for one quote up to the closing quote only: what
+    follows it is kept as it is."""
     f = f"get(`{fields}`, {position})"
     return F.expr(
         f"CASE WHEN startswith({f}, '\"') "
-        f"THEN replace(regexp_replace({f}, '{_QUOTED_HEAD}', '$1'), '\"\"', '\"') ELSE {f} END"
+        f"THEN concat(replace(regexp_extract({f}, '{_QUOTED_HEAD}', 1), '\"\"', '\"'), "
+        f"regexp_replace({f}, '{_QUOTED_HEAD}', '')) ELSE {f} END"
     )
 
 

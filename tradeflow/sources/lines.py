@@ -62,24 +62,6 @@ class NoReadableFile(ValueError):
     """No configured file of a source could be read."""
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread lines stored in fewer files than the cluster has task slots
-    over all slots.
-
-    A Parquet file written as one row group is read by one task, which then
-    also splits and parses every line. Large deployments deliver many files
-    and are left as they are (no exchange); a handful of files is worth one
-    round-robin exchange of raw lines so parsing runs on every core. Apply
-    it after the file filter, which an exchange would keep from the scan.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        files = len(df.inputFiles())
-    except Exception:
-        return df
-    return df if files >= slots else df.repartition(slots)
-
-
 def decoded(lines: DataFrame, spec: SourceSpec) -> DataFrame:
     """Lines with their text, field array, blank flag and field count."""
     text = decode_line(F.col("line"), spec.encoding)
@@ -95,21 +77,14 @@ def file_summary(lines: DataFrame, spec: SourceSpec) -> DataFrame:
     """Per file of a line table: non-blank line count and the width of its
     first non-blank line.
 
-    One partial aggregate per partition, so only one small row per file and
-    partition crosses the shuffle; only the first line's fields are split.
+    Only numbers are aggregated, so each partition keeps one small row per
+    file in a hash table and no line is sorted or sent.
     """
     text = decode_line(F.col("line"), spec.encoding)
-    lines = spread_small_input(lines.select("file_name", "line_no", "line"))
     nonblank = lines.select("file_name", "line_no", text.alias("text")).where(~is_blank(F.col("text")))
-    per_file = nonblank.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("nonblank_lines"),
-        F.min_by("text", "line_no").alias("first_text"),
-    )
-    first_fields = split_fields(F.col("first_text"), spec.separator)
-    return per_file.select(
-        "file_name",
-        "nonblank_lines",
-        F.size(first_fields).alias("first_line_fields"),
+    widths = nonblank.select("file_name", "line_no", F.size(split_fields(F.col("text"), spec.separator)).alias("width"))
+    return widths.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("nonblank_lines"), F.min_by("width", "line_no").alias("first_line_fields")
     )
 
 
@@ -188,7 +163,7 @@ def scan_source(
     """
     if files is None:
         files = readable_files(lines, source_files, spec)
-    kept = spread_small_input(lines.where(F.col("file_name").isin(files)))
+    kept = lines.where(F.col("file_name").isin(files))
     dec = decoded(kept, spec).where(~F.col("blank"))
     return with_raw_fields(dec, spec, ("line_id", "file_name"))
 
@@ -202,7 +177,7 @@ def scan_with_lines(
     """:func:`scan_source` plus ``line_no`` and ``field_count`` of each line."""
     if files is None:
         files = readable_files(lines, source_files, spec)
-    kept = spread_small_input(lines.where(F.col("file_name").isin(files)))
+    kept = lines.where(F.col("file_name").isin(files))
     dec = decoded(kept, spec).where(~F.col("blank"))
     return with_raw_fields(dec, spec, ("line_id", "file_name", "line_no", "field_count"))
 
@@ -213,7 +188,7 @@ def line_width_census(*line_tables: DataFrame, separator: str = ";", encoding: s
     out = None
     for lines in line_tables:
         text = decode_line(F.col("line"), encoding)
-        counted = spread_small_input(lines.select("file_name", "line")).select(
+        counted = lines.select("file_name", "line").select(
             "file_name",
             field_count(text, split_fields(text, separator)).cast("int").alias("fields"),
         )
@@ -232,7 +207,7 @@ def null_token_census(
     null when the line was too short to have the field. Repeats count."""
     if files is None:
         files = readable_files(lines, source_files, spec)
-    dec = decoded(spread_small_input(lines.where(F.col("file_name").isin(files))), spec).where(~F.col("blank"))
+    dec = decoded(lines.where(F.col("file_name").isin(files)), spec).where(~F.col("blank"))
     dec = dec.select(
         "field_count",
         *[unquoted_field("fields", pos).alias(f"{name}__q") for name, pos in spec.fields.items()],
