@@ -254,7 +254,7 @@ def integral_columns(raw: DataFrame, spec: SourceSpec) -> DataFrame:
         if _kind(spec, raw_name) not in ("measure", "integral"):
             continue
         value = F.coalesce(F.col(f"{col}__num"), F.lit(0.0))
-        aggs.append(F.coalesce(F.bool_and(value == F.floor(value)), F.lit(True)).alias(col))
+        aggs.append(F.coalesce(F.bool_and(value == F.rint(value)), F.lit(True)).alias(col))
         names.append(col)
     wide = t.agg(*aggs)
     rows = F.array(*[
@@ -278,7 +278,7 @@ def narrow_integral_columns(table: DataFrame, columns: list[str]) -> DataFrame:
     if not columns:
         return table
     checks = table.agg(
-        *[F.coalesce(F.bool_and(F.col(c) == F.floor(F.col(c))), F.lit(True)).alias(c) for c in columns]
+        *[F.coalesce(F.bool_and(F.col(c) == F.rint(F.col(c))), F.lit(True)).alias(c) for c in columns]
     ).first()
     narrowed = {c: F.col(c).cast("bigint") for c in columns if checks[c]}
     return table.withColumns(narrowed) if narrowed else table

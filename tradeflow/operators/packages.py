@@ -22,27 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import as_date
-from tradeflow.functions.numeric import EXACT_TYPE
+from tradeflow.functions.numeric import nan_to_null
 
 
 def item_side(facts: DataFrame) -> DataFrame:
-    """Items reduced per declaration and day: exact weight total ``w_dec``
-    (null if a weight does not fit), double total ``w_dbl`` and rows ``i``."""
-    dec = F.col("item_weight").try_cast(EXACT_TYPE)
-    return facts.groupBy("declaration_id", "accepted_on").agg(
-        F.when(F.count(dec) == F.count("item_weight"), F.try_sum(dec)).alias("w_dec"),
-        F.sum("item_weight").alias("w_dbl"),
-        F.count(F.lit(1)).alias("i"),
-    )
+    """Items reduced per declaration and day: weight total ``w`` and rows ``i``."""
+    return facts.groupBy("declaration_id", "accepted_on").agg(F.sum("item_weight").alias("w"), F.count(F.lit(1)).alias("i"))
 
 
 def package_side(packages: DataFrame) -> DataFrame:
-    """Package lines reduced per declaration: count total ``n`` (and as a
-    double, ``n_dbl``) and rows ``p``."""
+    """Package lines reduced per declaration: exact count total ``n`` and rows ``p``."""
     return packages.groupBy("declaration_id").agg(
-        F.try_sum("package_count").alias("n"),
-        F.sum(F.col("package_count").cast("double")).alias("n_dbl"),
-        F.count(F.lit(1)).alias("p"),
+        F.sum(F.col("package_count").cast("decimal(19,0)")).cast("decimal(38,0)").alias("n"), F.count(F.lit(1)).alias("p")
     )
 
 
@@ -56,19 +47,12 @@ def daily_package_weight(facts: DataFrame, packages: DataFrame) -> DataFrame:
 def daily_ratio_from_sides(items: DataFrame, packs: DataFrame) -> DataFrame:
     """The daily ratio from the per-declaration reductions of both sides."""
     pairs = items.join(packs, "declaration_id", "inner")
-    num_dec = F.try_multiply(F.col("w_dec"), F.col("p").cast("decimal(20,0)"))
-    den_long = F.try_multiply(F.col("n"), F.col("i"))
     per_day = pairs.groupBy("accepted_on").agg(
-        F.when(F.count(num_dec) == F.count(F.lit(1)), F.try_sum(num_dec)).alias("num_dec"),
-        F.sum(F.col("w_dbl") * F.col("p")).alias("num_dbl"),
-        F.when(F.count(den_long) == F.count(F.lit(1)), F.try_sum(den_long)).alias("den_long"),
-        F.sum(F.col("n_dbl") * F.col("i")).alias("den_dbl"),
+        F.sum(F.col("w") * F.col("p")).alias("weight"), F.sum(F.col("n") * F.col("i").cast("decimal(19,0)")).alias("count")
     )
-    num = F.coalesce(F.col("num_dec").cast("double"), F.col("num_dbl"))
-    den = F.coalesce(F.col("den_long").cast("double"), F.col("den_dbl"))
     return per_day.select(
         "accepted_on",
-        F.when(den != 0, F.try_divide(num, den)).alias("average_weight_per_bulto"),
+        F.when(F.col("count") != 0, F.col("weight") / F.col("count").cast("double")).alias("average_weight_per_bulto"),
     )
 
 
@@ -78,7 +62,7 @@ def average_package_weight(daily: DataFrame, start, end) -> DataFrame:
     A mean of daily ratios, not a ratio of range totals."""
     start, end = as_date(start), as_date(end)
     in_range = daily.where(F.col("accepted_on").between(F.lit(start), F.lit(end)))
-    return in_range.agg(F.avg("average_weight_per_bulto").alias("average_weight_per_bulto"))
+    return in_range.agg(nan_to_null(F.avg("average_weight_per_bulto")).alias("average_weight_per_bulto"))
 
 
 def monthly_package_weight(daily: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import as_date, days_between, week_label_of
-from tradeflow.functions.numeric import exact_sum, exact_sum_decimal, safe_divide
+from tradeflow.functions.numeric import exact_parts, exact_sum, safe_divide
 
 
 def _week_number(day):
@@ -106,16 +106,14 @@ def weekly_share(facts: DataFrame, key: str = "exporter_id") -> DataFrame:
     window over one row per key and week.
     """
     day = F.col("accepted_on")
+    exact, huge = exact_parts(F.col("unit_fob"))
     agg = facts.groupBy(F.year(day).alias("_y"), _week_number(day).alias("_w"), key).agg(
-        exact_sum_decimal(F.col("unit_fob")).alias("_dec"),
-        F.sum("unit_fob").alias("_dbl"),
+        exact.alias("_dec"), huge.alias("_dbl")
     )
     by_week = Window.partitionBy("_y", "_w")
-    all_exact = F.min(F.col("_dec").isNotNull().cast("int")).over(by_week) == 1
-    week_dec = F.try_sum("_dec").over(by_week)
-    week_dbl = F.sum("_dbl").over(by_week)
-    total = F.coalesce(F.col("_dec").cast("double"), F.col("_dbl"))
-    week_total = F.coalesce(F.when(all_exact, week_dec).cast("double"), week_dbl)
+    both = lambda dec, dbl: F.coalesce(dec.cast("double"), F.lit(0.0)) + F.coalesce(dbl, F.lit(0.0))
+    total = both(F.col("_dec"), F.col("_dbl"))
+    week_total = both(F.try_sum("_dec").over(by_week), F.sum("_dbl").over(by_week))
     out = agg.select(
         F.format_string("%04d-%02d", F.col("_y"), F.col("_w")).alias("week"),
         key,

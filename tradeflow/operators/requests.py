@@ -4,21 +4,16 @@ The service answers one date range per request; the log of those requests
 can be replayed as one distributed job. Repeated questions are answered
 once and fanned back out to their requests. Range matching never compares
 every request with every day: ranges are clipped to the span of days that
-have data and expanded to their days (whose rows are the answer anyway), or,
-for the one-value question, resolved by two lookups in running totals.
+have data and expanded to their days, whose rows are the answer or its parts.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import week_end, week_label, week_start
-from tradeflow.session import broadcast_bounded
-
-log = logging.getLogger(__name__)
+from tradeflow.session import broadcast_bounded, checkpoint_root
 
 FOB_DAILY = "fob-daily"
 EXPORTERS_WEEKLY = "exporters-weekly"
@@ -72,14 +67,9 @@ def day_span(daily: DataFrame, day_col: str = "accepted_on"):
 def materialise(df: DataFrame) -> DataFrame:
     """Write a small derived table (one row per day, or per week and key)
     to the checkpoint folder and cut its lineage, so reading its span and
-    joining it with the requests do not compute it twice.
-
-    Without a configured checkpoint folder the table is left lazy: the
-    answer is the same, it is only computed twice.
-    """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        log.warning("no checkpoint folder configured; a small table will be computed twice")
-        return df
+    joining it with the requests do not compute it twice. Fails when the
+    session has no checkpoint folder."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -143,43 +133,15 @@ def package_weight_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per weight-per-package request with both bounds: the mean of
     the non-null daily ratios in its range, null when none qualifies.
 
-    Running totals of the ratios over a dense calendar of the data's span
-    turn every range mean into two equi-join lookups, so the cost is one row
-    per request however long its range is.
+    Every distinct range is averaged over its own days, so no request sees
+    the size of ratios outside its range.
     """
-    spark = daily.sparkSession
     daily = materialise(daily)
-    first, last = day_span(daily)
-    reqs = _requests_for(requests, PACKAGE_WEIGHT)
-    if first is None:
-        return reqs.select("request_id", F.lit(None).cast("double").alias("average_weight_per_bulto"))
-    n_days = (last - first).days + 2
-    calendar = spark.range(0, n_days).select(
-        F.date_add(F.lit(first), (F.col("id") - 1).cast("int")).alias("day")
-    )
-    r = F.col("average_weight_per_bulto")
-    # One row per day of the data's span reaches these windows.
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dense = calendar.join(
-        daily.select(F.col("accepted_on").alias("day"), r), "day", "left"
-    ).select(
-        "day",
-        F.coalesce(F.sum(r).over(upto), F.lit(0.0)).alias("s"),
-        F.count(r).over(upto).alias("c"),
-    )
-    dense = broadcast_bounded(dense, MAX_CALENDAR_DAYS)
-    lo = F.greatest(F.col("start_date"), F.lit(first))
-    hi = F.least(F.col("end_date"), F.lit(last))
-    keyed = reqs.select(
-        "request_id",
-        F.when(lo <= hi, F.date_sub(lo, 1)).alias("before"),
-        F.when(lo <= hi, hi).alias("upto"),
-    )
-    at_hi = dense.select(F.col("day").alias("upto"), F.col("s").alias("s_hi"), F.col("c").alias("c_hi"))
-    at_lo = dense.select(F.col("day").alias("before"), F.col("s").alias("s_lo"), F.col("c").alias("c_lo"))
-    joined = keyed.join(at_hi, "upto", "left").join(at_lo, "before", "left")
-    count = F.col("c_hi") - F.col("c_lo")
-    return joined.select(
-        "request_id",
-        F.when(count > 0, (F.col("s_hi") - F.col("s_lo")) / count).alias("average_weight_per_bulto"),
+    days = _expand_days(_questions(requests, PACKAGE_WEIGHT), F.col("start_date"), F.col("end_date"), day_span(daily))
+    ratios = broadcast_bounded(daily.withColumnRenamed("accepted_on", "day"), MAX_CALENDAR_DAYS)
+    answers = days.join(ratios, "day").groupBy("start_date", "end_date").agg(F.avg("average_weight_per_bulto").alias("average_weight_per_bulto"))
+    return (
+        _requests_for(requests, PACKAGE_WEIGHT)
+        .join(answers, ["start_date", "end_date"], "left")
+        .select("request_id", "average_weight_per_bulto")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import as_date, day_label, days_between
-from tradeflow.functions.numeric import exact_mean, exact_sum, percent_change
+from tradeflow.functions.numeric import exact_sum, nan_to_null, percent_change
 
 
 def daily_mean_fob(facts: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def daily_mean_fob(facts: DataFrame) -> DataFrame:
     included, repeats counted)."""
     return facts.groupBy("accepted_on").agg(
         F.count(F.lit(1)).alias("items"),
-        exact_mean(F.col("unit_fob")).alias("average_fob"),
+        nan_to_null(F.avg("unit_fob")).alias("average_fob"),
     )
 
 
@@ -66,7 +66,7 @@ def full_daily_fob_trend(facts: DataFrame) -> DataFrame:
 def exporter_daily_fob_trend(facts: DataFrame, key: str = "exporter_id") -> DataFrame:
     """Per exporter (or other ``key``) and day with items: mean unit FOB and
     the percent change from that key's previous day with data. All history."""
-    daily = facts.groupBy(key, "accepted_on").agg(exact_mean(F.col("unit_fob")).alias("average_fob"))
+    daily = facts.groupBy(key, "accepted_on").agg(nan_to_null(F.avg("unit_fob")).alias("average_fob"))
     # Partitioned by key; each key contributes one row per day.
     by_exporter = Window.partitionBy(key).orderBy("accepted_on")
     return daily.select(
@@ -86,7 +86,7 @@ def daily_activity(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("declaration_id").alias("declarations"),
         F.count_distinct("exporter_id").alias("exporters"),
-        exact_sum(F.col("unit_fob")).alias("fob_sum"),
+        F.sum("unit_fob").alias("fob_sum"),
     )
 
 

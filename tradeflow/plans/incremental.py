@@ -95,7 +95,8 @@ class IncrementalWarehouse:
         clock = clock or RunClock.now()
         committed = self._committed_runs()
         run = (committed[-1] + 1) if committed else 1
-        taken = {r.file_name for r in self.run_log().select("file_name").collect()}
+        # A file recorded as missing may still be delivered.
+        taken = {r.file_name for r in self.run_log().where(F.col("status") != "missing").select("file_name").collect()}
         listed = (
             inputs.source_files.where(F.col("arrived_at") <= F.lit(cutoff))
             .select("file_name", "source", "arrived_at")
@@ -137,7 +138,13 @@ class IncrementalWarehouse:
         batch = typed(scan, spec).withColumn("_valid", is_valid(spec))
         day_col = next(c for c, raw in spec.output if raw == spec.date_field)
         batch = batch.withColumn("_year", F.year(day_col)).withColumn("_month", F.month(day_col))
-        seen = self._tuples(spec, self._committed_runs(), batch.schema)
+        batch = batch.checkpoint()
+        # Equal raw tuples have equal dates, so only the batch's own months can hold repeats.
+        months = batch.select("_year", "_month").distinct().collect()
+        own = F.lit(False)
+        for m in months:
+            own = own | (F.col("_year").eqNullSafe(F.lit(m._year)) & F.col("_month").eqNullSafe(F.lit(m._month)))
+        seen = self._tuples(spec, self._committed_runs(), batch.schema).where(own)
         new = null_safe_anti_join(batch, seen, spec.raw_columns)
         tuples_dir = f"{self.root}/_tuples/{spec.name}/run={run}"
         new.write.mode("overwrite").partitionBy("_year", "_month").parquet(tuples_dir)
@@ -190,9 +197,12 @@ def incremental_refresh(
     base_dir: str,
     cutoffs=DEFAULT_CUTOFFS,
     work_dir: str | None = None,
+    cutoff: dt.datetime | None = None,
 ) -> DataFrame:
     """Run the incremental refresh once per cutoff, in order, into a fresh
-    warehouse folder; returns the curated items table after the last run."""
+    warehouse folder; returns the curated items table after the last run.
+    ``cutoff`` asks for a single run up to that time."""
+    cutoffs = cutoffs if cutoff is None else (cutoff,)
     inputs = Inputs.load(spark, base_dir)
     warehouse = IncrementalWarehouse(spark, work_dir or scratch_path(spark, "incremental"))
     for cutoff in cutoffs:

@@ -13,13 +13,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tradeflow.functions.calendar import days_between
 from tradeflow.operators import curation, diagnostics, packages, quality, rankings, requests, trends
-from tradeflow.plans.warehouse import refresh_warehouse as _refresh, write_latin1_text
+from tradeflow.plans.warehouse import refresh_warehouse as _refresh, write_latin1_text, write_partitioned
 from tradeflow.session import scratch_path
 from tradeflow.sources import lines as line_scan
 from tradeflow.specs import ITEMS, LEGACY_ITEMS, PACKAGES
 from tradeflow.tables import Curated, Inputs
+from tradeflow.tables import item_facts as build_item_facts
 
 RANGE_START = dt.date(2025, 3, 1)
 RANGE_END = dt.date(2025, 4, 30)
@@ -66,14 +69,28 @@ def null_token_census(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def curate_export_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The curated export-items table."""
-    return _curated(spark, base_dir).items
+def _publish(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """Replace the year-month table at ``path`` and return it as written."""
+    write_partitioned(table, path)
+    return spark.read.parquet(path).select(*table.columns)
 
 
-def curate_package_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The curated package table."""
-    return _curated(spark, base_dir).packages
+def curate_export_items(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the curated export-items table and its rejects below ``work_dir``; returns the table as written."""
+    c = _curated(spark, base_dir)
+    work_dir = work_dir or scratch_path(spark, "curated-items")
+    write_latin1_text(diagnostics.reject_lines(c.item_rejects, ITEMS), f"{work_dir}/rejects/{ITEMS.name}", ITEMS.encoding)
+    return _publish(spark, c.items, f"{work_dir}/{ITEMS.name}")
+
+
+def curate_package_lines(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the curated package table and its rejects below ``work_dir``; returns the table as written."""
+    c = _curated(spark, base_dir)
+    work_dir = work_dir or scratch_path(spark, "curated-packages")
+    write_latin1_text(
+        diagnostics.reject_lines(c.package_rejects, PACKAGES), f"{work_dir}/rejects/{PACKAGES.name}", PACKAGES.encoding
+    )
+    return _publish(spark, c.packages, f"{work_dir}/{PACKAGES.name}")
 
 
 def export_item_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,27 +105,29 @@ def package_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_file_lines(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the rejects of both sources as Latin-1 text under
-    ``work_dir/rejects/<source>/`` and return the lines written."""
+    ``work_dir/rejects/<source>/`` and return the lines read back from there."""
     c = _curated(spark, base_dir)
     work_dir = work_dir or scratch_path(spark, "rejects")
     out = []
     for spec, rej in ((ITEMS, c.item_rejects), (PACKAGES, c.package_rejects)):
-        rendered = diagnostics.reject_lines(rej, spec)
-        write_latin1_text(rendered, f"{work_dir}/rejects/{spec.name}", spec.encoding)
-        out.append(rendered)
+        path = f"{work_dir}/rejects/{spec.name}"
+        write_latin1_text(diagnostics.reject_lines(rej, spec), path, spec.encoding)
+        written = spark.read.option("lineSep", "\n").text(path)
+        out.append(written.select(F.lit(spec.name).alias("source"), F.decode(F.col("value").cast("binary"), spec.encoding).alias("line")))
     return out[0].unionByName(out[1])
 
 
-def item_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed fact table every analytic question reads."""
-    return _curated(spark, base_dir).facts
+def item_facts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the typed fact table every analytic question reads, replacing the previous one; returns it as written."""
+    facts = build_item_facts(_curated(spark, base_dir).items, with_partitions=True)
+    work_dir = work_dir or scratch_path(spark, "item-facts")
+    return _publish(spark, facts, f"{work_dir}/item_facts").drop("year", "month")
 
 
-def curated_partition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per (year, month) of the curated items and packages tables."""
-    c = _curated(spark, base_dir)
-    return diagnostics.partition_counts(c.items, "items").unionByName(
-        diagnostics.partition_counts(c.packages, "packages")
+def curated_partition_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rows per (year, month) of the curated items and packages tables, as written."""
+    return diagnostics.partition_counts(curate_export_items(spark, base_dir, work_dir), "items").unionByName(
+        diagnostics.partition_counts(curate_package_lines(spark, base_dir, work_dir), "packages")
     )
 
 
@@ -167,9 +186,16 @@ def late_item_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- daily and weekly questions ----------------------------------------------
 
 
-def daily_fob_trend(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
+def _facts(spark: SparkSession, base_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """Item facts from a refreshed warehouse folder, whose months are pruned, or else from the raw lines."""
+    return spark.read.parquet(f"{warehouse_dir}/item_facts") if warehouse_dir else _curated(spark, base_dir).facts
+
+
+def daily_fob_trend(
+    spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END, warehouse_dir: str | None = None
+) -> DataFrame:
     """Daily mean unit FOB and change from the previous day with data."""
-    return trends.daily_fob_trend(_curated(spark, base_dir).facts, start, end)
+    return trends.daily_fob_trend(_facts(spark, base_dir, warehouse_dir), start, end)
 
 
 def legacy_daily_fob_trend(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
@@ -212,9 +238,11 @@ def approx_daily_fob_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.approx_daily_fob_quantiles(_curated(spark, base_dir).facts)
 
 
-def weekly_exporter_ranking(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
+def weekly_exporter_ranking(
+    spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END, warehouse_dir: str | None = None
+) -> DataFrame:
     """Exporters ranked within each week a range touches."""
-    return rankings.weekly_ranking(_curated(spark, base_dir).facts, start, end)
+    return rankings.weekly_ranking(_facts(spark, base_dir, warehouse_dir), start, end)
 
 
 def weekly_tariff_ranking(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
@@ -260,9 +288,16 @@ def daily_package_weight(spark: SparkSession, base_dir: str) -> DataFrame:
     return packages.daily_package_weight(*_facts_and_packages(spark, base_dir))
 
 
-def average_package_weight(spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
+def average_package_weight(
+    spark: SparkSession, base_dir: str, start=RANGE_START, end=RANGE_END, warehouse_dir: str | None = None
+) -> DataFrame:
     """Mean of the daily weight-per-package ratios over a range, one row."""
-    return packages.average_package_weight(daily_package_weight(spark, base_dir), start, end)
+    if warehouse_dir:
+        facts, lines = _facts(spark, base_dir, warehouse_dir), spark.read.parquet(f"{warehouse_dir}/{PACKAGES.name}")
+        daily = packages.daily_package_weight(days_between(facts, start, end), lines)
+    else:
+        daily = daily_package_weight(spark, base_dir)
+    return packages.average_package_weight(daily, start, end)
 
 
 def monthly_package_weight(spark: SparkSession, base_dir: str) -> DataFrame:

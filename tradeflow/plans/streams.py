@@ -78,7 +78,7 @@ def stream_curate_item_lines(spark: SparkSession, base_dir: str, work_dir: str |
     return items.good.read_before()
 
 
-_DAILY_STATE = f"accepted_on date, items bigint, fob_dec {EXACT_TYPE}, fob_dbl double"
+_DAILY_STATE = "accepted_on date, items bigint, fob_sum double"
 
 
 def stream_daily_fob(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -96,18 +96,13 @@ def stream_daily_fob(spark: SparkSession, base_dir: str, work_dir: str | None =
             return
         fob = F.col("unit_fob")
         delta = good.groupBy("accepted_on").agg(
-            F.count(F.lit(1)).alias("items"),
-            F.when(F.count(fob.try_cast(EXACT_TYPE)) == F.count(fob), F.try_sum(fob.try_cast(EXACT_TYPE))).alias(
-                "fob_dec"
-            ),
-            F.sum(fob).alias("fob_dbl"),
+            F.count(F.lit(1)).alias("items"), F.sum(fob).alias("fob_sum")
         )
-        state.write(merge_sums(previous, delta, ["accepted_on"], ["fob_dec"], ["items", "fob_dbl"]), batch_id)
+        state.write(merge_sums(previous, delta, ["accepted_on"], [], ["items", "fob_sum"]), batch_id)
 
     replay(spark, inputs, (ITEMS.name,), handle, root)
     final = state.latest_before()
-    total = F.coalesce(F.col("fob_dec").cast("double"), F.col("fob_dbl"))
-    return final.select("accepted_on", "items", (total / F.col("items")).alias("average_fob"))
+    return final.select("accepted_on", "items", (F.col("fob_sum") / F.col("items")).alias("average_fob"))
 
 
 _WEEKLY_STATE = f"week string, exporter_id bigint, fob_dec {EXACT_TYPE}, fob_dbl double"
@@ -159,8 +154,8 @@ def stream_file_validation_counts(spark: SparkSession, base_dir: str, work_dir:
     return items.file_counts.read_before().unionByName(packs.file_counts.read_before())
 
 
-_ITEM_SIDE = f"declaration_id bigint, accepted_on date, w_dec {EXACT_TYPE}, w_dbl double, i bigint"
-_PACKAGE_SIDE = "declaration_id bigint, n bigint, n_dbl double, p bigint"
+_ITEM_SIDE = "declaration_id bigint, accepted_on date, w double, i bigint"
+_PACKAGE_SIDE = "declaration_id bigint, n decimal(38,0), p bigint"
 _RATIO = "accepted_on date, average_weight_per_bulto double"
 
 
@@ -188,10 +183,10 @@ def stream_daily_package_weight(spark: SparkSession, base_dir: str, work_dir: st
         prev_packs = package_state.latest_before(batch_id)
         if new_items is not None:
             prev_items = merge_sums(
-                prev_items, item_side(item_facts(new_items)), ["declaration_id", "accepted_on"], ["w_dec"], ["w_dbl", "i"]
+                prev_items, item_side(item_facts(new_items)), ["declaration_id", "accepted_on"], [], ["w", "i"]
             )
         if new_packs is not None:
-            prev_packs = merge_sums(prev_packs, package_side(new_packs), ["declaration_id"], [], ["n", "n_dbl", "p"])
+            prev_packs = merge_sums(prev_packs, package_side(new_packs), ["declaration_id"], [], ["n", "p"])
         item_state.write(prev_items, batch_id)
         package_state.write(prev_packs, batch_id)
         now_items = spark.read.schema(item_state.schema).parquet(f"{item_state.root}/batch={batch_id}")

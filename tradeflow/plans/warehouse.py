@@ -121,14 +121,10 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def refresh_source(
-    spark: SparkSession,
-    inputs: Inputs,
-    spec: SourceSpec,
-    warehouse_dir: str,
-    clock: RunClock,
-) -> SourceRun:
-    """Scan, curate and publish one source; returns its counts.
+def stage_source(spark: SparkSession, inputs: Inputs, spec: SourceSpec) -> tuple[str, int]:
+    """Scan one source into a staging table of distinct parsed tuples; returns its path and the lines read.
+
+    Fails when no file of the source is readable. Nothing is published yet.
 
     The raw lines are read once: every non-blank line of the configured
     files is split and parsed into a line-level staging table (a fraction of
@@ -168,6 +164,14 @@ def refresh_source(
     staging = scratch_path(spark, f"staging-{spec.name}")
     distinct = distinct_parsed(staged_lines.where(F.col("file_name").isin(files)), spec)
     distinct.withColumn("_valid", is_valid(spec)).write.mode("overwrite").partitionBy("_valid").parquet(staging)
+    _delete_own(spark, line_stage)
+    return staging, lines_read
+
+
+def publish_source(
+    spark: SparkSession, spec: SourceSpec, staging: str, lines_read: int, warehouse_dir: str, clock: RunClock
+) -> SourceRun:
+    """Publish a staged source's curated table and rejects; returns its counts."""
     staged = spark.read.parquet(staging).withColumn("_valid", F.col("_valid").cast("boolean"))
     counts = staged.groupBy("_valid").count().collect()
     good_n = sum(r["count"] for r in counts if r["_valid"])
@@ -184,7 +188,6 @@ def refresh_source(
     else:
         log.warning("source %s: no good rows; curated table left as it was", spec.name)
     _delete_own(spark, staging)
-    _delete_own(spark, line_stage)
     return SourceRun(spec.name, lines_read, good_n + bad_n, good_n, bad_n, replaced)
 
 
@@ -217,7 +220,9 @@ def refresh_warehouse(
     """
     clock = clock or RunClock.now()
     warehouse_dir = warehouse_dir.rstrip("/")
-    runs = [refresh_source(spark, inputs, spec, warehouse_dir, clock) for spec in (ITEMS, PACKAGES)]
+    # Both sources are read before either is published, so a failed run leaves every table as it was.
+    ready = [(spec, *stage_source(spark, inputs, spec)) for spec in (ITEMS, PACKAGES)]
+    runs = [publish_source(spark, spec, staging, read, warehouse_dir, clock) for spec, staging, read in ready]
 
     if not all(_exists(spark, f"{warehouse_dir}/{spec.name}") for spec in (ITEMS, PACKAGES)):
         log.warning("a curated table has never been published; facts, views and profile skipped")
