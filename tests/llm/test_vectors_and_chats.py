@@ -54,7 +54,8 @@ def test_bounds_settle_clear_winners_early():
     assert [(a, b) for a, b in zip(c[q == 2], s[q == 2])] == brute(x, 2)
 
 
-def test_nearest_recall(spark, vectors):
+def test_nearest_recall(spark, vectors, monkeypatch):
+    monkeypatch.setattr(learned_index, "PART_ROWS", 500)
     rows = learned_index.nearest(frame(spark, vectors), F.col("id") % 20 == 0).orderBy("query_id", "rank").collect()
     got: dict = {}
     for r in rows:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tradeflow.llm.vector_blocks import Found, best_rows, finite_vectors, matrix, search_cells
 
 # Vectors that the partition is learned from, at most; vectors to a part, and parts at most.
-SAMPLE, PART_ROWS, PARTS = 8192, 2048, 256
+SAMPLE, PART_ROWS, PARTS = 8192, 8192, 256
 NEIGHBOURS = 10
 # Recall on the sample that decides how many parts a query visits.
-RECALL = 0.97
+RECALL = 0.95
 # Rows of one part that are searched together; a larger part is dealt into more blocks.
 BLOCK = 8192
 
