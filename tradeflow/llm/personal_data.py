@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.arrays import slices, starts_of, text_bytes, text_column, words_of
+from tradeflow.llm.arrays import Words, slices, starts_of, text_bytes, text_column, words_of
 from tradeflow.llm.staging import staged, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
@@ -114,11 +114,39 @@ def _bit(term: bytes) -> int:
     return xxhash.xxh64_intdigest(term, 42) & (FILTER_BITS - 1)
 
 
-def _suspects(words, bits: np.ndarray) -> np.ndarray:
-    """Which distinct words of a batch pass the filter, in lower case or not."""
-    if not bits.any():
-        return np.zeros(len(words.distinct), bool)
-    return bits[np.fromiter((_bit(w.lower().encode()) for w in words.distinct.to_pylist()), np.int64, len(words.distinct))]
+def _filter(terms: DataFrame) -> np.ndarray:
+    """The packed bits of all terms; at most one row for each bit reaches the driver."""
+    places = terms.select(F.xxhash64("term").bitwiseAND(FILTER_BITS - 1)).distinct().toPandas().to_numpy().ravel()
+    if not len(places):
+        return np.zeros(0, np.uint8)
+    bits = np.zeros(FILTER_BITS, np.uint8)
+    bits[places.astype(np.int64)] = 1
+    return np.packbits(bits)
+
+
+def _suspects(words: Words, packed: np.ndarray) -> np.ndarray:
+    """Which distinct words of a batch pass the filter, in lower case."""
+    places = np.fromiter((_bit(w.lower().encode()) for w in words.distinct.to_pylist()), np.int64, len(words.distinct))
+    return (packed[places >> 3] >> (7 - (places & 7)) & 1).astype(bool)
+
+
+def _text_counts(column: str, packed: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per slice: each suspect term, and how many texts hold it."""
+        for part in slices(batches, column) if len(packed) else ():
+            words = words_of(text_column(part.column(column)))
+            suspect = _suspects(words, packed)
+            names = [w.lower() for w in words.distinct.filter(pa.array(suspect)).to_pylist()]
+            terms = {name: place for place, name in enumerate(dict.fromkeys(names))}
+            term_of = np.full(len(suspect), -1)
+            term_of[suspect] = [terms[name] for name in names]
+            term = term_of[words.codes]
+            there = term >= 0
+            pairs = np.unique(words.texts[there] * len(suspect) + term[there])
+            texts = np.bincount(pairs % max(1, len(suspect)), minlength=len(terms)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(list(terms), pa.string()), pa.array(texts)], names=["term", "texts"])
+
+    return run
 
 
 def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = None, contexts: int = CONTEXTS, disclosed: float = DISCLOSED) -> DataFrame:
@@ -129,9 +157,10 @@ def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     passage count as about one context, so a text that is merely repeated doesn't
     make its words revealing. A column named ``spans`` is replaced.
 
-    Every text is read twice: for the words near entities, then for the suspects
-    among these. They are found through a hash filter of fixed size and
-    confirmed by a join, so their number has no bound.
+    Every text is read three times: for the words near entities, for how many
+    texts hold each of these, and for the revealing ones themselves. Terms are
+    found through a hash filter of fixed size and confirmed by a join, so their
+    number has no bound.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "spans"]
     near = docs.select(text).mapInArrow(_contexts(text), "entity string, term string, context bigint")
@@ -140,10 +169,14 @@ def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     effective = F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))
     pairs = staged(counted.groupBy("entity", "term").agg(effective.alias("together")), "entity-terms")
     often = pairs.where(F.col("together") >= contexts)
-    # At most one row for each bit of the filter.
-    bits = np.zeros(FILTER_BITS, bool)
-    bits[[r[0] for r in often.select(F.xxhash64("term").bitwiseAND(FILTER_BITS - 1)).distinct().collect()]] = True
-    packed = np.packbits(bits) if bits.any() else np.zeros(0, np.uint8)
+    texts_with = docs.select(text).mapInArrow(_text_counts(text, _filter(often)), "term string, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
+    entities = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
+    # Information that the term gives about the entity, over the entity's own information.
+    total = max(1, docs.count())
+    p_entity, p_term, p_both = F.col("seen") / total, F.greatest("texts", "together") / total, F.col("together") / total
+    share = F.log(p_both / (p_entity * p_term)) / -F.log(F.least(p_entity, F.lit(0.999999)))
+    revealing = staged(often.join(texts_with, "term").join(entities, "entity").where(share >= disclosed).select("term").distinct(), "revealing-terms")
+    packed = _filter(revealing)
 
     def run(part: pa.RecordBatch):
         texts = text_column(part.column(text))
@@ -152,7 +185,7 @@ def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = N
             hits = [[] for _ in found]
         else:
             words = words_of(texts)
-            chosen = np.flatnonzero(_suspects(words, np.unpackbits(packed).astype(bool))[words.codes])
+            chosen = np.flatnonzero(_suspects(words, packed)[words.codes])
             points = starts_of((words.data & 0xC0) != 0x80)
             doc = words.texts[chosen]
             base = points[words.offsets[doc]]
@@ -164,18 +197,11 @@ def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = N
 
     marked = with_text_columns(docs, text, f"_found {SPANS}, _hits {SPANS}", run, keep)
     marked = staged(marked.withColumn("_row", F.monotonically_increasing_id()), "entity-spans")
-    total = max(1, marked.count())
     hits = marked.select("_row", F.explode("_hits").alias("hit")).select("_row", "hit.start", "hit.end", F.col("hit.kind").alias("term"))
-    texts_with = hits.join(often.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count_distinct("_row").alias("texts"))
-    entities = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
-    # Information that the term gives about the entity, over the entity's own information.
-    p_entity, p_term, p_both = F.col("seen") / total, F.greatest("texts", "together") / total, F.col("together") / total
-    share = F.log(p_both / (p_entity * p_term)) / -F.log(F.least(p_entity, F.lit(0.999999)))
-    revealing = often.join(texts_with, "term").join(entities, "entity").where(share >= disclosed).select("term").distinct()
     spans = hits.join(revealing, "term").groupBy("_row").agg(
         F.collect_list(F.struct(F.col("start"), F.col("end"), F.lit("term").alias("kind"))).alias("_terms")
     )
-    spans = staged(spans, "revealing-terms")
+    spans = staged(spans, "term-spans")
     apart = lambda t: ~F.exists("_found", lambda f: (f.start < t.end) & (t.start < f.end))
     order = {kind: place for place, kind in enumerate([*KINDS, "term"])}
     rank = lambda k: F.element_at(F.create_map(*(F.lit(x) for pair in order.items() for x in pair)), k)
