@@ -29,6 +29,8 @@ SPACE = 0x2581
 PER_CHARACTER = 1e3
 UNKNOWN = 1e-6
 _TABLE_BITS = 21
+# Text whose lattices are held at once; each distinct character takes some 400 bytes.
+LATTICE_BYTES = 2 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -235,7 +237,7 @@ def encode(docs: DataFrame, model_path: str, seed: int = 0, sharpness: float = 1
         ids, first = lattice(model_path, sharpness).sample(text_column(part.column(text)), part.column("_seed").to_numpy())
         return [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))]
 
-    return with_text_columns(marked, text, "pieces array<int>", run, [*keep, "_seed"]).drop("_seed")
+    return with_text_columns(marked, text, "pieces array<int>", run, [*keep, "_seed"], LATTICE_BYTES).drop("_seed")
 
 
 def decode(encoded: DataFrame, model_path: str, text: str = "decoded", keep: list[str] | None = None) -> DataFrame:
@@ -245,8 +247,8 @@ def decode(encoded: DataFrame, model_path: str, text: str = "decoded", keep: lis
 
     def run(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
                 lists = batch.column("pieces")
                 lengths = np.asarray(lists.value_lengths().fill_null(0)).astype(np.int64)
                 texts = lattice(model_path).decode(np.asarray(lists.flatten()).astype(np.int64), starts_of(lengths))

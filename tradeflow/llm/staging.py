@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tradeflow.llm.arrays import slices
+from tradeflow.llm.arrays import SLICE_BYTES, slices
 from tradeflow.session import scratch_path
 
 
@@ -20,13 +20,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_text_columns(
-    df: DataFrame, column: str, fields: str, make: Callable[[pa.RecordBatch], Iterable[pa.Array]], keep: list[str] | None = None
+    df: DataFrame, column: str, fields: str, make: Callable[[pa.RecordBatch], Iterable[pa.Array]], keep: list[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add columns that ``make`` derives from slices of whole texts, in one pass without a shuffle.
 
     ``fields`` names and types the new columns as in a DDL string; a column of
     ``df`` with such a name is replaced. ``keep`` limits the other columns that
-    pass through.
+    pass through, ``slice_bytes`` the text handled at once.
     """
     added = StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
@@ -34,7 +35,7 @@ def with_text_columns(
     schema = StructType([*source.select(*kept).schema.fields, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, slice_bytes):
             new = [pa.array(x) if not isinstance(x, pa.Array) else x for x in make(part)]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names=[*kept, *added.names])
 
