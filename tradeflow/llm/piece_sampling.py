@@ -30,7 +30,7 @@ PER_CHARACTER = 1e3
 UNKNOWN = 1e-6
 _TABLE_BITS = 21
 # Text whose lattices are held at once; each distinct character takes some 400 bytes.
-LATTICE_BYTES = 2 << 20
+LATTICE_BYTES = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -247,8 +247,8 @@ def decode(encoded: DataFrame, model_path: str, text: str = "decoded", keep: lis
 
     def run(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 200):
+                batch = whole.slice(at, 200)
                 lists = batch.column("pieces")
                 lengths = np.asarray(lists.value_lengths().fill_null(0)).astype(np.int64)
                 texts = lattice(model_path).decode(np.asarray(lists.flatten()).astype(np.int64), starts_of(lengths))
