@@ -29,7 +29,9 @@ SPACE = 0x2581
 PER_CHARACTER = 1e3
 UNKNOWN = 1e-6
 _TABLE_BITS = 21
-# Text whose lattices are held at once; each distinct character takes some 400 bytes.
+# In place of a piece's index: no piece of that length begins here; a character that no piece holds.
+NONE, SPELLED = -1, -2
+# Text whose lattices are held at once; each distinct character takes some 100 bytes.
 LATTICE_BYTES = 1 << 20
 
 
@@ -58,8 +60,9 @@ class PieceLattice:
         self.longest = max(map(len, pieces))
         self.ids = np.array(plain, np.int32)
         order = np.argsort(-np.array([model.get_score(i) for i in plain]), kind="stable")
-        self.weights = np.empty(len(plain))
-        self.weights[order] = (1.0 / (np.arange(len(plain)) + 10)) ** sharpness
+        # The last two are those of SPELLED and NONE, which count from the end.
+        self.weights = np.array([0.0] * len(plain) + [UNKNOWN * PER_CHARACTER, 0])
+        self.weights[order] = (1.0 / (np.arange(len(plain)) + 10)) ** sharpness * PER_CHARACTER ** np.array([len(pieces[i]) for i in order])
         self.hashes = np.array([self._hash(_code_points(p)) for p in pieces], np.uint64)
         if len(np.unique(self.hashes)) != len(pieces):
             raise ValueError("two pieces share a hash")
@@ -95,8 +98,8 @@ class PieceLattice:
         return (_mixed(hashes + np.uint64(table)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """Index of the piece with each hash, or -1."""
-        out = np.full(len(hashes), -1, np.int32)
+        """Index of the piece with each hash, or NONE."""
+        out = np.full(len(hashes), NONE, np.int32)
         for number, table in enumerate(self.tables):
             found = table[self._slot(hashes, number)]
             hit = (found >= 0) & (self.hashes[found] == hashes)
@@ -104,15 +107,16 @@ class PieceLattice:
         return out
 
     def _pieces_at(self, points: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """For every length and character: the piece of that length that begins there, or -1."""
+        """For every length and character: the piece of that length that begins there, or NONE."""
         left = np.repeat(first[1:], np.diff(first)) - np.arange(len(points))
-        found = np.full((self.longest, len(points)), -1, np.int32)
+        found = np.full((self.longest, len(points)), NONE, np.int32)
         value, at = np.ones(len(points), np.uint64), np.arange(len(points))
         for length in range(1, self.longest + 1):
             keep = left[at] >= length
             at, value = at[keep], value[keep]
             value = self._step(value, points[at + length - 1].astype(np.uint64))
             found[length - 1, at] = self._find(value)
+        found[0, found[0] == NONE] = SPELLED
         return found
 
     def sample(self, texts: pa.StringArray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +146,6 @@ class PieceLattice:
         points = np.where(original == SPACE, np.uint32(0xFFFFFFFF), np.where(original == 32, np.uint32(SPACE), original))
 
         pieces = self._pieces_at(points, first)
-        weight = np.where(pieces >= 0, self.weights[pieces], 0) * PER_CHARACTER ** np.arange(1, self.longest + 1)[:, None]
-        weight[0, pieces[0] < 0] = UNKNOWN * PER_CHARACTER
         # Sums over all ways from a word's start to each position; a word has one position more than characters.
         length = np.diff(first)
         base = first[:-1] + np.arange(len(length))
@@ -154,7 +156,7 @@ class PieceLattice:
             words = by_length[: np.searchsorted(-length[by_length], -position, side="right")]
             total = np.zeros(len(words))
             for size in range(1, min(position, self.longest) + 1):
-                total += ways[base[words] + position - size] * weight[size - 1, first[words] + position - size]
+                total += ways[base[words] + position - size] * self.weights[pieces[size - 1, first[words] + position - size]]
             ways[base[words] + position] = total
 
         # Draw pieces from the end of every word.
@@ -172,7 +174,7 @@ class PieceLattice:
                 if not len(open_):
                     break
                 start = position[open_] - size
-                share = ways[base[word[open_]] + start] * weight[size - 1, first[word[open_]] + start]
+                share = ways[base[word[open_]] + start] * self.weights[pieces[size - 1, first[word[open_]] + start]]
                 last[open_[share > 0]] = size
                 draw[open_] -= share
                 chosen[open_[(draw[open_] < 0) & (share > 0)]] = size
