@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import days_between
 from tradeflow.operators import curation, diagnostics, packages, quality, rankings, requests, trends
-from tradeflow.plans.warehouse import refresh_warehouse as _refresh, write_latin1_text, write_partitioned
+from tradeflow.plans.warehouse import refresh_warehouse as _refresh, replace_table, write_latin1_text
 from tradeflow.session import scratch_path
 from tradeflow.sources import lines as line_scan
 from tradeflow.specs import ITEMS, LEGACY_ITEMS, PACKAGES
@@ -69,18 +69,12 @@ def null_token_census(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
-    """Replace the year-month table at ``path`` and return it as written."""
-    write_partitioned(table, path)
-    return spark.read.parquet(path).select(*table.columns)
-
-
 def curate_export_items(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the curated export-items table and its rejects below ``work_dir``; returns the table as written."""
     c = _curated(spark, base_dir)
     work_dir = work_dir or scratch_path(spark, "curated-items")
     write_latin1_text(diagnostics.reject_lines(c.item_rejects, ITEMS), f"{work_dir}/rejects/{ITEMS.name}", ITEMS.encoding)
-    return _publish(spark, c.items, f"{work_dir}/{ITEMS.name}")
+    return replace_table(c.items, f"{work_dir}/{ITEMS.name}")
 
 
 def curate_package_lines(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -90,7 +84,7 @@ def curate_package_lines(spark: SparkSession, base_dir: str, work_dir: str | Non
     write_latin1_text(
         diagnostics.reject_lines(c.package_rejects, PACKAGES), f"{work_dir}/rejects/{PACKAGES.name}", PACKAGES.encoding
     )
-    return _publish(spark, c.packages, f"{work_dir}/{PACKAGES.name}")
+    return replace_table(c.packages, f"{work_dir}/{PACKAGES.name}")
 
 
 def export_item_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +115,7 @@ def item_facts(spark: SparkSession, base_dir: str, work_dir: str | None = None)
     """Write the typed fact table every analytic question reads, replacing the previous one; returns it as written."""
     facts = build_item_facts(_curated(spark, base_dir).items, with_partitions=True)
     work_dir = work_dir or scratch_path(spark, "item-facts")
-    return _publish(spark, facts, f"{work_dir}/item_facts").drop("year", "month")
+    return replace_table(facts, f"{work_dir}/item_facts").drop("year", "month")
 
 
 def curated_partition_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -107,13 +107,19 @@ def write_partitioned(table: DataFrame, path: str, overwrite_mode: str = "static
     )
 
 
+def replace_table(table: DataFrame, path: str) -> DataFrame:
+    """Replace the year-month table at ``path`` and return it as written."""
+    write_partitioned(table, path)
+    return table.sparkSession.read.parquet(path).select(*table.columns)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run created."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -164,7 +170,7 @@ def stage_source(spark: SparkSession, inputs: Inputs, spec: SourceSpec) -> tuple
     staging = scratch_path(spark, f"staging-{spec.name}")
     distinct = distinct_parsed(staged_lines.where(F.col("file_name").isin(files)), spec)
     distinct.withColumn("_valid", is_valid(spec)).write.mode("overwrite").partitionBy("_valid").parquet(staging)
-    _delete_own(spark, line_stage)
+    delete_own(spark, line_stage)
     return staging, lines_read
 
 
@@ -187,7 +193,7 @@ def publish_source(
         write_partitioned(good_rows(staged.where(F.col("_valid")), spec, clock), f"{warehouse_dir}/{spec.name}")
     else:
         log.warning("source %s: no good rows; curated table left as it was", spec.name)
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
     return SourceRun(spec.name, lines_read, good_n + bad_n, good_n, bad_n, replaced)
 
 
