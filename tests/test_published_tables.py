@@ -92,3 +92,17 @@ def test_file_delivered_after_it_was_missed(spark, small_dir, work_dir):
     two_runs.run(late, cutoff)
     one_run.run(late, cutoff)
     assert two_runs.items().count() == one_run.items().count() > 0
+
+
+def test_many_runs_equal_one(spark, small_dir, work_dir):
+    inputs = Inputs.load(spark, small_dir)
+    listed = inputs.source_files.where("source = 'items'").orderBy("arrived_at").collect()
+    inputs = Inputs(inputs.item_lines, inputs.package_lines.limit(0), inputs.source_files.where("source = 'items'"))
+    in_steps, at_once = IncrementalWarehouse(spark, f"{work_dir}/a"), IncrementalWarehouse(spark, f"{work_dir}/b")
+    for at in (len(listed) // 4, len(listed) // 2, -1):
+        in_steps.run(inputs, listed[at].arrived_at)
+    at_once.run(inputs, listed[-1].arrived_at)
+    columns = [c for c, _ in ITEMS.output]
+    a, b = in_steps.items(), at_once.items()
+    assert a.count() == b.count() > 0 and a.select(columns).exceptAll(b.select(columns)).isEmpty()
+    assert a.select("read_at").distinct().count() > 1

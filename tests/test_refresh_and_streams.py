@@ -4,6 +4,7 @@ in the same state as the batch curation of the same files."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import model
 from tradeflow.plans import jobs, streams
 from tradeflow.plans.incremental import IncrementalWarehouse
+from tradeflow.streaming.state import BatchTable
 from tradeflow.tables import Inputs
 
 ITEM_COLS = ["accepted_on", "declaration_id", "total_weight", "exporter_id", "tariff_code", "item_weight", "unit_fob"]
@@ -91,3 +93,12 @@ def test_stream_package_weight(spark, small_dir, work_dir):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert (got[k] is None and v is None) or got[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_old_state_copies_are_dropped_and_a_batch_can_be_redone(spark, work_dir):
+    state = BatchTable(spark, f"{work_dir}/state", "n bigint")
+    for batch in (0, 1, 2, 3, 3):
+        before = state.latest_before(batch).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+        state.write_state(before.select((F.col("n") + 1).alias("n")), batch)
+    assert state.latest_before().first().n == 4
+    assert sorted(p for p in os.listdir(f"{work_dir}/state")) == ["batch=2", "batch=3"]

@@ -30,18 +30,20 @@ from tradeflow.functions.text import trim_text
 from tradeflow.specs import SourceSpec
 
 
-def _timestamp(value: dt.datetime) -> Column:
+def timestamp(value: dt.datetime | Column) -> Column:
     """A wall-clock time as a zone-less timestamp literal, independent of the
-    session time zone."""
+    session time zone; a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
 class RunClock:
-    """The two audit times stamped on every curated row of a run."""
+    """The two audit times stamped on every curated row of a run, or the columns that hold them."""
 
-    read_at: dt.datetime
-    processed_at: dt.datetime
+    read_at: dt.datetime | Column
+    processed_at: dt.datetime | Column
 
     @classmethod
     def now(cls) -> "RunClock":
@@ -154,10 +156,10 @@ def good_rows(typed_rows: DataFrame, spec: SourceSpec, clock: RunClock | None =
     day = F.col(_date_col(spec))
     return typed_rows.where(is_valid(spec)).select(
         *[c for c, _ in spec.output],
-        _timestamp(clock.read_at).alias("read_at"),
+        timestamp(clock.read_at).alias("read_at"),
         F.year(day).alias("year"),
         F.month(day).alias("month"),
-        _timestamp(clock.processed_at).alias("processed_at"),
+        timestamp(clock.processed_at).alias("processed_at"),
     )
 
 

@@ -5,8 +5,8 @@ Layout under the warehouse folder, per source (``items``, ``packages``)::
 
     <source>/                       the curated table, partitioned by year, month
     _tuples/<source>/run=<n>/       distinct raw tuples first seen in run n,
-                                    with parsed values and a validity flag,
-                                    partitioned by year and month
+                                    with parsed values, a validity flag and the
+                                    run's audit times, by year and month
     rejects/<source>/run=<n>/       that run's new rejects, Latin-1 text
     _runs/run=<n>/                  the files run n took (its commit record)
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.operators.curation import RunClock, good_rows, is_valid, rejected_rows, typed
+from tradeflow.operators.curation import RunClock, good_rows, is_valid, rejected_rows, timestamp, typed
 from tradeflow.operators.diagnostics import reject_lines
 from tradeflow.plans.warehouse import write_latin1_text, write_partitioned
 from tradeflow.session import scratch_path
@@ -86,7 +86,8 @@ class IncrementalWarehouse:
         paths = [p for p in paths if self._fs.exists(self._path(p))]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        read = self.spark.read.schema(schema).option("basePath", f"{self.root}/_tuples/{spec.name}").parquet(*paths)
+        return read.select(*schema.names)
 
     # -- one run ----------------------------------------------------------------
 
@@ -138,6 +139,7 @@ class IncrementalWarehouse:
         batch = typed(scan, spec).withColumn("_valid", is_valid(spec))
         day_col = next(c for c, raw in spec.output if raw == spec.date_field)
         batch = batch.withColumn("_year", F.year(day_col)).withColumn("_month", F.month(day_col))
+        batch = batch.withColumns({"_read_at": timestamp(clock.read_at), "_processed_at": timestamp(clock.processed_at)})
         batch = batch.checkpoint()
         # Equal raw tuples have equal dates, so only the batch's own months can hold repeats.
         months = batch.select("_year", "_month").distinct().collect()
@@ -160,26 +162,16 @@ class IncrementalWarehouse:
             for m in fresh.where(F.col("_valid")).select("_year", "_month").distinct().collect()
         ]
         if months:
-            self._rebuild_months(spec, run, months, clock, batch.schema)
+            self._rebuild_months(spec, run, months, batch.schema)
         return records
 
-    def _rebuild_months(self, spec: SourceSpec, run: int, months, clock: RunClock, schema) -> None:
+    def _rebuild_months(self, spec: SourceSpec, run: int, months, schema) -> None:
         """Rebuild the touched months from all tuples of committed runs and
-        this run, each run's rows stamped with that run's audit times."""
-        clocks = self._clocks()
-        clocks[run] = clock
+        this run, read as one table; each carries its own run's audit times."""
         wanted = F.struct("_year", "_month").isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in months])
-        stamped = None
-        for r in self._committed_runs() + [run]:
-            part = self._tuples(spec, [r], schema).where(F.col("_valid") & wanted)
-            rows = good_rows(part, spec, clocks[r])
-            stamped = rows if stamped is None else stamped.unionByName(rows)
-        write_partitioned(stamped, f"{self.root}/{spec.name}", overwrite_mode="dynamic")
-
-    def _clocks(self) -> dict[int, RunClock]:
-        """The audit times each committed run stamped (one row per run)."""
-        rows = self.run_log().groupBy("run").agg(F.min("read_at").alias("r"), F.min("processed_at").alias("p"))
-        return {row.run: RunClock(row.r, row.p) for row in rows.collect()}
+        tuples = self._tuples(spec, self._committed_runs() + [run], schema).where(F.col("_valid") & wanted)
+        rows = good_rows(tuples, spec, RunClock(F.col("_read_at"), F.col("_processed_at")))
+        write_partitioned(rows, f"{self.root}/{spec.name}", overwrite_mode="dynamic")
 
     def table(self, spec: SourceSpec) -> DataFrame:
         """A curated table as published, in its declared column order."""

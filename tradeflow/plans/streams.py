@@ -92,13 +92,13 @@ def stream_daily_fob(spark: SparkSession, base_dir: str, work_dir: str | None =
         good = items.process(batch, batch_id, RunClock.now(), with_rejects=False)
         previous = state.latest_before(batch_id)
         if good is None:
-            state.write(previous, batch_id)
+            state.write_state(previous, batch_id)
             return
         fob = F.col("unit_fob")
         delta = good.groupBy("accepted_on").agg(
             F.count(F.lit(1)).alias("items"), F.sum(fob).alias("fob_sum")
         )
-        state.write(merge_sums(previous, delta, ["accepted_on"], [], ["items", "fob_sum"]), batch_id)
+        state.write_state(merge_sums(previous, delta, ["accepted_on"], [], ["items", "fob_sum"]), batch_id)
 
     replay(spark, inputs, (ITEMS.name,), handle, root)
     final = state.latest_before()
@@ -119,7 +119,7 @@ def stream_weekly_exporter_fob(spark: SparkSession, base_dir: str, work_dir: str
         good = items.process(batch, batch_id, RunClock.now(), with_rejects=False)
         previous = state.latest_before(batch_id)
         if good is None:
-            state.write(previous, batch_id)
+            state.write_state(previous, batch_id)
             return
         day, fob = F.col("accepted_on"), F.col("unit_fob")
         week = F.format_string("%04d-%02d", F.year(day), _week_number(day))
@@ -129,7 +129,7 @@ def stream_weekly_exporter_fob(spark: SparkSession, base_dir: str, work_dir: str
             ),
             F.sum(fob).alias("fob_dbl"),
         )
-        state.write(merge_sums(previous, delta, ["week", "exporter_id"], ["fob_dec"], ["fob_dbl"]), batch_id)
+        state.write_state(merge_sums(previous, delta, ["week", "exporter_id"], ["fob_dec"], ["fob_dbl"]), batch_id)
 
     replay(spark, inputs, (ITEMS.name,), handle, root)
     final = state.latest_before()
@@ -187,11 +187,11 @@ def stream_daily_package_weight(spark: SparkSession, base_dir: str, work_dir: st
             )
         if new_packs is not None:
             prev_packs = merge_sums(prev_packs, package_side(new_packs), ["declaration_id"], [], ["n", "p"])
-        item_state.write(prev_items, batch_id)
-        package_state.write(prev_packs, batch_id)
+        item_state.write_state(prev_items, batch_id)
+        package_state.write_state(prev_packs, batch_id)
         now_items = spark.read.schema(item_state.schema).parquet(f"{item_state.root}/batch={batch_id}")
         now_packs = spark.read.schema(package_state.schema).parquet(f"{package_state.root}/batch={batch_id}")
-        ratios.write(daily_ratio_from_sides(now_items, now_packs), batch_id)
+        ratios.write_state(daily_ratio_from_sides(now_items, now_packs), batch_id)
 
     replay(spark, inputs, (ITEMS.name, PACKAGES.name), handle, root)
     return ratios.latest_before()

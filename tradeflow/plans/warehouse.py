@@ -39,7 +39,7 @@ from tradeflow.operators.packages import daily_package_weight
 from tradeflow.operators.quality import item_quality_report, quality_recommendations
 from tradeflow.operators.rankings import weekly_ranking
 from tradeflow.operators.trends import full_daily_fob_trend
-from tradeflow.session import scratch_path
+from tradeflow.session import delete_own, scratch_path
 from tradeflow.sources.lines import scan_with_lines
 from tradeflow.specs import ITEMS, PACKAGES, SourceSpec
 from tradeflow.tables import Inputs, item_facts
@@ -119,14 +119,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this run created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def stage_source(spark: SparkSession, inputs: Inputs, spec: SourceSpec) -> tuple[str, int]:
     """Scan one source into a staging table of distinct parsed tuples; returns its path and the lines read.
 

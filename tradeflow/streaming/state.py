@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.session import delete_own
+
 
 class BatchTable:
     """A table made of one folder per micro-batch: ``<root>/batch=<id>``."""
@@ -20,10 +22,25 @@ class BatchTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._copies: list[int] = []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
+    def write_state(self, df: DataFrame, batch_id: int) -> None:
+        """Write the full state after a batch and drop the copies no batch can need again.
+
+        The copy before this one stays, as a redone batch starts from it. Only
+        copies written by this object are removed, so each restart leaves at
+        most two behind.
+        """
+        self.write(df, batch_id)
+        for old in [i for i in self._copies if i < batch_id - 1]:
+            delete_own(self.spark, f"{self.root}/batch={old}")
+            self._copies.remove(old)
+        if batch_id not in self._copies:
+            self._copies.append(batch_id)
+
     def _batch_ids(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
