@@ -48,9 +48,7 @@ def last_versions(lines: DataFrame) -> DataFrame:
     last = versions.groupBy(*key).agg(
         F.max_by(F.struct(*VALUES, "delivered.file_name"), "delivered").alias("last"), F.count(F.lit(1)).alias("versions")
     )
-    return last.select(
-        *key, *[f"last.{c}" for c in ("accepted_on", "exporter_id", "tariff_code", "total_weight", "item_weight", "unit_fob", "file_name")], "versions"
-    )
+    return last.select(*key, "last.*", "versions")
 
 
 def restated_daily_fob(scan: DataFrame, old_cutoff: dt.datetime) -> DataFrame:
