@@ -28,10 +28,12 @@ SPACE = 0x2581
 # Every character of a path counts as much, which keeps sums within floating-point range.
 PER_CHARACTER = 1e3
 UNKNOWN = 1e-6
-_TABLE_BITS = 21
-# In place of a piece's index: no piece of that length begins here; a character that no piece holds.
+_TABLE_BITS = 20
+# Bits of a code point, and a value of as many bits that is none.
+_POINT_BITS, NO_POINT = 21, (1 << 21) - 1
+# In place of a piece's index: the node ends no piece; a character that no piece holds.
 NONE, SPELLED = -1, -2
-# Text whose lattices are held at once; each distinct character takes some 100 bytes.
+# Text whose lattices are held at once; each character of a distinct word takes some 150 bytes.
 LATTICE_BYTES = 1 << 20
 
 
@@ -47,7 +49,11 @@ def _code_points(text: str) -> np.ndarray:
 
 
 class PieceLattice:
-    """The pieces of a SentencePiece model file, looked up by hashes of their characters."""
+    """The pieces of a SentencePiece model file, as a tree that is walked character by character.
+
+    Nodes are numbered from 1, the root is 0. An edge is the node it leaves and
+    its character in one number, found through a hash table and compared in full.
+    """
 
     def __init__(self, path: str, sharpness: float):
         import sentencepiece
@@ -63,14 +69,21 @@ class PieceLattice:
         # The last two are those of SPELLED and NONE, which count from the end.
         self.weights = np.array([0.0] * len(plain) + [UNKNOWN * PER_CHARACTER, 0])
         self.weights[order] = (1.0 / (np.arange(len(plain)) + 10)) ** sharpness * PER_CHARACTER ** np.array([len(pieces[i]) for i in order])
-        self.hashes = np.array([self._hash(_code_points(p)) for p in pieces], np.uint64)
-        if len(np.unique(self.hashes)) != len(pieces):
-            raise ValueError("two pieces share a hash")
-        # Places in a sparse table; pieces that find theirs taken go to the next table.
-        self.tables, left = [], np.arange(len(pieces))
+        points, sizes = _code_points("".join(pieces)).astype(np.int64), np.array([len(p) for p in pieces])
+        first, node, edges = starts_of(sizes), np.zeros(len(pieces), np.int64), [np.array([-1])]
+        for length in range(self.longest):
+            longer = np.flatnonzero(sizes > length)
+            leaving, place = np.unique(node[longer] << _POINT_BITS | points[first[longer] + length], return_inverse=True)
+            node[longer] = sum(map(len, edges)) + place
+            edges.append(leaving)
+        self.edges = np.concatenate(edges)
+        self.piece_of = np.full(len(self.edges), NONE, np.int32)
+        self.piece_of[node] = np.arange(len(pieces))
+        # Places in a sparse table; edges that find theirs taken go to the next table.
+        self.tables, left = [], np.arange(1, len(self.edges))
         while len(left):
-            table = np.full(1 << _TABLE_BITS, -1, np.int32)
-            slot = self._slot(self.hashes[left], len(self.tables))
+            table = np.zeros(1 << _TABLE_BITS, np.int32)
+            slot = self._slot(self.edges[left], len(self.tables))
             table[slot] = left
             self.tables.append(table)
             left = left[table[slot] != left]
@@ -84,40 +97,47 @@ class PieceLattice:
         self.spelled_first = starts_of(np.array([len(x) for x in spelled]))
 
     @staticmethod
-    def _step(before: np.ndarray, point: np.ndarray) -> np.ndarray:
-        return (before ^ point) * np.uint64(0x9E3779B97F4A7C15) ^ (before >> np.uint64(29))
-
-    def _hash(self, points: np.ndarray) -> np.uint64:
-        value = np.ones(1, np.uint64)
-        for point in points.astype(np.uint64):
-            value = self._step(value, np.array([point]))
-        return value[0]
-
-    @staticmethod
-    def _slot(hashes: np.ndarray, table: int) -> np.ndarray:
-        return (_mixed(hashes + np.uint64(table)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    def _slot(edges: np.ndarray, table: int) -> np.ndarray:
+        return (_mixed(edges.view(np.uint64) + np.uint64(table)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """Index of the piece with each hash, or NONE."""
-        out = np.full(len(hashes), NONE, np.int32)
+    def _follow(self, nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The node that each character leads to, or 0."""
+        edges = nodes << _POINT_BITS | points
+        out, left = np.zeros(len(edges), np.int64), np.arange(len(edges))
         for number, table in enumerate(self.tables):
-            found = table[self._slot(hashes, number)]
-            hit = (found >= 0) & (self.hashes[found] == hashes)
-            out[hit] = found[hit]
+            found = table[self._slot(edges[left], number)]
+            hit = self.edges[found] == edges[left]
+            out[left[hit]] = found[hit]
+            left = left[(found > 0) & ~hit]  # an edge is in a later table only if its place is taken here
         return out
 
-    def _pieces_at(self, points: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """For every length and character: the piece of that length that begins there, or NONE."""
-        left = np.repeat(first[1:], np.diff(first)) - np.arange(len(points))
-        found = np.full((self.longest, len(points)), NONE, np.int32)
-        value, at = np.ones(len(points), np.uint64), np.arange(len(points))
-        for length in range(1, self.longest + 1):
-            keep = left[at] >= length
-            at, value = at[keep], value[keep]
-            value = self._step(value, points[at + length - 1].astype(np.uint64))
-            found[length - 1, at] = self._find(value)
-        found[0, found[0] == NONE] = SPELLED
-        return found
+    def _pieces_at(self, points: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces that end with each character, the longest first, and their lengths; and where each character's start."""
+        until = np.repeat(first[1:], np.diff(first))
+        node, at = np.zeros(len(points), np.int64), np.arange(len(points))
+        found, count = [], np.ones(len(points), np.int64)
+        alone = np.full(len(points), SPELLED, np.int32)
+        for length in range(self.longest):
+            inside = at + length < until[at]
+            at, node = at[inside], node[inside]
+            node = self._follow(node, points[at + length])
+            at, node = at[node > 0], node[node > 0]
+            piece = self.piece_of[node]
+            whole = piece != NONE
+            if length == 0:
+                alone[at[whole]] = piece[whole]
+                found.append((np.arange(len(points)), alone))
+            else:
+                found.append((at[whole] + length, piece[whole]))
+                count[found[-1][0]] += 1
+        starts = starts_of(count)
+        place = starts[:-1].copy()
+        pieces, sizes = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.int8)
+        for length in range(self.longest, 0, -1):
+            end, piece = found.pop()
+            pieces[place[end]], sizes[place[end]] = piece, length
+            place[end] += 1
+        return pieces, sizes, starts
 
     def sample(self, texts: pa.StringArray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, and where each text's ids start; ``keys`` holds a 64-bit number for each text."""
@@ -132,32 +152,36 @@ class PieceLattice:
         cut[:-2] |= (data[:-1] == 32) & (data[1:] != 32)
         edges = np.flatnonzero(cut)
         # Cut long words, at character starts only.
-        starts = np.flatnonzero((data & 0xC0) != 0x80)
-        point_of = np.searchsorted(starts, edges)
+        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        point_of = np.searchsorted(heads, edges)
         over = np.flatnonzero(np.diff(point_of) > WORD)
         if len(over):
-            extra = [starts[np.arange(point_of[i] + WORD, point_of[i + 1], WORD)] for i in over]
+            extra = [heads[np.arange(point_of[i] + WORD, point_of[i + 1], WORD)] for i in over]
             edges = np.union1d(edges, np.concatenate(extra))
         coded = strings(data, edges).dictionary_encode()
         code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         forms, form_edges = text_bytes(coded.dictionary)
         original = _code_points(forms.tobytes().decode())
         first = np.searchsorted(np.flatnonzero((forms & 0xC0) != 0x80), form_edges)
-        points = np.where(original == SPACE, np.uint32(0xFFFFFFFF), np.where(original == 32, np.uint32(SPACE), original))
+        points = np.where(original == SPACE, NO_POINT, np.where(original == 32, SPACE, original)).astype(np.int64)
 
-        pieces = self._pieces_at(points, first)
+        pieces, sizes, starts = self._pieces_at(points, first)
         # Sums over all ways from a word's start to each position; a word has one position more than characters.
+        # ``running`` holds the sum up to each piece among those that end with the same character.
         length = np.diff(first)
         base = first[:-1] + np.arange(len(length))
-        ways = np.zeros(len(points) + len(length))
+        ways, running = np.zeros(len(points) + len(length)), self.weights[pieces]
         ways[base] = 1
         by_length = np.argsort(-length, kind="stable")
         for position in range(1, int(length.max()) + 1):
             words = by_length[: np.searchsorted(-length[by_length], -position, side="right")]
-            total = np.zeros(len(words))
-            for size in range(1, min(position, self.longest) + 1):
-                total += ways[base[words] + position - size] * self.weights[pieces[size - 1, first[words] + position - size]]
-            ways[base[words] + position] = total
+            here, character = base[words] + position, first[words] + position - 1
+            piece, last = starts[character], starts[character + 1]
+            while len(here):
+                ways[here] += ways[here - sizes[piece]] * running[piece]
+                running[piece] = ways[here]
+                more = piece + 1 < last
+                here, piece, last = here[more], piece[more] + 1, last[more]
 
         # Draw pieces from the end of every word.
         doc = np.searchsorted(offsets, edges[:-1], side="right") - 1
@@ -166,22 +190,15 @@ class PieceLattice:
         active, position, steps = np.arange(len(code)), length[code], []
         while len(active):
             word = code[active]
-            draw = (_mixed(seed[active] + np.uint64(len(steps) + 1)) >> np.uint64(11)) * 2.0**-53 * ways[base[word] + position]
-            chosen = np.zeros(len(active), np.int64)
-            last = np.zeros(len(active), np.int64)
-            for size in range(1, self.longest + 1):
-                open_ = np.flatnonzero((chosen == 0) & (position >= size))
-                if not len(open_):
-                    break
-                start = position[open_] - size
-                share = ways[base[word[open_]] + start] * self.weights[pieces[size - 1, first[word[open_]] + start]]
-                last[open_[share > 0]] = size
-                draw[open_] -= share
-                chosen[open_[(draw[open_] < 0) & (share > 0)]] = size
-            chosen = np.where(chosen == 0, last, chosen)  # rounding may leave a remainder
-            position = position - chosen
-            at = first[word] + position
-            steps.append((active, pieces[chosen - 1, at], at))
+            character = first[word] + position - 1
+            draw = (_mixed(seed[active] + np.uint64(len(steps) + 1)) >> np.uint64(12)) * 2.0**-52 * ways[base[word] + position]
+            piece = starts[character]
+            beyond = np.flatnonzero(running[piece] <= draw)
+            while len(beyond):
+                piece[beyond] += 1
+                beyond = beyond[running[piece[beyond]] <= draw[beyond]]
+            steps.append((active, pieces[piece], character))
+            position = position - sizes[piece]
             more = position > 0
             active, position = active[more], position[more]
         counts = np.zeros(len(code), np.int64)
