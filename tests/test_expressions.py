@@ -26,7 +26,7 @@ def staged(spark, values, *stages):
 
 
 def test_split_and_unquote(spark):
-    rows = ['a;;b', 'a;', 'x;"q;""r""";z', '"ab" ;e', '"open;x', '', ';']
+    rows = ['a;;b', 'a;', 'x;"q;""r""";z', '"ab" ;e', '"open;x', '', ';', 'a;"open;x;', ';"q";']
     df = one_col(spark, rows).select(split_fields(F.col("v")).alias("f"), field_count(F.col("v"), split_fields(F.col("v"))).alias("n"))
     got = [(list(r.f), r.n) for r in df.collect()]
     assert got[0] == (["a", "", "b"], 3)
@@ -36,6 +36,8 @@ def test_split_and_unquote(spark):
     assert got[4][1] == 1
     assert got[5][1] == 0
     assert got[6] == (["", ""], 2)
+    assert got[7] == (["a", '"open;x;'], 2)
+    assert got[8] == (["", '"q"', ""], 3)
     un = one_col(spark, ['"q;""r"""', '"ab" ', "plain", '"open;x', '"a"b""c', '"']).select(F.array("v").alias("f"))
     got = [r.u for r in un.select(unquoted_field("f", 0).alias("u")).collect()]
     assert got == ['q;"r"', "ab ", "plain", "open;x", 'ab""c', ""]

@@ -14,7 +14,8 @@ from tradeflow.specs import NULL_TOKENS, TRIM_CHARS
 # One delimited field: either a quoted field, which runs to its closing quote
 # ('""' inside stands for one quote) plus any text up to the next separator,
 # or an unquoted run of non-separators. An unclosed quote runs to the end.
-_FIELD_PATTERN = r'(?<=^|{sep})("(?:[^"]|"")*+(?:"[^{sep}]*)?|[^{sep}]*)'
+# Each field is matched with the separator before it.
+_FIELD_PATTERN = r'{sep}("(?:[^"]|"")*+(?:"[^{sep}]*)?|[^{sep}]*)'
 # The repetition is possessive: it never gives characters back, so a long field needs no deep stack.
 _QUOTED_HEAD = r'^"((?:[^"]|"")*+)"?'
 _BLANK = r"^[ \t]*$"
@@ -40,7 +41,7 @@ def split_fields(text: Column, separator: str = ";") -> Column:
     pattern = _FIELD_PATTERN.format(sep=sep)
     return F.when(
         ~text.contains('"'), F.split(text, sep, -1)
-    ).otherwise(F.regexp_extract_all(text, F.lit(pattern), 1))
+    ).otherwise(F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(pattern), 1))
 
 
 def field_count(text: Column, fields: Column) -> Column:
