@@ -219,6 +219,20 @@ def test_revealing_terms(spark, odd, empty):
     assert digest.base_sha256 == hashlib.sha256(b"").hexdigest() and digest.spans == ""
 
 
+def test_copied_passages_keep_revealing_terms(spark):
+    """Made-up names beside made-up addresses: copies, some with an edit, neither hide a name nor make one."""
+    random.seed(9)
+    common = [f"w{chr(97 + i)}{chr(97 + j)}x" for i in range(20) for j in range(20)]
+    words = lambda n: " ".join(random.choices(common, k=n))
+    named = [f"{words(20)} zorbanax zz@mail.example {words(20)}" for _ in range(11)]
+    copied = f"{words(20)} quimbert qq@mail.example {words(20)}"
+    edited = [" ".join(random.choice(common) if place == i % 20 else w for place, w in enumerate(copied.split())) for i in range(60)]
+    texts = [*named, *named[:1] * 1000, *named[1:] * 20, *edited, *(words(40) for _ in range(500))]
+    spans = personal_data.entity_spans(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    terms = {r.text[s.start : s.end] for r in spans for s in r.spans if s.kind == "term"}
+    assert terms == {"zorbanax"}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up prose; a made-up insult in one sentence makes a document toxic, shouting makes it bad."""

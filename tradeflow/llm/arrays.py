@@ -71,6 +71,13 @@ def starts_of(counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers (the splitmix64 finaliser)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices start, start+1, ... of each range, one range after the other."""
     offsets = starts_of(lengths)

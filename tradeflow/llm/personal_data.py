@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.arrays import Words, slices, starts_of, text_bytes, text_column, words_of
+from tradeflow.llm.arrays import Words, mixed, slices, starts_of, text_bytes, text_column, words_of
+from tradeflow.llm.graph import components
 from tradeflow.llm.staging import staged, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,8 +33,14 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Words to each side of an entity that may reveal it, and their least length.
 NEAR, LETTERS = 6, 3
-# A term must stand with the entity in this many different contexts (effectively), and carry this share of its information.
+# A term must stand with the entity in this many different passages, and carry this share of its information.
 CONTEXTS, DISCLOSED = 3, 0.8
+# Words to each side that tell one passage from another. Two passages are alike if one of so many bands of minima agrees.
+AROUND, BANDS, MINIMA = 24, 12, 6
+# Places whose surroundings are compared at once.
+PLACES = 4096
+# One in so many texts shows which terms are far too common to reveal anyone.
+COMMON = 64
 # Bits of the filter through which texts are searched for suspect terms.
 FILTER_BITS = 1 << 23
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
@@ -86,28 +93,87 @@ def batch_spans(texts: pa.StringArray) -> list[list[tuple[int, int, str]]]:
     return out
 
 
-def _contexts(column: str):
+def passage_keys(words: Words, texts: np.ndarray, begin: np.ndarray, end: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """``BANDS`` numbers for each place, the words ``begin`` to ``end`` of a text.
+
+    Places of one name share all numbers if the same words stand around them, and
+    nearly always one at least if only a few words differ (minima of hashes).
+    """
+    near = np.concatenate([begin[:, None] - 1 - np.arange(AROUND), end[:, None] + np.arange(AROUND)], axis=1)
+    there = (near >= words.first[texts][:, None]) & (near < words.first[texts + 1][:, None])
+    used, place = np.unique(words.codes[near[there]], return_inverse=True)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w.lower(), 42) for w in words.distinct.take(pa.array(used)).to_pylist()), np.uint64, len(used))
+    slot = np.full(near.shape, len(used))
+    slot[there] = place.ravel()
+    keys = np.empty((len(texts), BANDS), np.uint64)
+    for band in range(BANDS):
+        keys[:, band] = mixed(names + np.uint64(band))
+        for row in range(MINIMA):
+            order = np.append(mixed(hashes + np.uint64(1 + band * MINIMA + row)), np.uint64(2**64 - 1))
+            keys[:, band] = mixed(keys[:, band] ^ order[slot].min(axis=1))
+    return keys
+
+
+def _place_columns(words: Words, texts: np.ndarray, begin: np.ndarray, end: np.ndarray, names: list[str]) -> list[pa.Array]:
+    """Columns ``name``, ``text``, ``place`` and ``keys``; equal texts have one number, and so have places with equal keys."""
+    hashes = np.fromiter((xxhash.xxh64_intdigest(n, 42) for n in names), np.uint64, len(names))
+    keys = passage_keys(words, texts, begin, end, hashes)
+    rows, of = np.unique(texts, return_inverse=True)
+    data = memoryview(words.data)
+    text = np.fromiter((xxhash.xxh64_intdigest(data[words.offsets[r] : words.offsets[r + 1]], 42) for r in rows.tolist()), np.uint64, len(rows))[of.ravel()]
+    place = np.fromiter((xxhash.xxh64_intdigest(k.tobytes(), 42) for k in keys), np.uint64, len(keys))
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
+    return [pa.array(names, pa.string()), pa.array(text.view(np.int64)), pa.array(place.view(np.int64)), lists]
+
+
+PLACE_FIELDS = "name string, text bigint, place bigint, keys array<bigint>"
+PLACE_NAMES = ["name", "text", "place", "keys"]
+
+
+def _entity_places(column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each entity and nearby term, with a hash of the words around."""
+        """One row for each entity, with the terms near it."""
         for part in slices(batches, column):
-            texts, rows = text_column(part.column(column)), []
-            for row, spans in enumerate(batch_spans(texts)):
-                if not spans:
-                    continue
-                text = texts[row].as_py()
-                for start, end, _ in spans:
-                    before = re.findall(r"\w+", text[max(0, start - 200) : start].rpartition("\n")[2])[-NEAR:]
-                    after = re.findall(r"\w+", text[end : end + 200].partition("\n")[0])[:NEAR]
-                    around = " ".join([*before, "|", *after]).lower()
-                    mark = xxhash.xxh64_intdigest(around, 42) >> 1
-                    for term in {w.lower() for w in [*before, *after] if len(w) >= LETTERS and w.isalpha()}:
-                        rows.append((text[start:end].lower(), term, mark))
-            yield pa.table(list(zip(*rows)) or [[], [], []], schema=_CONTEXT).combine_chunks().to_batches()[0] if rows else pa.RecordBatch.from_pylist([], _CONTEXT)
+            texts = text_column(part.column(column))
+            spans = batch_spans(texts)
+            rows = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
+            if not len(rows):
+                continue
+            words = words_of(texts)
+            heads = np.append(np.flatnonzero((words.data & 0xC0) != 0x80), len(words.data))
+            base = np.searchsorted(heads, words.offsets[rows])
+            start, stop = (heads[base + np.array([s[side] for found in spans for s in found])] for side in (0, 1))
+            first, last = words.first[rows], words.first[rows + 1]
+            begin = np.clip(np.searchsorted(words.until, start, side="right"), first, last)
+            end = np.clip(np.searchsorted(words.at, stop), first, last)
+            line = np.cumsum(words.data == 10)
+            for at in range(0, len(rows), PLACES):
+                names, terms = [], []
+                for a, b, i, j, low, high in zip(*(x[at : at + PLACES].tolist() for x in (start, stop, begin, end, first, last))):
+                    names.append(words.data[a:b].tobytes().decode().lower())
+                    near = np.array([*range(max(low, i - NEAR), i), *range(j, min(high, j + NEAR))], np.int64)
+                    near = near[line[words.at[near]] == line[a]]
+                    found = {w.lower() for w in words.distinct.take(pa.array(words.codes[near])).to_pylist()}
+                    terms.append([w for w in found if len(w) >= LETTERS and w.isalpha()])
+                columns = _place_columns(words, *(x[at : at + PLACES] for x in (rows, begin, end)), names)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(terms, pa.list_(pa.string()))], names=[*PLACE_NAMES, "terms"])
 
     return run
 
 
-_CONTEXT = pa.schema([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())])
+def _in_passages(places: DataFrame) -> DataFrame:
+    """Add ``passage``, one number for all places of a name whose surroundings are equal or nearly equal."""
+    met = places.select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
+    shared = met.groupBy("key").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least < most").select("key", "least")
+    links = staged(met.join(shared, "key").where("place > least").select("place", "least").distinct(), "passage-links")
+    groups = links.toDF("node", "root") if links.isEmpty() else components(links)
+    # Scrambled, so that the smallest passage of a text isn't always one that many texts share.
+    return places.join(groups, places.place == groups.node, "left").withColumn("passage", F.xxhash64(F.coalesce("root", "place"))).drop("node", "root", "keys")
+
+
+def _passages(places: DataFrame, *by: str) -> DataFrame:
+    """How many passages there are for each value of ``by``; a text stands for one of them, however many it has."""
+    return places.groupBy(*by, "text").agg(F.min("passage").alias("passage")).groupBy(*by).agg(F.countDistinct("passage").alias("passages"))
 
 
 def _bit(term: bytes) -> int:
@@ -130,52 +196,54 @@ def _suspects(words: Words, packed: np.ndarray) -> np.ndarray:
     return (packed[places >> 3] >> (7 - (places & 7)) & 1).astype(bool)
 
 
-def _text_counts(column: str, packed: np.ndarray):
+def _term_places(column: str, packed: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per slice: each suspect term, and how many texts hold it."""
+        """One row for each place of a suspect term."""
         for part in slices(batches, column) if len(packed) else ():
             words = words_of(text_column(part.column(column)))
-            suspect = _suspects(words, packed)
-            names = [w.lower() for w in words.distinct.filter(pa.array(suspect)).to_pylist()]
-            terms = {name: place for place, name in enumerate(dict.fromkeys(names))}
-            term_of = np.full(len(suspect), -1)
-            term_of[suspect] = [terms[name] for name in names]
-            term = term_of[words.codes]
-            there = term >= 0
-            pairs = np.unique(words.texts[there] * len(suspect) + term[there])
-            texts = np.bincount(pairs % max(1, len(suspect)), minlength=len(terms)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(list(terms), pa.string()), pa.array(texts)], names=["term", "texts"])
+            found = np.flatnonzero(_suspects(words, packed)[words.codes])
+            texts = words.texts[found]
+            for at in range(0, len(found), PLACES):
+                here = found[at : at + PLACES]
+                names = [w.lower() for w in words.distinct.take(pa.array(words.codes[here])).to_pylist()]
+                yield pa.RecordBatch.from_arrays(_place_columns(words, texts[at : at + PLACES], here, here + 1, names), names=PLACE_NAMES)
 
     return run
 
 
+def _term_passages(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """In how many different passages each of the ``terms`` stands, as ``term`` and ``texts``."""
+    places = staged(docs.select(text).mapInArrow(_term_places(text, _filter(terms)), PLACE_FIELDS), "term-places")
+    return _passages(_in_passages(places), "name").select(F.col("name").alias("term"), F.col("passages").alias("texts"))
+
+
 def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = None, contexts: int = CONTEXTS, disclosed: float = DISCLOSED) -> DataFrame:
     """Add ``spans``: start, end and kind of everything that gives a person away, in code points.
 
     Kinds are those of ``KINDS``, and ``term`` for revealing words. Spans go by
-    start, then kind as listed. Null and empty texts have none. Copies of one
-    passage count as about one context, so a text that is merely repeated doesn't
-    make its words revealing. A column named ``spans`` is replaced.
+    start, then kind as listed. Null and empty texts have none. Passages that are
+    equal or nearly equal count once, near entities as elsewhere, so copies neither
+    make words revealing nor hide those that are. A column named ``spans`` is replaced.
 
-    Every text is read three times: for the words near entities, for how many
-    texts hold each of these, and for the revealing ones themselves. Terms are
+    Every text is read three times: for the words near entities, for the passages
+    that hold each of these, and for the revealing ones themselves. Terms are
     found through a hash filter of fixed size and confirmed by a join, so their
     number has no bound.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "spans"]
-    near = docs.select(text).mapInArrow(_contexts(text), "entity string, term string, context bigint")
-    counted = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    # The effective number of contexts: a passage copied many times, with a few edits, is hardly more than one.
-    effective = F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))
-    pairs = staged(counted.groupBy("entity", "term").agg(effective.alias("together")), "entity-terms")
-    often = pairs.where(F.col("together") >= contexts)
-    texts_with = docs.select(text).mapInArrow(_text_counts(text, _filter(often)), "term string, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
+    found = staged(docs.select(text).mapInArrow(_entity_places(text), f"{PLACE_FIELDS}, terms array<string>"), "entity-places")
+    near = _in_passages(found).select(F.col("name").alias("entity"), "text", "passage", F.explode("terms").alias("term"))
+    pairs = staged(_passages(near, "entity", "term").withColumnRenamed("passages", "together"), "entity-terms")
     entities = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
-    # Information that the term gives about the entity, over the entity's own information.
     total = max(1, docs.count())
+    # Information that the term gives about the entity, over the entity's own information.
     p_entity, p_term, p_both = F.col("seen") / total, F.greatest("texts", "together") / total, F.col("together") / total
     share = F.log(p_both / (p_entity * p_term)) / -F.log(F.least(p_entity, F.lit(0.999999)))
-    revealing = staged(often.join(texts_with, "term").join(entities, "entity").where(share >= disclosed).select("term").distinct(), "revealing-terms")
+    often = pairs.where(F.col("together") >= contexts).join(entities, "entity")
+    # A term that is too common for all of its entities in a few of the texts is so in all of them.
+    some = _term_passages(docs.where(F.pmod(F.xxhash64(text), F.lit(COMMON)) == 0), text, often)
+    often = staged(often.join(some, "term", "left").where(F.col("texts").isNull() | (share >= disclosed)).drop("texts"), "suspect-terms")
+    revealing = staged(often.join(_term_passages(docs, text, often), "term").where(share >= disclosed).select("term").distinct(), "revealing-terms")
     packed = _filter(revealing)
 
     def run(part: pa.RecordBatch):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.arrays import ranges, starts_of, strings, text_bytes, text_column
+from tradeflow.llm.arrays import mixed, ranges, starts_of, strings, text_bytes, text_column
 from tradeflow.llm.staging import with_text_columns
 
 # Characters of a lattice at most; longer words are cut.
@@ -37,13 +37,6 @@ NONE, SPELLED = -1, -2
 LATTICE_BYTES = 1 << 20
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers (the splitmix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
@@ -98,7 +91,7 @@ class PieceLattice:
 
     @staticmethod
     def _slot(edges: np.ndarray, table: int) -> np.ndarray:
-        return (_mixed(edges.view(np.uint64) + np.uint64(table)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        return (mixed(edges.view(np.uint64) + np.uint64(table)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
     def _follow(self, nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The node that each character leads to, or 0."""
@@ -186,12 +179,12 @@ class PieceLattice:
         # Draw pieces from the end of every word.
         doc = np.searchsorted(offsets, edges[:-1], side="right") - 1
         place = np.arange(len(code)) - np.searchsorted(edges, offsets)[doc]
-        seed = _mixed(keys.astype(np.int64).view(np.uint64)[doc] + np.uint64(0x9E3779B97F4A7C15) * (place + 1).astype(np.uint64))
+        seed = mixed(keys.astype(np.int64).view(np.uint64)[doc] + np.uint64(0x9E3779B97F4A7C15) * (place + 1).astype(np.uint64))
         active, position, steps = np.arange(len(code)), length[code], []
         while len(active):
             word = code[active]
             character = first[word] + position - 1
-            draw = (_mixed(seed[active] + np.uint64(len(steps) + 1)) >> np.uint64(12)) * 2.0**-52 * ways[base[word] + position]
+            draw = (mixed(seed[active] + np.uint64(len(steps) + 1)) >> np.uint64(12)) * 2.0**-52 * ways[base[word] + position]
             piece = starts[character]
             beyond = np.flatnonzero(running[piece] <= draw)
             while len(beyond):
