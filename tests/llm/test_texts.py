@@ -233,6 +233,17 @@ def test_copied_passages_keep_revealing_terms(spark):
     assert terms == {"zorbanax"}
 
 
+def test_names_on_other_lines_reveal(spark):
+    """Made-up letterheads and signatures, with the name above or below a made-up address."""
+    random.seed(10)
+    common = [f"w{chr(97 + i)}{chr(97 + j)}x" for i in range(20) for j in range(20)]
+    words = lambda n: " ".join(random.choices(common, k=n))
+    texts = [f"{words(20)}\nZorbanax\nzz@mail.example\n{words(20)}" for _ in range(8)] + [f"qq@mail.example\r\nQuimbert\n\n{words(30)}" for _ in range(8)]
+    texts += [words(40) for _ in range(300)]
+    clean = [r.text for r in personal_data.sanitise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert sum("\n<person>\n<email>\n" in t for t in clean) == 8 and sum(t.startswith("<email>\r\n<person>\n") for t in clean) == 8
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up prose; a made-up insult in one sentence makes a document toxic, shouting makes it bad."""

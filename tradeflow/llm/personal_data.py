@@ -31,7 +31,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Words to each side of an entity that may reveal it, and their least length.
+# Words to each side of an entity that may reveal it, on its own line or others, and their least length.
 NEAR, LETTERS = 6, 3
 # A term must stand with the entity in this many different passages, and carry this share of its information.
 CONTEXTS, DISCLOSED = 3, 0.8
@@ -39,6 +39,8 @@ CONTEXTS, DISCLOSED = 3, 0.8
 AROUND, BANDS, MINIMA = 24, 12, 6
 # Places whose surroundings are compared at once.
 PLACES = 4096
+# Text whose words are held at once.
+HELD_BYTES = 2 << 20
 # One in so many texts shows which terms are far too common to reveal anyone.
 COMMON = 64
 # Bits of the filter through which texts are searched for suspect terms.
@@ -133,7 +135,7 @@ PLACE_NAMES = ["name", "text", "place", "keys"]
 def _entity_places(column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each entity, with the terms near it."""
-        for part in slices(batches, column):
+        for part in slices(batches, column, HELD_BYTES):
             texts = text_column(part.column(column))
             spans = batch_spans(texts)
             rows = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
@@ -146,13 +148,11 @@ def _entity_places(column: str):
             first, last = words.first[rows], words.first[rows + 1]
             begin = np.clip(np.searchsorted(words.until, start, side="right"), first, last)
             end = np.clip(np.searchsorted(words.at, stop), first, last)
-            line = np.cumsum(words.data == 10)
             for at in range(0, len(rows), PLACES):
                 names, terms = [], []
                 for a, b, i, j, low, high in zip(*(x[at : at + PLACES].tolist() for x in (start, stop, begin, end, first, last))):
                     names.append(words.data[a:b].tobytes().decode().lower())
                     near = np.array([*range(max(low, i - NEAR), i), *range(j, min(high, j + NEAR))], np.int64)
-                    near = near[line[words.at[near]] == line[a]]
                     found = {w.lower() for w in words.distinct.take(pa.array(words.codes[near])).to_pylist()}
                     terms.append([w for w in found if len(w) >= LETTERS and w.isalpha()])
                 columns = _place_columns(words, *(x[at : at + PLACES] for x in (rows, begin, end)), names)
@@ -199,7 +199,7 @@ def _suspects(words: Words, packed: np.ndarray) -> np.ndarray:
 def _term_places(column: str, packed: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each place of a suspect term."""
-        for part in slices(batches, column) if len(packed) else ():
+        for part in slices(batches, column, HELD_BYTES) if len(packed) else ():
             words = words_of(text_column(part.column(column)))
             found = np.flatnonzero(_suspects(words, packed)[words.codes])
             texts = words.texts[found]
@@ -263,7 +263,7 @@ def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = N
                 hits[d].append({"start": a, "end": b, "kind": name.lower()})
         return [pa.array(found, pa.list_(SPAN)), pa.array(hits, pa.list_(SPAN))]
 
-    marked = with_text_columns(docs, text, f"_found {SPANS}, _hits {SPANS}", run, keep)
+    marked = with_text_columns(docs, text, f"_found {SPANS}, _hits {SPANS}", run, keep, HELD_BYTES)
     marked = staged(marked.withColumn("_row", F.monotonically_increasing_id()), "entity-spans")
     hits = marked.select("_row", F.explode("_hits").alias("hit")).select("_row", "hit.start", "hit.end", F.col("hit.kind").alias("term"))
     spans = hits.join(revealing, "term").groupBy("_row").agg(
