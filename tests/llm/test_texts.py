@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradeflow.llm import differencing, near_copies, packing, personal_data, piece_sampling, site_quality, token_files, toxicity, varbyte
+from tradeflow.llm.arrays import words_of
 from tradeflow.llm.tokens import PieceTokenizer
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -276,6 +277,20 @@ def test_toxicity_on_held_out_documents(labelled, odd, empty):
     assert toxicity.score(odd, toxicity.fit(empty, labels)).where("score > 0.1").count() == 0
 
 
+def test_typographic_marks_part_words(spark, labelled):
+    """Made-up insults and names in quotes of other languages, or after a space that doesn't break."""
+    marked = ["¡blargh!", "«blargh»", "“blargh”", "you\u00a0blargh\u00a0there", "—blargh…"]
+    assert all("blargh" in words_of(pa.array([t])).distinct.to_pylist() for t in marked)
+    assert words_of(pa.array(["naïve中文 été\u2019s"])).distinct.to_pylist() == ["naïve中文", "été", "s"]
+    model = toxicity.fit(*labelled)
+    assert min(model.score(pa.array(marked))[0]) > 0.5
+    random.seed(11)
+    words = lambda n: " ".join("".join(random.choices("abcdefgh", k=4)) for _ in range(n))
+    texts = [f"{words(20)} “Zorbanax” zz@mail.example {words(20)}" for _ in range(8)] + [words(40) for _ in range(200)]
+    clean = [r.text for r in personal_data.sanitise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert sum("“<person>” <email>" in t for t in clean) == 8
+
+
 def test_quality_on_held_out_documents(labelled, odd, empty):
     docs, labels = labelled
     seen = F.col("doc_id") % 4 != 0

@@ -7,6 +7,7 @@ once per batch, so no Python code runs per character or per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -119,11 +120,40 @@ LETTERS = byte_table(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstu
 NOT_SPACE = byte_table(bytes(b for b in range(128) if b != 32 and not 9 <= b <= 13))
 
 
+def _apart() -> np.ndarray:
+    """For each code point, whether it is punctuation, a symbol, a space or a control character beyond ASCII."""
+    table = np.zeros(0x110000, bool)
+    # Later planes hold letters, marks and private characters only.
+    table[128:0x20000] = [unicodedata.category(chr(point))[0] in "PSZ" or 128 <= point < 160 for point in range(128, 0x20000)]
+    table[[0x200B, 0x2060, 0xFEFF]] = True  # spaces without width
+    return table
+
+
+APART = _apart()
+
+
+def _separators(data: np.ndarray) -> np.ndarray:
+    """Where the bytes of separators beyond ASCII are."""
+    at = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    point = data[at].astype(np.int32) & (0x7F >> size)
+    for step in range(1, 4):
+        longer = np.flatnonzero(size > step)
+        point[longer] = point[longer] << 6 | data[at[longer] + step] & 0x3F
+    found = APART[point]
+    return ranges(at[found], size[found])
+
+
 def words_of(texts: pa.StringArray, table: np.ndarray = LETTERS) -> Words:
-    """Split texts into runs of the bytes that ``table`` keeps; words never cross texts."""
+    """Split texts into runs of the bytes that ``table`` keeps; words never cross texts.
+
+    With ``LETTERS``, punctuation, symbols and spaces beyond ASCII part words too.
+    """
     data, offsets = text_bytes(texts)
     mapped = table[data]
     kept = mapped != 0
+    if table is LETTERS:
+        kept[_separators(data)] = False
     begins = kept.copy()
     begins[1:] &= ~kept[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
