@@ -7,7 +7,7 @@ sequences. Every stage is written as Parquet and read again by the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import near_copies, packing, personal_data, site_quality, toxicity
@@ -28,12 +28,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-copy group; documents without an id stay."""
-    groups = near_copies.near_copy_groups(docs, shingle_words=3, most_bits=3)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    once = docs.join(kept, "doc_id", "left_semi").withColumn("_copy", first).where("_copy = 1")
-    return once.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    """One document of every near-copy group: that with the smallest id, or any if none has an id."""
+    # Rows that agree in id and text are copies; all others have keys of their own, whatever their ids.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest")))
+    groups = near_copies.near_copy_groups(keyed, shingle_words=3, most_bits=3, key="_key")
+    kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

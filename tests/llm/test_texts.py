@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tradeflow.llm import differencing, near_copies, packing, personal_data, piece_sampling, site_quality, token_files, toxicity, varbyte
 from tradeflow.llm.arrays import words_of
 from tradeflow.llm.tokens import PieceTokenizer
@@ -291,6 +292,16 @@ def test_typographic_marks_part_words(spark, labelled):
     assert sum("“<person>” <email>" in t for t in clean) == 8
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    """Made-up texts: a shared id hides no text, and copies without an id go too."""
+    random.seed(12)
+    text = lambda: " ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(30))
+    one, two, three, four = (text() for _ in range(4))
+    rows = [(1, one), (1, two), (2, two), (None, three), (None, three), (None, four), (5, four), (6, one), (6, one)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(1, one), (1, two), (0, three), (5, four)])
+
+
 def test_quality_on_held_out_documents(labelled, odd, empty):
     docs, labels = labelled
     seen = F.col("doc_id") % 4 != 0
