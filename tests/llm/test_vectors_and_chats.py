@@ -54,6 +54,21 @@ def test_bounds_settle_clear_winners_early():
     assert [(a, b) for a, b in zip(c[q == 2], s[q == 2])] == brute(x, 2)
 
 
+@pytest.mark.parametrize("copies", [2, 25])
+def test_repeated_ids_rule_out_no_neighbour(copies):
+    """Rows with the query's id score highest, but their number doesn't count."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(-3, 4, (2000, 8)).astype(float)
+    x[:20], x[20:60], x[60 : 60 + copies] = 50, 40, 60
+    ids = np.arange(2000)
+    ids[60 : 60 + copies] = 60
+    q, c, s = sorted_lists.search(20)(x[60:61], ids[60:61], x, ids)
+    assert c.tolist() == list(range(20)) and set(s) == {8 * 50 * 60.0}
+    x[19] = 41
+    q, c, s = sorted_lists.search(20)(x[60:61], ids[60:61], x, ids)
+    assert c.tolist() == list(range(20)) and s[-1] == 8 * 41 * 60
+
+
 def test_nearest_recall(spark, vectors, monkeypatch):
     monkeypatch.setattr(learned_index, "PART_ROWS", 500)
     rows = learned_index.nearest(frame(spark, vectors), F.col("id") % 20 == 0).orderBy("query_id", "rank").collect()

@@ -60,10 +60,12 @@ def search(k: int):
             up, down = rising[open_queries], falling[open_queries]
             most = up @ np.maximum(candidates, high).T + down @ np.minimum(candidates, low).T
             least = up @ np.where(candidates >= high, candidates, lists[0]).T + down @ np.where(candidates <= low, candidates, lists[-1]).T
-            # One more than k, since the query may be among the candidates itself.
-            edge = -np.partition(-least, k, axis=1)[:, k : k + 1]
-            within = most >= edge
-            done = within.sum(axis=1) <= max(k + 1, FEW * len(ids))
+            # Rows with the query's own id are no candidates, however many there are.
+            own = query_ids[open_queries][:, None] == ids
+            least[own] = -np.inf
+            edge = -np.partition(-least, k - 1, axis=1)[:, k - 1 : k]
+            within = (most >= edge) & ~own
+            done = within.sum(axis=1) <= max(k, FEW * len(ids))
             for at in np.flatnonzero(done):
                 resolve(open_queries[at], np.flatnonzero(within[at]))
             open_queries = open_queries[~done]
