@@ -173,6 +173,16 @@ def test_sampling_follows_the_weights():
     assert seen == pytest.approx(ways[best] / sum(ways.values()), abs=0.02)
 
 
+def test_pieces_cross_any_place_of_a_long_run():
+    """A list with one word to a line is one run; a word in its middle is drawn like the first."""
+    lattice, word = piece_sampling.lattice(PIECES), "then\n"
+    ids, first = lattice.sample(pa.array([word * 60] * 2000), np.arange(2000))
+    ends = np.cumsum(lattice.spelled_first[ids + 1] - lattice.spelled_first[ids])
+    ends = [set((ends[a:b] - (ends[a - 1] if a else 0)).tolist()) for a, b in zip(first, first[1:])]
+    whole = [np.mean([not at & set(range(5 * n + 2, 5 * n + 5)) for at in ends]) for n in range(1, 59)]
+    assert min(whole) > 0 and max(whole) - min(whole) < 0.1
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tradeflow.llm.arrays import mixed, ranges, starts_of, strings, text_bytes, text_column
 from tradeflow.llm.staging import with_text_columns
 
-# Characters of a lattice at most; longer words are cut.
-WORD = 48
+# Sums are scaled anew after so many characters, so a word may have any length.
+RESCALED = 16
 # Stands in for spaces in pieces. In a text, the character itself is spelled in bytes.
 SPACE = 0x2581
 # Every character of a path counts as much, which keeps sums within floating-point range.
@@ -144,13 +144,6 @@ class PieceLattice:
         cut[offsets] = True
         cut[:-2] |= (data[:-1] == 32) & (data[1:] != 32)
         edges = np.flatnonzero(cut)
-        # Cut long words, at character starts only.
-        heads = np.flatnonzero((data & 0xC0) != 0x80)
-        point_of = np.searchsorted(heads, edges)
-        over = np.flatnonzero(np.diff(point_of) > WORD)
-        if len(over):
-            extra = [heads[np.arange(point_of[i] + WORD, point_of[i + 1], WORD)] for i in over]
-            edges = np.union1d(edges, np.concatenate(extra))
         coded = strings(data, edges).dictionary_encode()
         code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         forms, form_edges = text_bytes(coded.dictionary)
@@ -166,8 +159,9 @@ class PieceLattice:
         ways, running = np.zeros(len(points) + len(length)), self.weights[pieces]
         ways[base] = 1
         by_length = np.argsort(-length, kind="stable")
+        falling = -length[by_length]
         for position in range(1, int(length.max()) + 1):
-            words = by_length[: np.searchsorted(-length[by_length], -position, side="right")]
+            words = by_length[: np.searchsorted(falling, -position, side="right")]
             here, character = base[words] + position, first[words] + position - 1
             piece, last = starts[character], starts[character + 1]
             while len(here):
@@ -175,6 +169,10 @@ class PieceLattice:
                 running[piece] = ways[here]
                 more = piece + 1 < last
                 here, piece, last = here[more], piece[more] + 1, last[more]
+            if position % RESCALED == 0:
+                # By powers of two, which are exact, over all positions that a later piece can start from.
+                recent = base[words][:, None] + np.arange(max(0, position - self.longest), position + 1)
+                ways[recent] = np.ldexp(ways[recent], -np.frexp(ways[recent[:, -1:]])[1])
 
         # Draw pieces from the end of every word.
         doc = np.searchsorted(offsets, edges[:-1], side="right") - 1
@@ -184,7 +182,7 @@ class PieceLattice:
         while len(active):
             word = code[active]
             character = first[word] + position - 1
-            draw = (mixed(seed[active] + np.uint64(len(steps) + 1)) >> np.uint64(12)) * 2.0**-52 * ways[base[word] + position]
+            draw = (mixed(seed[active] + np.uint64(len(steps) + 1)) >> np.uint64(12)) * 2.0**-52 * running[starts[character + 1] - 1]
             piece = starts[character]
             beyond = np.flatnonzero(running[piece] <= draw)
             while len(beyond):
