@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm import learned_index, near_copies, packing, personal_data, piece_sampling, site_quality, sorted_lists, token_files, toxicity
+from tradeflow.llm import (
+    centroids, learned_index, near_copies, packing, personal_data, piece_sampling, repeated_passages, site_quality, sorted_lists, source_divergence,
+    token_files, toxicity,
+)
 from tradeflow.session import scratch_path
 
 
@@ -84,3 +87,19 @@ def token_file_index(spark: SparkSession, folder: str, tokenizers: str | None =
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json", tokenizers))
     return token_files.read_token_files(spark, path)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, those removed because an earlier document has the same 13 words in a row, and a digest of the rest."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster out of 40, and how close the clusters are."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
