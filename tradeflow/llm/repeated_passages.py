@@ -31,6 +31,7 @@ from tradeflow.llm.staging import staged
 from tradeflow.session import scratch_path
 
 PERIOD, COVER = 7, (0, 1, 3)
+COVERED = np.isin(np.arange(PERIOD), COVER)
 # Text in a block, and text whose hashes meet in one bucket.
 BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
 EXACT = byte_table(bytes(b for b in range(128) if b != 32 and not 9 <= b <= 13), lower=False)
@@ -71,6 +72,11 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return words
 
 
+def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash, by its upper half."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+
+
 def _marked(size: int, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of ``size`` places lie in a range of ``length`` from one of the ``starts``."""
     edges = np.zeros(size + length + 1, np.int64)
@@ -94,22 +100,16 @@ class Block:
         self.until = np.repeat(self.words.first[1:], np.diff(self.words.first))  # where each word's text ends
         self.ids = self.rows[key].cast(pa.int64()).fill_null(NO_ID).to_numpy()[self.words.texts]
 
-    def _bucketed(self, hashes: np.ndarray, *later: np.ndarray) -> np.ndarray:
-        """The order in which hashes are sent: by bucket, then by ``later``, then by hash."""
-        return np.lexsort((hashes, *later, hashes % np.uint64(self.buckets)))
-
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Places of hashed runs; their different hashes as sent, each one's count, and each place's hash among these."""
         length = self.window - PERIOD + 1
         hashes = run_hashes(self.hashes, length)
-        at = np.arange(len(hashes))
-        inside = (at + length <= self.until[: len(at)]) & np.isin((at - self.words.first[self.words.texts[: len(at)]]) % PERIOD, COVER)
-        at = at[inside]
+        from_start = np.arange(len(hashes)) - self.words.first[self.words.texts[: len(hashes)]]
+        at = np.flatnonzero(COVERED[from_start % PERIOD])
+        at = at[at + length <= self.until[at]]
+        # Sorted hashes are sorted by bucket too.
         found, place, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
-        order = self._bucketed(found)
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        return at, found[order], counts[order], rank[place.ravel()]
+        return at, found, counts, place.ravel()
 
     def windows(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Places of windows around shared runs; their different hashes, checks and first documents as sent, and each place's among these."""
@@ -119,19 +119,21 @@ class Block:
         at = np.flatnonzero(near)
         at = at[at + self.window <= self.until[at]]
         hashes = run_hashes(self.hashes, self.window)[at]
-        # A second hash: with 64 bits alone, different windows of a very large corpus would meet.
-        checks = (run_hashes(mixed(self.hashes + np.uint64(1)), self.window)[at] & np.uint64(0xFFFF)).astype(np.uint16)
-        order = np.lexsort((self.ids[at], checks, hashes))
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
-        heads = order[new]
-        sent = self._bucketed(hashes[heads], checks[heads], self.ids[at][heads])
+        order = np.argsort(hashes)
+        heads = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
+        least = np.minimum.reduceat(self.ids[at][order], heads) if len(heads) else np.zeros(0, np.int64)
+        # Sent by bucket and then in the order of the texts, so that ids come in runs, which compress well.
+        chosen = order[heads]
+        sent = np.argsort(chosen)
+        sent = sent[np.argsort(buckets_of(hashes[chosen[sent]], self.buckets), kind="stable")]
         rank = np.empty(len(sent), np.int64)
         rank[sent] = np.arange(len(sent))
         place = np.empty(len(order), np.int64)
-        place[order] = rank[np.cumsum(new) - 1]
-        heads = heads[sent]
-        return at, hashes[heads], checks[heads], self.ids[at][heads], place
+        place[order] = np.repeat(rank, np.diff(np.append(heads, len(order))))
+        chosen = chosen[sent]
+        # A second hash: with 64 bits alone, different windows of a very large corpus would meet.
+        checks = run_hashes(mixed(self.hashes + np.uint64(1)), self.window)[at[chosen]].astype(np.uint16)
+        return at, hashes[chosen], checks, least[sent], place
 
     def kept(self, shared: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Which words stay: those in no window that an earlier document has too."""
@@ -148,15 +150,15 @@ def _answer(answers: list | None) -> np.ndarray:
 
 def _questions(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Each bucket with its share of the columns, which are sorted by bucket, one after the other."""
-    bucket = hashes % np.uint64(buckets)
-    heads = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)) != 0) if len(bucket) else np.zeros(0, np.int64)
+    bucket = buckets_of(hashes, buckets)
+    heads = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
     for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(bucket)]):
         yield int(bucket[a]), b"".join(c[a:b].tobytes() for c in columns)
 
 
 def _ask_runs(block: Block, answers: dict) -> Iterator[tuple[int, bytes]]:
     _, hashes, _, _ = block.anchors()
-    return _questions(hashes, block.buckets, (hashes >> np.uint64(32)).astype(np.uint32))
+    return _questions(hashes, block.buckets, hashes.astype(np.uint32))
 
 
 def _ask_windows(block: Block, answers: dict) -> Iterator[tuple[int, bytes]]:
