@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators import packages as pk
 from tradeflow.operators import quality, rankings, trends
 from tradeflow.operators.curation import RunClock, curate, rejects
+from tradeflow.plans.versions import open_by_name, published
 from tradeflow.plans.warehouse import refresh_warehouse
 from tradeflow.sources.lines import LINE_SCHEMA, SOURCE_FILES_SCHEMA, scan_source
 from tradeflow.specs import ITEMS, LEGACY_ITEMS, PACKAGES
@@ -161,26 +162,27 @@ def test_refresh_is_repeatable(spark, inputs, work_dir):
     clock = RunClock(dt.datetime(2025, 5, 2, 8, 0), dt.datetime(2025, 5, 2, 8, 5))
     first = {tuple(r) for r in refresh_warehouse(spark, inputs, work_dir, clock).collect()}
     assert first == {("items", 12, 11, 8, 3, True), ("packages", 8, 7, 6, 1, True)}
-    before = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/items").collect())
+    before = sorted(tuple(r) for r in published(spark, work_dir).table(spark, "items").collect())
     refresh_warehouse(spark, inputs, work_dir, clock)
-    after = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/items").collect())
+    after = sorted(tuple(r) for r in published(spark, work_dir).table(spark, "items").collect())
     assert before == after
-    lines = spark.read.text(f"{work_dir}/rejects/items").collect()
+    lines = spark.read.text(published(spark, work_dir).path("rejects/items")).collect()
     assert len(lines) == 3
-    assert spark.table("daily_fob_trend_view").where(F.col("period") == "2025-03-28").count() == 1
+    open_by_name(spark, work_dir)
+    assert spark.table("daily_fob_trend").where(F.col("period") == "2025-03-28").count() == 1
 
 
 def test_refresh_keeps_table_without_good_rows(spark, inputs, work_dir):
     clock = RunClock(dt.datetime(2025, 5, 2, 8, 0), dt.datetime(2025, 5, 2, 8, 5))
     refresh_warehouse(spark, inputs, work_dir, clock)
-    before = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/items").collect())
+    before = sorted(tuple(r) for r in published(spark, work_dir).table(spark, "items").collect())
     # Every item line made unreadable as a date: the batch has no good rows.
     bad = [(i + 1, "expo.txt", i + 1, item_line(i + 1, ("99999999",) + r[1:]).encode("latin-1")) for i, r in enumerate(ITEM_ROWS)]
     broken = Inputs(spark.createDataFrame(bad, LINE_SCHEMA), inputs.package_lines, inputs.source_files)
     result = {r.source: r for r in refresh_warehouse(spark, broken, work_dir, clock).collect()}
     assert result["items"].table_replaced is False and result["items"].rows_good == 0
     assert result["packages"].table_replaced is True
-    after = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/items").collect())
+    after = sorted(tuple(r) for r in published(spark, work_dir).table(spark, "items").collect())
     assert before == after
     # Lines 5 and 6 differed only in date padding, so 10 distinct tuples remain.
-    assert len(spark.read.text(f"{work_dir}/rejects/items").collect()) == 10
+    assert len(spark.read.text(published(spark, work_dir).path("rejects/items")).collect()) == 10

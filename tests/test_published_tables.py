@@ -11,6 +11,7 @@ from tradeflow.operators import packages, trends
 from tradeflow.operators.requests import PACKAGE_WEIGHT, package_weight_requests
 from tradeflow.plans import jobs
 from tradeflow.plans.incremental import IncrementalWarehouse
+from tradeflow.plans.versions import NothingPublished, published
 from tradeflow.plans.warehouse import refresh_warehouse
 from tradeflow.sources.lines import file_summary
 from tradeflow.specs import ITEMS
@@ -75,8 +76,8 @@ def test_failed_refresh_publishes_nothing(spark, small_dir, work_dir):
     broken = Inputs(inputs.item_lines, inputs.package_lines.limit(0), inputs.source_files)
     with pytest.raises(ValueError):
         refresh_warehouse(spark, broken, f"{work_dir}/new")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        spark.read.parquet(f"{work_dir}/new/{ITEMS.name}")
+    with pytest.raises(NothingPublished):
+        published(spark, f"{work_dir}/new")
 
 
 def test_file_delivered_after_it_was_missed(spark, small_dir, work_dir):

@@ -13,6 +13,7 @@ from tests import model
 from tradeflow.operators import revisions as operators
 from tradeflow.operators.diagnostics import reject_lines
 from tradeflow.plans import jobs, revisions
+from tradeflow.plans.versions import NothingPublished
 from tradeflow.plans.warehouse import write_latin1_text
 from tradeflow.specs import PACKAGES
 
@@ -116,5 +117,5 @@ def test_answers_from_the_published_warehouse(spark, small_dir, work_dir):
     weight = answers.where("endpoint = 'average-weight-per-bulto'").select("request_id", "value")
     assert rounded(weight.collect()) == rounded(jobs.package_weight_requests(spark, small_dir).collect())
     assert answers.where(F.isnan("value") | F.isnan("change")).count() == 0
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(NothingPublished, match="no warehouse has been published"):
         revisions.answer_requests(spark.read.parquet(f"{small_dir}/range_requests.parquet"), f"{work_dir}/nothing")

@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeflow.functions.parse import (
     round_half_even_long,
@@ -111,21 +112,6 @@ def with_parsed(raw: DataFrame, spec: SourceSpec, keep: tuple[str, ...] = ()) ->
     return stage(out, final)
 
 
-def parsed_columns(spec: SourceSpec) -> list[str]:
-    """Names of the columns :func:`with_parsed` adds."""
-    out = []
-    for col, r in spec.output:
-        out.append(col)
-        if _kind(spec, r) in ("measure", "integral"):
-            out.append(f"{col}__num")
-    return out
-
-
-def distinct_parsed(parsed: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Distinct raw tuples of already parsed lines, with their values."""
-    return parsed.dropDuplicates(spec.raw_columns).select(*spec.raw_columns, *parsed_columns(spec))
-
-
 def typed(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """Distinct raw tuples with their parsed values.
 
@@ -163,6 +149,12 @@ def good_rows(typed_rows: DataFrame, spec: SourceSpec, clock: RunClock | None =
     )
 
 
+def curated_schema(spec: SourceSpec) -> StructType:
+    """Names and types of the curated table."""
+    raw = SparkSession.active().createDataFrame([], ", ".join(f"`{c}` string" for c in spec.raw_columns))
+    return curate(raw, spec).schema
+
+
 def rejected_rows(typed_rows: DataFrame, spec: SourceSpec) -> DataFrame:
     """Tuples whose date or identifier does not parse, with their original,
     untrimmed text."""
@@ -272,7 +264,7 @@ def integral_columns(raw: DataFrame, spec: SourceSpec) -> DataFrame:
 
 def narrow_integral_columns(table: DataFrame, columns: list[str]) -> DataFrame:
     """Opt-in type narrowing: cast each of ``columns`` to long when all of its
-    values are whole numbers (an empty table counts as whole).
+    values are whole numbers that fit one (an empty table counts as whole).
 
     One aggregate decides every column at once; only one boolean per column
     reaches the driver.
@@ -280,7 +272,7 @@ def narrow_integral_columns(table: DataFrame, columns: list[str]) -> DataFrame:
     if not columns:
         return table
     checks = table.agg(
-        *[F.coalesce(F.bool_and(F.col(c) == F.rint(F.col(c))), F.lit(True)).alias(c) for c in columns]
+        *[F.coalesce(F.bool_and((F.col(c) == F.rint(F.col(c))) & F.col(c).try_cast("bigint").isNotNull()), F.lit(True)).alias(c) for c in columns]
     ).first()
     narrowed = {c: F.col(c).cast("bigint") for c in columns if checks[c]}
     return table.withColumns(narrowed) if narrowed else table

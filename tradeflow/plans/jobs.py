@@ -11,19 +11,25 @@ default a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.calendar import days_between
 from tradeflow.operators import curation, diagnostics, packages, quality, rankings, requests, trends
-from tradeflow.plans.warehouse import refresh_warehouse as _refresh, replace_table, write_latin1_text
-from tradeflow.session import scratch_path
+from tradeflow.operators.curation import RunClock, curated_schema, timestamp
+from tradeflow.plans.versions import NothingPublished, latest_version, next_version, open_by_name, published
+from tradeflow.plans.warehouse import refresh_warehouse as _refresh, replace_table, stage_source, write_latin1_text, write_source
+from tradeflow.session import delete_own, scratch_path
 from tradeflow.sources import lines as line_scan
-from tradeflow.specs import ITEMS, LEGACY_ITEMS, PACKAGES
+from tradeflow.specs import ITEMS, LEGACY_ITEMS, PACKAGES, SourceSpec
 from tradeflow.tables import Curated, Inputs
 from tradeflow.tables import item_facts as build_item_facts
 
+log = logging.getLogger(__name__)
+
 RANGE_START = dt.date(2025, 3, 1)
 RANGE_END = dt.date(2025, 4, 30)
 CALENDAR_START = dt.date(2024, 11, 1)
@@ -69,22 +75,20 @@ def null_token_census(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _curate(spark: SparkSession, base_dir: str, spec: SourceSpec, work_dir: str | None) -> DataFrame:
+    staging, run = stage_source(spark, Inputs.load(spark, base_dir), spec)
+    table = write_source(spark, spec, staging, run, work_dir or scratch_path(spark, f"curated-{spec.name}"), RunClock.now())
+    return spark.createDataFrame([], curated_schema(spec)) if table is None else table
+
+
 def curate_export_items(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the curated export-items table and its rejects below ``work_dir``; returns the table as written."""
-    c = _curated(spark, base_dir)
-    work_dir = work_dir or scratch_path(spark, "curated-items")
-    write_latin1_text(diagnostics.reject_lines(c.item_rejects, ITEMS), f"{work_dir}/rejects/{ITEMS.name}", ITEMS.encoding)
-    return replace_table(c.items, f"{work_dir}/{ITEMS.name}")
+    return _curate(spark, base_dir, ITEMS, work_dir)
 
 
 def curate_package_lines(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the curated package table and its rejects below ``work_dir``; returns the table as written."""
-    c = _curated(spark, base_dir)
-    work_dir = work_dir or scratch_path(spark, "curated-packages")
-    write_latin1_text(
-        diagnostics.reject_lines(c.package_rejects, PACKAGES), f"{work_dir}/rejects/{PACKAGES.name}", PACKAGES.encoding
-    )
-    return replace_table(c.packages, f"{work_dir}/{PACKAGES.name}")
+    return _curate(spark, base_dir, PACKAGES, work_dir)
 
 
 def export_item_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +186,7 @@ def late_item_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, base_dir: str, warehouse_dir: str | None) -> DataFrame:
     """Item facts from a refreshed warehouse folder, whose months are pruned, or else from the raw lines."""
-    return spark.read.parquet(f"{warehouse_dir}/item_facts") if warehouse_dir else _curated(spark, base_dir).facts
+    return published(spark, warehouse_dir).table(spark, "item_facts") if warehouse_dir else _curated(spark, base_dir).facts
 
 
 def daily_fob_trend(
@@ -287,7 +291,7 @@ def average_package_weight(
 ) -> DataFrame:
     """Mean of the daily weight-per-package ratios over a range, one row."""
     if warehouse_dir:
-        facts, lines = _facts(spark, base_dir, warehouse_dir), spark.read.parquet(f"{warehouse_dir}/{PACKAGES.name}")
+        facts, lines = _facts(spark, base_dir, warehouse_dir), published(spark, warehouse_dir).table(spark, PACKAGES.name)
         daily = packages.daily_package_weight(days_between(facts, start, end), lines)
     else:
         daily = daily_package_weight(spark, base_dir)
@@ -393,3 +397,50 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, work_dir: str | None =
     """Full refresh into ``work_dir``; per-source counts."""
     work_dir = work_dir or scratch_path(spark, "warehouse")
     return _refresh(spark, Inputs.load(spark, base_dir), work_dir)
+
+
+RELEASES = ((dt.datetime(2025, 2, 28), True), (dt.datetime(2025, 4, 15), False), (dt.datetime(2025, 6, 1), True))
+PUBLISHED = ("items", "packages", "item_facts", "daily_fob_trend", "weekly_exporter_ranking", "daily_package_weight")
+
+
+class RunStopped(RuntimeError):
+    """A refresh was stopped on purpose."""
+
+
+def _stop_at_first_table(table: str) -> None:
+    raise RunStopped(f"stopped after writing {table}")
+
+
+def _seen_by_a_reader(spark: SparkSession, warehouse_dir: str, run: int) -> list[tuple]:
+    """Rows of everything published, opened by name in a session of its own."""
+    reader = spark.newSession()
+    try:
+        version = open_by_name(reader, warehouse_dir)
+    except NothingPublished:
+        return []
+    cutoff = dt.datetime.fromisoformat(version.details["cutoff"])
+    return [(run, name, cutoff, reader.table(name).count()) for name in PUBLISHED if name in version.tables or name in version.views]
+
+
+def publish_whole_versions(spark: SparkSession, base_dir: str, runs=RELEASES, work_dir: str | None = None) -> DataFrame:
+    """Refresh the warehouse once for each (cutoff, complete) of ``runs`` and report what readers see after each run.
+
+    A run takes the files that arrived by its cutoff; one that isn't to be completed stops
+    after its items table, to rehearse a crash. Readers keep the last complete version, all
+    tables and views of it. Afterwards only that version is left in ``work_dir``.
+    """
+    inputs, warehouse_dir = Inputs.load(spark, base_dir), work_dir or scratch_path(spark, "versions")
+    seen, made = [], set()
+    for run, (cutoff, complete) in enumerate(runs, 1):
+        arrived = replace(inputs, source_files=inputs.source_files.where(F.col("arrived_at") <= timestamp(cutoff)))
+        made.add(next_version(spark, warehouse_dir).path(""))
+        stop = {} if complete else {"written": _stop_at_first_table}
+        try:
+            _refresh(spark, arrived, warehouse_dir, details={"cutoff": cutoff.isoformat()}, **stop)
+        except Exception as error:  # whatever breaks a run, readers keep what they had
+            log.warning("run %d broke off, nothing published: %s", run, error)
+        seen += _seen_by_a_reader(spark, warehouse_dir, run)
+    last = latest_version(spark, warehouse_dir)
+    for folder in made - ({last.path("")} if last else set()):
+        delete_own(spark, folder)
+    return spark.createDataFrame(seen, "run int, name string, cutoff timestamp_ntz, rows bigint")

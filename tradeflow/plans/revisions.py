@@ -17,6 +17,7 @@ from tradeflow.operators import packages, rankings, requests, revisions, trends
 from tradeflow.operators.curation import typed
 from tradeflow.operators.diagnostics import reject_lines
 from tradeflow.plans import jobs
+from tradeflow.plans.versions import published
 from tradeflow.plans.warehouse import refresh_warehouse, replace_table, write_latin1_text
 from tradeflow.session import scratch_path
 from tradeflow.sources.lines import readable_files, scan_source, scan_with_lines
@@ -97,13 +98,13 @@ def reject_file_round_trip(spark: SparkSession, base_dir: str, work_dir: str | N
 
 
 def answer_requests(asked: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Answer the request log from a published warehouse; fails when none is there.
+    """Answer the request log from the latest version in ``warehouse_dir``; fails when none has been published.
 
     One row for every label (and exporter) of an answer; columns that an
     endpoint doesn't fill are null.
     """
-    read = asked.sparkSession.read
-    facts, lines = read.parquet(f"{warehouse_dir}/item_facts"), read.parquet(f"{warehouse_dir}/{PACKAGES.name}")
+    spark, version = asked.sparkSession, published(asked.sparkSession, warehouse_dir)
+    facts, lines = version.table(spark, "item_facts"), version.table(spark, PACKAGES.name)
     ranking = rankings.rank_within_week(rankings.weekly_totals(facts, with_days=True), "exporter_id")
     answers = {
         requests.FOB_DAILY: requests.fob_trend_requests(asked, trends.full_daily_fob_trend(facts)).withColumnsRenamed(
@@ -114,7 +115,7 @@ def answer_requests(asked: DataFrame, warehouse_dir: str) -> DataFrame:
             "average_weight_per_bulto", "value"
         ),
     }
-    out = asked.sparkSession.createDataFrame([], "request_id long, endpoint string, label string, rank long, exporter_id long, value double, change double")
+    out = spark.createDataFrame([], "request_id long, endpoint string, label string, rank long, exporter_id long, value double, change double")
     for endpoint, rows in answers.items():
         out = out.unionByName(rows.withColumn("endpoint", F.lit(endpoint)), allowMissingColumns=True)
     return out.withColumns({c: nan_to_null(F.col(c)) for c in ("value", "change")})

@@ -1,6 +1,6 @@
 """Full refresh of the warehouse: read both sources, curate, publish.
 
-Layout under the warehouse folder::
+Every version of the warehouse (see :mod:`tradeflow.plans.versions`) holds::
 
     items/            curated items, partitioned by year and month
     packages/         curated packages, partitioned by year and month
@@ -9,38 +9,28 @@ Layout under the warehouse folder::
     rejects/packages/ the same for packages
     quality/          the items profile; recommendations/ its flags
 
-Each source's raw lines are read once: parsed lines are staged below the
-session's checkpoint folder, the file rules are decided from that staging
-table, and the distinct tuples are staged again to feed both the curated
-table and the rejects. Staging cuts the lineage, so an executor lost later
-never re-runs the scan. Tables are replaced
-with static overwrite, so a rerun after a stop yields the same state.
+Each source's raw lines are read once: their distinct tuples are staged below
+the session's checkpoint folder and feed both the curated table and the
+rejects. Staging cuts the lineage, so an executor lost later never re-runs the
+scan. All rows are counted while they are written.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.operators.curation import (
-    RunClock,
-    distinct_parsed,
-    good_rows,
-    is_valid,
-    rejected_rows,
-    with_parsed,
-)
+from tradeflow.operators.curation import RunClock, good_rows, is_valid, rejected_rows, with_parsed
 from tradeflow.operators.diagnostics import reject_lines
-from tradeflow.operators.packages import daily_package_weight
 from tradeflow.operators.quality import item_quality_report, quality_recommendations
-from tradeflow.operators.rankings import weekly_ranking
-from tradeflow.operators.trends import full_daily_fob_trend
+from tradeflow.plans.versions import VIEWS, latest_version, next_version, publish
 from tradeflow.session import delete_own, scratch_path
-from tradeflow.sources.lines import scan_with_lines
+from tradeflow.sources.lines import scan_source
 from tradeflow.specs import ITEMS, PACKAGES, SourceSpec
 from tradeflow.tables import Inputs, item_facts
 
@@ -55,13 +45,6 @@ RUN_RESULT_SCHEMA = T.StructType([
     T.StructField("table_replaced", T.BooleanType()),
 ])
 
-VIEW_NAMES = {
-    "trend": "daily_fob_trend_view",
-    "ranking": "weekly_exporter_ranking_view",
-    "package_weight": "daily_package_weight_view",
-}
-
-
 @dataclass(frozen=True)
 class SourceRun:
     source: str
@@ -113,94 +96,37 @@ def replace_table(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.parquet(path).select(*table.columns)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def stage_source(spark: SparkSession, inputs: Inputs, spec: SourceSpec) -> tuple[str, int]:
-    """Scan one source into a staging table of distinct parsed tuples; returns its path and the lines read.
+def stage_source(spark: SparkSession, inputs: Inputs, spec: SourceSpec) -> tuple[str, SourceRun]:
+    """Scan one source into a staging table of distinct parsed tuples; returns its path and the counts.
 
     Fails when no file of the source is readable. Nothing is published yet.
 
-    The raw lines are read once: every non-blank line of the configured
-    files is split and parsed into a line-level staging table (a fraction of
-    the raw size). The file rules come from that table's file, line number
-    and width columns; repeats are then removed from it, and the distinct
-    tuples staged again for the curated table and the rejects.
+    The raw lines are read once. Repeats are removed before anything is parsed,
+    and how often each tuple was delivered gives the number of lines read.
     """
-    configured = sorted(
-        r.file_name for r in inputs.source_files.where(F.col("source") == spec.name).select("file_name").collect()
+    scanned = scan_source(inputs.lines_for(spec), inputs.source_files, spec)
+    tuples = scanned.groupBy(*spec.raw_columns).agg(F.count(F.lit(1)).alias("_lines"))
+    parsed = with_parsed(tuples, spec, keep=("_lines",)).withColumn("_valid", is_valid(spec))
+    counts = Observation()
+    watched = parsed.observe(
+        counts, F.sum("_lines").alias("lines"), F.count_if("_valid").alias("good"), F.count_if(~F.col("_valid")).alias("rejected")
     )
-    line_stage = scratch_path(spark, f"lines-{spec.name}")
-    scanned = scan_with_lines(inputs.lines_for(spec), inputs.source_files, spec, configured)
-    with_parsed(scanned, spec, keep=("file_name", "line_no", "field_count")).write.mode("overwrite").parquet(
-        line_stage
-    )
-    staged_lines = spark.read.parquet(line_stage)
-
-    summary = {
-        r.file_name: r
-        for r in staged_lines.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.min_by("field_count", "line_no").alias("width"))
-        .collect()
-    }
-    files, lines_read = [], 0
-    for name in configured:
-        s = summary.get(name)
-        if s is None:
-            log.warning("source %s: file %s not found or empty; skipped", spec.name, name)
-        elif s.width < spec.min_fields:
-            log.warning("source %s: file %s has fewer than %d fields; skipped", spec.name, name, spec.min_fields)
-        else:
-            files.append(name)
-            lines_read += s.n
-    if not files:
-        raise ValueError(f"no file of source {spec.name!r} could be read")
-
     staging = scratch_path(spark, f"staging-{spec.name}")
-    distinct = distinct_parsed(staged_lines.where(F.col("file_name").isin(files)), spec)
-    distinct.withColumn("_valid", is_valid(spec)).write.mode("overwrite").partitionBy("_valid").parquet(staging)
-    delete_own(spark, line_stage)
-    return staging, lines_read
-
-
-def publish_source(
-    spark: SparkSession, spec: SourceSpec, staging: str, lines_read: int, warehouse_dir: str, clock: RunClock
-) -> SourceRun:
-    """Publish a staged source's curated table and rejects; returns its counts."""
-    staged = spark.read.parquet(staging).withColumn("_valid", F.col("_valid").cast("boolean"))
-    counts = staged.groupBy("_valid").count().collect()
-    good_n = sum(r["count"] for r in counts if r["_valid"])
-    bad_n = sum(r["count"] for r in counts if not r["_valid"])
-
-    write_latin1_text(
-        reject_lines(rejected_rows(staged.where(~F.col("_valid")), spec), spec),
-        f"{warehouse_dir}/rejects/{spec.name}",
-        spec.encoding,
-    )
-    replaced = good_n > 0
-    if replaced:
-        write_partitioned(good_rows(staged.where(F.col("_valid")), spec, clock), f"{warehouse_dir}/{spec.name}")
-    else:
-        log.warning("source %s: no good rows; curated table left as it was", spec.name)
+    watched.drop("_lines").write.partitionBy("_valid").parquet(staging)
+    found = counts.get
+    good, rejected = found["good"] or 0, found["rejected"] or 0
+    return staging, SourceRun(spec.name, found["lines"] or 0, good + rejected, good, rejected, good > 0)
+
+
+def write_source(spark: SparkSession, spec: SourceSpec, staging: str, run: SourceRun, folder: str, clock: RunClock) -> DataFrame | None:
+    """Write a staged source's rejects and, if it has good rows, its curated table below ``folder``; returns that table."""
+    # The staging table lacks the folder of a validity that no tuple has.
+    staged = spark.read.parquet(staging).withColumn("_valid", F.col("_valid").cast("boolean")) if run.rows_distinct else None
+    rejects = spark.createDataFrame([], "line string") if staged is None else reject_lines(rejected_rows(staged.where(~F.col("_valid")), spec), spec)
+    write_latin1_text(rejects, f"{folder}/rejects/{spec.name}", spec.encoding)
+    table = replace_table(good_rows(staged.where(F.col("_valid")), spec, clock), f"{folder}/{spec.name}") if run.rows_good else None
     delete_own(spark, staging)
-    return SourceRun(spec.name, lines_read, good_n + bad_n, good_n, bad_n, replaced)
-
-
-def publish_views(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """Register the analytic views over the published tables by name."""
-    facts = spark.read.parquet(f"{warehouse_dir}/item_facts")
-    packages = spark.read.parquet(f"{warehouse_dir}/{PACKAGES.name}")
-    views = {
-        VIEW_NAMES["trend"]: full_daily_fob_trend(facts).drop("accepted_on"),
-        VIEW_NAMES["ranking"]: weekly_ranking(facts),
-        VIEW_NAMES["package_weight"]: daily_package_weight(facts, packages),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return views
+    return table
 
 
 def refresh_warehouse(
@@ -208,32 +134,44 @@ def refresh_warehouse(
     inputs: Inputs,
     warehouse_dir: str,
     clock: RunClock | None = None,
+    details: dict[str, str] | None = None,
+    written: Callable[[str], None] = lambda table: None,
 ) -> DataFrame:
-    """Full refresh of both sources; returns one row of counts per source.
+    """Full refresh of both sources into a new version; returns one row of counts per source.
 
     Fails when a source has no readable file. A source without good rows
-    keeps its previous curated table (``table_replaced`` false). Afterwards
-    the fact table is rewritten, the views are published and the items
-    table is profiled, with the profile and its recommendations stored.
+    keeps its previous curated table (``table_replaced`` false). The fact table,
+    the views, the items' quality profile and its recommendations belong to the
+    version. Readers see it only once all of it has been written; whatever
+    goes wrong before leaves them the previous one. ``details`` are kept with
+    the version, and ``written`` is told of each table once it is there.
     """
     clock = clock or RunClock.now()
-    warehouse_dir = warehouse_dir.rstrip("/")
-    # Both sources are read before either is published, so a failed run leaves every table as it was.
+    previous, version = latest_version(spark, warehouse_dir), next_version(spark, warehouse_dir)
+    # Both sources are read before anything is written for either.
     ready = [(spec, *stage_source(spark, inputs, spec)) for spec in (ITEMS, PACKAGES)]
-    runs = [publish_source(spark, spec, staging, read, warehouse_dir, clock) for spec, staging, read in ready]
-
-    if not all(_exists(spark, f"{warehouse_dir}/{spec.name}") for spec in (ITEMS, PACKAGES)):
-        log.warning("a curated table has never been published; facts, views and profile skipped")
+    tables = {}
+
+    def add(name: str, table: DataFrame | None) -> None:
+        if table is not None:
+            tables[name] = table
+            written(name)
+
+    for spec, staging, run in ready:
+        table = write_source(spark, spec, staging, run, version.path("").rstrip("/"), clock)
+        if table is None:
+            log.warning("source %s: no good rows; curated table left as it was", spec.name)
+            if previous and spec.name in previous.tables:
+                table = replace_table(previous.table(spark, spec.name), version.path(spec.name))
+        add(spec.name, table)
+    if len(tables) == len(ready):
+        add("item_facts", replace_table(item_facts(tables[ITEMS.name], with_partitions=True), version.path("item_facts")))
+        item_quality_report(tables[ITEMS.name]).write.mode("overwrite").parquet(version.path("quality"))
+        add("quality", spark.read.parquet(version.path("quality")))
+        quality_recommendations(tables["quality"]).write.mode("overwrite").parquet(version.path("recommendations"))
+        add("recommendations", spark.read.parquet(version.path("recommendations")))
     else:
-        items = spark.read.parquet(f"{warehouse_dir}/{ITEMS.name}")
-        write_partitioned(item_facts(items, with_partitions=True), f"{warehouse_dir}/item_facts")
-        publish_views(spark, warehouse_dir)
-        report = item_quality_report(items)
-        report.write.mode("overwrite").parquet(f"{warehouse_dir}/quality")
-        quality_recommendations(spark.read.parquet(f"{warehouse_dir}/quality")).write.mode("overwrite").parquet(
-            f"{warehouse_dir}/recommendations"
-        )
-    rows = [
-        (r.source, r.lines_read, r.rows_distinct, r.rows_good, r.rows_rejected, r.table_replaced) for r in runs
-    ]
-    return spark.createDataFrame(rows, RUN_RESULT_SCHEMA)
+        log.warning("a curated table has never been published; facts, views and profile skipped")
+    schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+    publish(spark, replace(version, tables=schemas, views=VIEWS if "item_facts" in tables else {}, details=details or {}))
+    return spark.createDataFrame([astuple(run) for _, _, run in ready], RUN_RESULT_SCHEMA)

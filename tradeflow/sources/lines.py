@@ -31,6 +31,9 @@ from tradeflow.specs import NULL_TOKENS, SourceSpec
 
 log = logging.getLogger(__name__)
 
+# Lines among which a file's first non-blank one is looked for at first.
+FIRST_LINES = 1000
+
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -111,24 +114,37 @@ def file_status(lines: DataFrame, source_files: DataFrame, spec: SourceSpec) ->
     )
 
 
+def first_line_widths(lines: DataFrame, spec: SourceSpec, files: list[str]) -> dict[str, int]:
+    """Number of fields in the first non-blank line of each file that has one.
+
+    Only lines with low numbers are looked at, which Parquet's statistics keep
+    from reading the others; then, for files not found among them, all lines.
+    """
+    found: dict[str, int] = {}
+    for low in (F.col("line_no") < FIRST_LINES, F.lit(True)):
+        left = [name for name in files if name not in found]
+        if left:
+            summary = file_summary(lines.where(F.col("file_name").isin(left) & low), spec)
+            found |= {r.file_name: r.first_line_fields for r in summary.collect()}
+    return found
+
+
 def readable_files(lines: DataFrame, source_files: DataFrame, spec: SourceSpec) -> list[str]:
     """Names of the source's files that are read, warning about the others.
 
     Collects one short row per configured file; raises
     :class:`NoReadableFile` when none can be read.
     """
-    rows = file_status(lines, source_files, spec).collect()
+    configured = sorted({r.file_name for r in source_files.where(F.col("source") == spec.name).select("file_name").collect()})
+    widths = first_line_widths(lines, spec, configured)
     kept = []
-    for row in sorted(rows, key=lambda r: r.file_name):
-        if row.status == "read":
-            kept.append(row.file_name)
-        elif row.status == "missing":
-            log.warning("source %s: file %s not found or empty; skipped", spec.name, row.file_name)
+    for name in configured:
+        if name not in widths:
+            log.warning("source %s: file %s not found or empty; skipped", spec.name, name)
+        elif widths[name] < spec.min_fields:
+            log.warning("source %s: file %s has fewer than %d fields; skipped", spec.name, name, spec.min_fields)
         else:
-            log.warning(
-                "source %s: file %s has fewer than %d fields; skipped",
-                spec.name, row.file_name, spec.min_fields,
-            )
+            kept.append(name)
     if not kept:
         raise NoReadableFile(f"no file of source {spec.name!r} could be read")
     return kept
