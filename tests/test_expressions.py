@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from tradeflow.functions.calendar import week_label
 from tradeflow.functions.numeric import exact_sum, percent_text
 from tradeflow.functions import parse
+from tradeflow.operators.curation import narrow_integral_columns, with_parsed
+from tradeflow.specs import PACKAGES
+from tradeflow.streaming.state import merge_sums
 from tradeflow.functions.text import decode_line, field_count, null_if_token_named, split_fields, trim_text, unquoted_field
 
 
@@ -81,9 +85,6 @@ def test_measures(spark):
     values = ["1,5", "12.7", "1.234,5", "1d", "0x1p3", "NaN", "inf", None, "-2,25", "1e400"]
     got = [r.d for r in staged(spark, values, lambda c: parse.sql_normalise(c, ","), *number, parse.sql_zero_filled)]
     assert got == [1.5, 12.7, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, -2.25, 0.0]
-    counts = ["12.0", "12,5", "2.5", "3.5", "-1", "1e30", None, "9223372036854775808", "-9223372036854775808"]
-    got = [r.d for r in staged(spark, counts, *number, parse.sql_rounded_long)]
-    assert got == [12, 0, 2, 4, -1, 0, 0, 0, -(2**63)]
 
 
 def test_week_labels(spark):
@@ -119,3 +120,40 @@ def test_narrow_integral_columns(spark):
     assert dict(out.dtypes) == {"a": "bigint", "b": "double"}
     empty = narrow_integral_columns(df.limit(0), ["b"])
     assert dict(empty.dtypes)["b"] == "bigint"
+
+
+def test_identifiers_lose_no_digit(spark):
+    cases = {
+        "1.29999999999999999999999e1": 12, "12.7": 12, "1e3": 1000, "-1.5e0": -1, "123e-2": 1, "9e-9": 0, ".5e1": 5, "5.e2": 500,
+        "9223372036854775807": 2**63 - 1, "9.223372036854775807e18": 2**63 - 1, "9223372036854775808": None, "1e400": None,
+        "0.00000000000000000000012e23": 12, "0e99999999999": 0, "7e-99999999999": 0, "7e99999999999": None, "1e": None, "x": None, "": None,
+    }
+    got = staged(spark, list(cases), parse.sql_identifier)
+    assert dict(zip(cases, [r.d for r in got])) == cases
+
+
+def test_codes_keep_every_digit(spark):
+    cases = {
+        "9007199254740993": 9007199254740993, "-9007199254740993.0": -9007199254740993, "9223372036854775806": 2**63 - 2,
+        "2.5": 2, "3.5": 4, "1e3": 1000, "1e30": 0, "12a": 0, None: 0,
+        "12.0": 12, "12,5": 0, "-1": -1, "9223372036854775808": 0, "-9223372036854775808": -(2**63),
+    }
+    lines = one_col(spark, list(cases)).select(
+        F.lit("01042025").alias("accepted_raw"), F.lit("1").alias("declaration_raw"), F.col("v").alias("count_raw")
+    )
+    got = {r.count_raw: r.package_count for r in with_parsed(lines, PACKAGES).collect()}
+    assert got == cases
+
+
+def test_whole_numbers_beyond_a_long_stay_doubles(spark):
+    table = spark.createDataFrame([(1.0, 2.0, 1.5), (1e30, -3.0, 2.0)], "a double, b double, c double")
+    assert [t for _, t in narrow_integral_columns(table, ["a", "b", "c"]).dtypes] == ["double", "bigint", "double"]
+    assert narrow_integral_columns(table, ["a", "b"]).count() == 2
+
+
+def test_one_huge_value_costs_a_running_total_no_digit(spark):
+    schema = "week string, exact decimal(38,6), huge double"
+    before = spark.createDataFrame([("w", Decimal("0.1"), None), ("x", None, 1e33)], schema)
+    delta = spark.createDataFrame([("w", Decimal("0.2"), 1e33), ("x", Decimal("5"), None)], schema)
+    got = {r.week: (r.exact, r.huge) for r in merge_sums(before, delta, ["week"], ["exact"], ["huge"]).collect()}
+    assert got == {"w": (Decimal("0.3"), 1e33), "x": (Decimal("5"), 1e33)}

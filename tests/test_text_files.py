@@ -5,12 +5,18 @@ blank lines and mixed line endings."""
 
 from __future__ import annotations
 
+import contextlib
+import dataclasses
 import datetime as dt
+import gzip
 import os
+import random
+
+import pytest
 
 from tradeflow.operators.curation import curate, rejects
-from tradeflow.sources.lines import SOURCE_FILES_SCHEMA, scan_source
-from tradeflow.sources.text_files import read_line_files
+from tradeflow.sources.lines import SOURCE_FILES_SCHEMA, NoReadableFile, scan_source
+from tradeflow.sources.text_files import read_line_files, read_record_files
 from tradeflow.specs import ITEMS, PACKAGES
 
 
@@ -78,10 +84,6 @@ def test_curation_from_text_files(spark, work_dir):
 
 
 def test_missing_paths(spark, work_dir):
-    import pytest
-
-    from tradeflow.sources.lines import NoReadableFile
-
     path = os.path.join(work_dir, "present.txt")
     with open(path, "wb") as fh:
         fh.write(b"x;y\n")
@@ -89,3 +91,63 @@ def test_missing_paths(spark, work_dir):
     assert [r.file_name for r in got] == ["present.txt"]
     with pytest.raises(NoReadableFile):
         read_line_files(spark, [os.path.join(work_dir, "absent.txt")])
+
+
+def small_splits(spark, size: int):
+    """Read files in splits of ``size`` bytes while this lasts."""
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "0"})
+
+
+@contextlib.contextmanager
+def settings(spark, wanted):
+    previous = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("split", [40, 300, 1 << 20])
+def test_quoted_line_breaks(spark, work_dir, split):
+    """Records over any number of splits, equal to those that the csv module reads."""
+    rng = random.Random(split)
+    plain, inner = ["", "a", "7", 'in"side', 'end"', " x"], ["", "b", ";", "\n", '""', "\r", "\n\n", '";"'.replace('"', '""'), "c\xd1"]
+    quoted = lambda: '"' + "".join(rng.choices(inner, k=rng.randint(0, 8))) + '"'
+    records = [";".join(rng.choice([rng.choice(plain), quoted()]) for _ in range(5)) for _ in range(300)]
+    path = os.path.join(work_dir, "packs.txt")
+    with open(path, "wb") as fh:
+        fh.write("".join(r + "\n" for r in records).encode("latin-1"))
+    # Six fields never come together in one line here, so nothing but quotes parts records.
+    spec = dataclasses.replace(PACKAGES, min_fields=10**6)
+    with small_splits(spark, split):
+        got = sorted((r.line_no, bytes(r.line).decode("latin-1")) for r in read_record_files(spark, path, spec).collect())
+    assert [text for _, text in got] == records
+    assert [n for n, _ in got] == [1 + sum(r.count("\n") + 1 for r in records[:i]) for i in range(len(records))]
+
+
+def test_a_stray_quote_spoils_its_own_record_only(spark, work_dir):
+    path = os.path.join(work_dir, "packs.txt")
+    lines = ['1;01042025;1;"BOX;3;x', "2;01042025;1;BOX;3;x", '3;01042025;1;"A\nB";3;x', '4;01042025;1;"open;3;x', '5;01042025;1;"BOX";3;"y"']
+    with open(path, "wb") as fh:
+        fh.write("\r\n".join(lines).encode())
+    for split in (25, 1 << 20):
+        with small_splits(spark, split):
+            assert {bytes(r.line).decode() for r in read_record_files(spark, path, PACKAGES).collect()} == set(lines)
+
+
+def test_damaged_files_are_skipped_whole(spark, work_dir):
+    body = b"".join(b"%d;line %d\n" % (i, i * i) for i in range(200_000))
+    paths = [os.path.join(work_dir, name) for name in ("a.txt.gz", "b.txt.gz", "c.txt.gz", "d.txt")]
+    for path in paths[:3]:
+        with open(path, "wb") as fh:
+            packed = gzip.compress(body)
+            fh.write(packed[: len(packed) // 2] if path == paths[1] else packed)
+    with open(paths[3], "wb") as fh:
+        fh.write(b"x\n")
+    got = read_line_files(spark, paths).groupBy("file_name").count().collect()
+    assert {r.file_name: r["count"] for r in got} == {"a.txt": 200_000, "c.txt": 200_000, "d.txt": 1}
+    with pytest.raises(NoReadableFile):
+        read_line_files(spark, paths[1])

@@ -53,14 +53,21 @@ def sql_date_in_range(d: str) -> str:
 def sql_identifier(t: str) -> str:
     """A number truncated toward zero to a long; null when it isn't one.
 
-    Plain numbers lose their fraction as text, so no digit is ever rounded;
-    only numbers with an exponent go through a decimal.
+    The digits before the decimal point are cut out of the text, so none is ever
+    rounded. An exponent moves the point first; beyond 20 digits past the end it
+    makes no difference, as only zeros still fit a long then.
     """
-    whole = "'^([+-]?)([0-9]*)'"
+    part = lambda n: f"regexp_extract(`{t}`, '^([+-]?)([0-9]*)[.]?([0-9]*)[eE]?(.*)$', {n})"
+    sign, whole, fraction, exponent = (part(n) for n in range(1, 5))
+    shift = f"coalesce(try_cast({exponent} AS INT), CASE WHEN {exponent} LIKE '-%' THEN -999999999 WHEN {exponent} <> '' THEN 999999999 END, 0)"
+    moved = (
+        f"CASE WHEN {shift} >= 0 THEN concat({whole}, rpad({fraction}, least({shift}, length({fraction}) + 20), '0')) "
+        f"ELSE left({whole}, greatest(length({whole}) + {shift}, 0)) END"
+    )
     return (
         f"CASE WHEN `{t}` NOT RLIKE '{NUMBER_FORM_SQL}' THEN NULL "
-        f"WHEN `{t}` RLIKE '[eE]' THEN try_cast(try_cast(`{t}` AS DECIMAL(38,18)) AS BIGINT) "
-        f"ELSE try_cast(concat(regexp_extract(`{t}`, {whole}, 1), '0', regexp_extract(`{t}`, {whole}, 2)) AS BIGINT) END"
+        f"WHEN `{t}` RLIKE '[eE]' THEN try_cast(concat({sign}, '0', {moved}) AS BIGINT) "
+        f"ELSE try_cast(concat({sign}, '0', {whole}) AS BIGINT) END"
     )
 
 
@@ -80,6 +87,11 @@ def sql_zero_filled(num: str) -> str:
     return f"coalesce(`{num}`, 0D)"
 
 
-def sql_rounded_long(num: str) -> str:
+def sql_rounded_long(num: str, text: str) -> str:
+    """``num``, read from ``text``, as a long, rounded half to even; 0 when there is none.
+
+    A decimal keeps every digit of a long; numbers it can't hold go by the double.
+    """
     limit = "9223372036854775808D"
-    return f"CASE WHEN `{num}` >= -{limit} AND `{num}` < {limit} THEN coalesce(try_cast(bround(`{num}`, 0) AS BIGINT), 0L) ELSE 0L END"
+    by_double = f"CASE WHEN `{num}` >= -{limit} AND `{num}` < {limit} THEN try_cast(bround(`{num}`, 0) AS BIGINT) END"
+    return f"CASE WHEN `{num}` IS NULL THEN 0L ELSE coalesce(try_cast(bround(try_cast(`{text}` AS DECIMAL(38,18)), 0) AS BIGINT), {by_double}, 0L) END"

@@ -106,8 +106,12 @@ def with_parsed(raw: DataFrame, spec: SourceSpec, keep: tuple[str, ...] = ()) ->
             first.append(f"{sql_normalise(t, spec.decimal_mark)} AS `{col}__n`")
             second.append(f"{sql_number(col + '__n')} AS `{col}__v`")
             third.append(f"{sql_finite(col + '__v')} AS `{col}__num`")
-            filled = sql_zero_filled if kind == "measure" else sql_rounded_long
-            final += [f"{filled(col + '__num')} AS `{col}`", f"`{col}__num`"]
+            if kind == "measure":
+                final += [f"{sql_zero_filled(col + '__num')} AS `{col}`", f"`{col}__num`"]
+            else:
+                second.append(f"`{col}__n`")
+                third.append(f"`{col}__n`")
+                final += [f"{sql_rounded_long(col + '__num', col + '__n')} AS `{col}`", f"`{col}__num`"]
     out = stage(stage(stage(trimmed, first), second), third)
     return stage(out, final)
 

@@ -24,6 +24,7 @@ from tradeflow.plans.versions import NothingPublished, latest_version, next_vers
 from tradeflow.plans.warehouse import refresh_warehouse as _refresh, replace_table, stage_source, write_latin1_text, write_source
 from tradeflow.session import delete_own, scratch_path
 from tradeflow.sources import lines as line_scan
+from tradeflow.sources.text_files import read_record_files
 from tradeflow.specs import ITEMS, LEGACY_ITEMS, PACKAGES, SourceSpec
 from tradeflow.tables import Curated, Inputs
 from tradeflow.tables import item_facts as build_item_facts
@@ -52,6 +53,15 @@ def scan_package_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return _curated(spark, base_dir).package_scan
 
 
+def load_text_deliveries(spark: SparkSession, paths: list[str], source_files: DataFrame) -> DataFrame:
+    """Raw text fields of every record of the item files at ``paths``; quoted fields may hold line breaks.
+
+    Files that ``source_files`` doesn't list, that are damaged or too narrow are skipped whole.
+    """
+    lines = read_record_files(spark, paths, ITEMS)
+    return line_scan.scan_source(lines, source_files, ITEMS).drop("line_id")
+
+
 def source_file_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every configured file: read, missing or narrow, with lines read."""
     inputs = Inputs.load(spark, base_dir)

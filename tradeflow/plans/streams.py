@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.numeric import EXACT_TYPE
+from tradeflow.functions.numeric import EXACT_TYPE, exact_parts
 from tradeflow.operators.curation import RunClock
 from tradeflow.operators.packages import daily_ratio_from_sides, item_side, package_side
 from tradeflow.operators.rankings import _week_number
@@ -124,17 +124,15 @@ def stream_weekly_exporter_fob(spark: SparkSession, base_dir: str, work_dir: str
         day, fob = F.col("accepted_on"), F.col("unit_fob")
         week = F.format_string("%04d-%02d", F.year(day), _week_number(day))
         delta = good.groupBy(week.alias("week"), "exporter_id").agg(
-            F.when(F.count(fob.try_cast(EXACT_TYPE)) == F.count(fob), F.try_sum(fob.try_cast(EXACT_TYPE))).alias(
-                "fob_dec"
-            ),
-            F.sum(fob).alias("fob_dbl"),
+            exact_parts(fob)[0].alias("fob_dec"), exact_parts(fob)[1].alias("fob_dbl")
         )
         state.write_state(merge_sums(previous, delta, ["week", "exporter_id"], ["fob_dec"], ["fob_dbl"]), batch_id)
 
     replay(spark, inputs, (ITEMS.name,), handle, root)
     final = state.latest_before()
     return final.select(
-        "week", "exporter_id", F.coalesce(F.col("fob_dec").cast("double"), F.col("fob_dbl")).alias("total_fob")
+        "week", "exporter_id",
+        (F.coalesce(F.col("fob_dec").cast("double"), F.lit(0.0)) + F.coalesce("fob_dbl", F.lit(0.0))).alias("total_fob"),
     )
 
 

@@ -2,8 +2,8 @@
 
 A :class:`StreamCurator` applies, inside ``foreachBatch``, the same rules as
 the batch curation: per-file rules on the files of the batch, parsing,
-repeat removal within the batch and against every tuple seen in earlier
-batches, validation. New distinct tuples are appended to the ``seen`` table
+repeat removal within the batch and against the tuples that earlier batches
+had in the same months, validation. New distinct tuples are appended to the ``seen`` table
 (which is the memory of raw tuples across files), good rows to ``good`` and
 rejects to ``rejects``, each under the batch id so a redone batch replaces
 its own output.
@@ -40,8 +40,8 @@ class StreamCurator:
         self.source_files = source_files.where(F.col("source") == spec.name)
         self.files = {r.file_name for r in self.source_files.select("file_name").collect()}
         root = f"{root.rstrip('/')}/{spec.name}"
-        probe = typed(self.spark.createDataFrame([], self._raw_schema()), spec).withColumn("_valid", F.lit(True))
-        self.seen = BatchTable(spark, f"{root}/seen", probe.schema)
+        probe = self._tuples(self.spark.createDataFrame([], self._raw_schema()))
+        self.seen = BatchTable(spark, f"{root}/seen", probe.schema, by=("_month",))
         good_schema = good_rows(probe, spec, RunClock.now()).schema
         self.good = BatchTable(spark, f"{root}/good", good_schema)
         self.rejects = BatchTable(spark, f"{root}/rejects", rejected_rows(probe, spec).schema)
@@ -51,6 +51,12 @@ class StreamCurator:
     def _raw_schema(self) -> str:
         return ", ".join(f"`{c}` string" for c in self.spec.raw_columns)
 
+    def _tuples(self, scan: DataFrame) -> DataFrame:
+        """Distinct parsed tuples with their validity and month (0 without a date)."""
+        day = next(c for c, raw in self.spec.output if raw == self.spec.date_field)
+        month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+        return typed(scan, self.spec).withColumns({"_valid": is_valid(self.spec), "_month": month})
+
     def readable_in_batch(self, lines: DataFrame) -> list[str]:
         """Files of this source in the batch that pass the file rules."""
         rows = file_summary(lines.where(F.col("file_name").isin(*self.files)), self.spec).collect()
@@ -99,9 +105,11 @@ class StreamCurator:
         if counts_only:
             return None
 
-        batch_tuples = typed(scan, self.spec).withColumn("_valid", is_valid(self.spec))
-        new = null_safe_anti_join(batch_tuples, self.seen.read_before(batch_id), cols)
-        self.seen.write(new, batch_id)
+        tuples = self._tuples(scan).checkpoint()
+        # Equal tuples have equal dates, so only the months of this batch can hold repeats of it.
+        months = [r._month for r in tuples.select("_month").distinct().collect()]
+        seen = self.seen.read_before(batch_id).where(F.col("_month").isin(months))
+        self.seen.write(null_safe_anti_join(tuples, seen, cols), batch_id)
         written = self.spark.read.schema(self.seen.schema).parquet(f"{self.seen.root}/batch={batch_id}")
         if with_rejects:
             self.rejects.write(rejected_rows(written.where(~F.col("_valid")), self.spec), batch_id)

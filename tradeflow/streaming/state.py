@@ -16,16 +16,18 @@ from tradeflow.session import delete_own
 
 
 class BatchTable:
-    """A table made of one folder per micro-batch: ``<root>/batch=<id>``."""
+    """A table made of one folder per micro-batch: ``<root>/batch=<id>``, divided further by the columns in ``by``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema):
+    def __init__(self, spark: SparkSession, root: str, schema, by: tuple[str, ...] = ()):
+        self.by = by
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.columns = spark.createDataFrame([], schema).columns
         self._copies: list[int] = []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        df.write.mode("overwrite").partitionBy(*self.by).parquet(f"{self.root}/batch={batch_id}")
 
     def write_state(self, df: DataFrame, batch_id: int) -> None:
         """Write the full state after a batch and drop the copies no batch can need again.
@@ -62,7 +64,7 @@ class BatchTable:
         if not ids:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/batch={i}" for i in ids]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).select(*self.columns)
 
     def latest_before(self, batch_id: int | None = None) -> DataFrame:
         """The most recent completed batch below ``batch_id``: for state
@@ -76,12 +78,9 @@ class BatchTable:
 def merge_sums(previous: DataFrame, delta: DataFrame, keys: list[str], exact: list[str], plain: list[str]) -> DataFrame:
     """Add a batch's partial sums to the running state, key by key.
 
-    ``exact`` columns are decimals summed without loss (null once a total
-    no longer fits, so readers fall back to the matching double sum);
-    ``plain`` columns are counts or doubles.
+    ``exact`` columns are decimals summed without loss, null where a key has
+    no such values; ``plain`` columns are counts or doubles.
     """
     both = previous.unionByName(delta)
-    aggs = [
-        F.when(F.count(c) == F.count(F.lit(1)), F.try_sum(c)).alias(c) for c in exact
-    ] + [F.sum(c).alias(c) for c in plain]
+    aggs = [F.try_sum(c).alias(c) for c in exact] + [F.sum(c).alias(c) for c in plain]
     return both.groupBy(*keys).agg(*aggs)

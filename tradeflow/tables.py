@@ -62,15 +62,17 @@ class Inputs:
         package_paths: list[str],
         source_files: DataFrame,
         range_requests: DataFrame | None = None,
+        quoted_breaks: bool = False,
     ) -> "Inputs":
         """Inputs straight from delivered text files (see
-        :func:`tradeflow.sources.text_files.read_line_files`); ``source_files``
-        lists them by base name."""
-        from tradeflow.sources.text_files import read_line_files
+        :mod:`tradeflow.sources.text_files`); ``source_files`` lists them by
+        base name. With ``quoted_breaks``, quoted fields may hold line breaks."""
+        from tradeflow.sources.text_files import read_line_files, read_record_files
 
+        read = lambda paths, spec: read_record_files(spark, paths, spec) if quoted_breaks else read_line_files(spark, paths)
         return cls(
-            item_lines=read_line_files(spark, item_paths),
-            package_lines=read_line_files(spark, package_paths),
+            item_lines=read(item_paths, ITEMS),
+            package_lines=read(package_paths, PACKAGES),
             source_files=source_files,
             range_requests=range_requests,
         )
