@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.numeric import exact_sum
 from tradeflow.functions.parse import sql_identifier
 from tradeflow.functions.text import trim_text
 from tradeflow.operators.curation import is_valid, with_parsed
@@ -121,3 +122,41 @@ def unusual_unit_values(facts: DataFrame, factor: float) -> DataFrame:
         .where("side IS NOT NULL")
         .select("accepted_on", "declaration_id", "exporter_id", "tariff_code", "unit_fob", F.col("median").alias("median_fob"), "side")
     )
+
+
+def reconciled_fob(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per month and exporter, items and unit FOB of both tables, and how far the first total is from the second.
+
+    The difference is summed as one exact total, so equal totals differ by exactly 0.
+    """
+    columns, fob = ["accepted_on", "exporter_id", "unit_fob"], F.col("unit_fob")
+    both = published.select(*columns, F.lit(True).alias("first")).unionByName(corrected.select(*columns, F.lit(False).alias("first")))
+    total = lambda value: F.coalesce(exact_sum(value), F.lit(0.0))
+    return both.groupBy(F.year("accepted_on").alias("year"), F.month("accepted_on").alias("month"), "exporter_id").agg(
+        F.count_if("first").alias("published_items"), F.count_if(~F.col("first")).alias("corrected_items"),
+        total(F.when(F.col("first"), fob)).alias("published_fob"), total(F.when(~F.col("first"), fob)).alias("corrected_fob"),
+        total(F.when(F.col("first"), fob).otherwise(-fob)).alias("difference"),
+    )
+
+
+def with_known_exporters(facts: DataFrame) -> DataFrame:
+    """Facts whose exporter 0 is replaced by the only other exporter of their declaration, if there is exactly one.
+
+    ``exporter_origin`` tells where the number is from: ``read``, ``declaration``, or ``unknown`` where it stays 0.
+    """
+    named = facts.where("exporter_id <> 0")
+    single = named.groupBy("declaration_id").agg(F.min("exporter_id").alias("known"), F.max("exporter_id").alias("last")).where("known = last").drop("last")
+    nameless = facts.where("exporter_id = 0").join(single, "declaration_id", "left")
+    found = nameless.withColumns({
+        "exporter_id": F.coalesce("known", "exporter_id"), "exporter_origin": F.when(F.col("known").isNull(), "unknown").otherwise("declaration")
+    })
+    return named.withColumn("exporter_origin", F.lit("read")).unionByName(found.drop("known"))
+
+
+def declaration_weights(items: DataFrame) -> DataFrame:
+    """Per declaration, its stated gross weight next to the sum of its items' weights."""
+    stated, weight = F.col("total_weight"), F.col("item_weight")
+    return items.groupBy("declaration_id").agg(
+        F.count(F.lit(1)).alias("items"), F.max(stated).alias("stated_weight"), F.count_distinct(F.when(stated != 0, stated)).alias("stated_values"),
+        exact_sum(weight).alias("items_weight"), F.count_if(weight == 0).alias("zero_weight_items"),
+    ).withColumn("weight_ratio", F.when(F.col("stated_weight") > 0, F.col("items_weight") / F.col("stated_weight")))

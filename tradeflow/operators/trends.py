@@ -32,8 +32,12 @@ def daily_fob_trend(facts: DataFrame, start, end) -> DataFrame:
     range still compares with a day before it: only the upper bound may be
     applied before the window, the lower one after it.
     """
+    return trend_of(daily_mean_fob(days_between(facts, None, as_date(end))), start, end)
+
+
+def trend_of(daily: DataFrame, start, end) -> DataFrame:
+    """The trend from ``start`` to ``end`` over one row per day with its ``average_fob``."""
     start, end = as_date(start), as_date(end)
-    daily = daily_mean_fob(days_between(facts, None, end))
     # One row per calendar day reaches this window, bounded by the calendar.
     by_day = Window.orderBy("accepted_on")
     prev = F.lag("average_fob", 1).over(by_day)

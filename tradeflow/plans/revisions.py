@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.numeric import nan_to_null
 from tradeflow.functions.text import null_if_token_named
-from tradeflow.operators import packages, rankings, requests, revisions, trends
+from tradeflow.operators import packages, quality, rankings, requests, revisions, trends
 from tradeflow.operators.curation import typed
 from tradeflow.operators.diagnostics import reject_lines
 from tradeflow.plans import jobs
@@ -24,6 +24,8 @@ from tradeflow.sources.lines import readable_files, scan_source, scan_with_lines
 from tradeflow.specs import ITEMS, PACKAGES, SourceSpec
 from tradeflow.tables import Curated, Inputs
 
+MONTH_SPANS = (("2024-11", "2025-01"), ("2025-02", "2025-04"), ("2024-11", "2025-04"))
+
 
 def correct_export_items(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write each declaration item once, as last delivered, replacing the previous table; returns it as written.
@@ -71,6 +73,29 @@ def unusual_unit_values(spark: SparkSession, base_dir: str, factor: float = 4, w
     return revisions.unusual_unit_values(jobs.item_facts(spark, base_dir, work_dir), factor)
 
 
+def reconcile_corrected_fob(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and exporter, the published unit FOB total next to that of each declaration item's last version."""
+    return revisions.reconciled_fob(jobs.item_facts(spark, base_dir), correct_export_items(spark, base_dir))
+
+
+def assign_missing_exporters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item facts in which items without a readable exporter number have that of their declaration."""
+    return revisions.with_known_exporters(jobs.item_facts(spark, base_dir))
+
+
+def declaration_weight_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each declaration's stated gross weight compared with its items', each item once, as last delivered."""
+    return revisions.declaration_weights(correct_export_items(spark, base_dir))
+
+
+def month_span_uniqueness(spark: SparkSession, base_dir: str, spans=MONTH_SPANS, work_dir: str | None = None) -> DataFrame:
+    """Store one small summary for each month and item column, and answer the uniqueness over ``spans`` of months from these."""
+    path = f"{work_dir or scratch_path(spark, 'month-summaries')}/month_summaries"
+    quality.month_summaries(Curated(Inputs.load(spark, base_dir)).items).coalesce(1).write.mode("overwrite").parquet(path)
+    asked = spark.createDataFrame(list(spans), "first_month string, last_month string")
+    return quality.span_uniqueness(spark.read.parquet(path), asked)
+
+
 def read_reject_text(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
     """Raw tuples from written reject text. Quoted fields may hold line ends."""
     schema = ", ".join(f"{c} string" for c in spec.raw_columns)

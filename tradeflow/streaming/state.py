@@ -58,6 +58,14 @@ class BatchTable:
                     ids.append(int(name.split("=", 1)[1]))
         return sorted(ids)
 
+    def last_batch(self) -> int:
+        """The highest id of a completed batch, 0 before the first."""
+        return max(self._batch_ids(), default=0)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch as written."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id}").select(*self.columns)
+
     def read_before(self, batch_id: int | None = None) -> DataFrame:
         """All rows of completed batches below ``batch_id`` (all when None)."""
         ids = [i for i in self._batch_ids() if batch_id is None or i < batch_id]
