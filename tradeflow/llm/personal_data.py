@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.arrays import Words, mixed, slices, starts_of, text_bytes, text_column, words_of
 from tradeflow.llm.graph import components
-from tradeflow.llm.staging import staged, with_text_columns
+from tradeflow.llm.staging import set_apart, staged, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,8 +39,8 @@ CONTEXTS, DISCLOSED = 3, 0.8
 AROUND, BANDS, MINIMA = 24, 12, 6
 # Places whose surroundings are compared at once.
 PLACES = 4096
-# Text whose words are held at once.
-HELD_BYTES = 2 << 20
+# Text whose words are held at once, and texts that a worker is handed at once.
+HELD_BYTES, TEXT_ROWS = 2 << 20, 1000
 # One in so many texts shows which terms are far too common to reveal anyone.
 COMMON = 64
 # Bits of the filter through which texts are searched for suspect terms.
@@ -213,7 +213,7 @@ def _term_places(column: str, packed: np.ndarray):
 
 def _term_passages(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """In how many different passages each of the ``terms`` stands, as ``term`` and ``texts``."""
-    places = staged(docs.select(text).mapInArrow(_term_places(text, _filter(terms)), PLACE_FIELDS), "term-places")
+    places = staged(docs.select(text).mapInArrow(_term_places(text, _filter(terms)), PLACE_FIELDS), "term-places", TEXT_ROWS)
     return _passages(_in_passages(places), "name").select(F.col("name").alias("term"), F.col("passages").alias("texts"))
 
 
@@ -231,10 +231,11 @@ def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     number has no bound.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "spans"]
-    found = staged(docs.select(text).mapInArrow(_entity_places(text), f"{PLACE_FIELDS}, terms array<string>"), "entity-places")
-    near = _in_passages(found).select(F.col("name").alias("entity"), "text", "passage", F.explode("terms").alias("term"))
+    found = staged(docs.select(text).mapInArrow(_entity_places(text), f"{PLACE_FIELDS}, terms array<string>"), "entity-places", TEXT_ROWS)
+    placed = staged(_in_passages(found).withColumnRenamed("name", "entity"), "entity-passages")
+    entities = _passages(placed, "entity").withColumnRenamed("passages", "seen")
+    near = placed.select("entity", "text", "passage", F.explode("terms").alias("term"))
     pairs = staged(_passages(near, "entity", "term").withColumnRenamed("passages", "together"), "entity-terms")
-    entities = pairs.groupBy("entity").agg(F.max("together").alias("seen"))
     total = max(1, docs.count())
     # Information that the term gives about the entity, over the entity's own information.
     p_entity, p_term, p_both = F.col("seen") / total, F.greatest("texts", "together") / total, F.col("together") / total
@@ -264,7 +265,7 @@ def entity_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = N
         return [pa.array(found, pa.list_(SPAN)), pa.array(hits, pa.list_(SPAN))]
 
     marked = with_text_columns(docs, text, f"_found {SPANS}, _hits {SPANS}", run, keep, HELD_BYTES)
-    marked = staged(marked.withColumn("_row", F.monotonically_increasing_id()), "entity-spans")
+    marked = staged(marked.withColumn("_row", F.monotonically_increasing_id()), "entity-spans", TEXT_ROWS)
     hits = marked.select("_row", F.explode("_hits").alias("hit")).select("_row", "hit.start", "hit.end", F.col("hit.kind").alias("term"))
     spans = hits.join(revealing, "term").groupBy("_row").agg(
         F.collect_list(F.struct(F.col("start"), F.col("end"), F.lit("term").alias("kind"))).alias("_terms")
@@ -283,10 +284,12 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents with every span replaced: ``<email>``, ``<ip>``, ``<card>``, ``<phone>``, and ``<person>`` for revealing terms.
 
     Overlapping spans are replaced as one, under the first one's kind. Texts
-    without spans, null ones included, stay as they are.
+    without spans, null ones included, stay as they are, and so do all other
+    columns, whatever their names.
     """
-    columns = docs.columns
-    source = entity_spans(docs, text, columns)
+    plain, names = set_apart(docs, text), docs.columns
+    columns = plain.columns
+    source = entity_spans(plain, text, columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,7 +308,7 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
                 mask = np.zeros(len(texts), bool)
                 mask[found] = True
                 texts = pc.replace_with_mask(texts, pa.array(mask), pa.array([new[r] for r in found.tolist()], texts.type))
-            yield pa.RecordBatch.from_arrays([texts if c == text else batch.column(c) for c in columns], names=columns)
+            yield pa.RecordBatch.from_arrays([texts if c == text else batch.column(c) for c in columns], names=names)
 
     return source.mapInArrow(run, docs.schema)
 

@@ -6,17 +6,40 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeflow.llm.arrays import SLICE_BYTES, slices
 from tradeflow.session import scratch_path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the session's checkpoint folder and read it back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def staged(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+    """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
+
+    ``batch_rows`` limits the rows handed to Python at once meanwhile. Both Spark
+    and the Python worker hold two such batches for each task.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(batch_rows or before))
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def set_apart(df: DataFrame, *used: str) -> DataFrame:
+    """The same rows with all columns but ``used`` renamed by their place, so that no added column can clash with them."""
+    return df.toDF(*[c if c in used else f"column {i}" for i, c in enumerate(df.columns)])
+
+
+def restored(df: DataFrame, like: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``like`` again, under their own names, from rows made with :func:`set_apart`."""
+    return df.select(*[F.col(f"`{a}`").alias(b) for a, b in zip(set_apart(like, *used).columns, like.columns)])
 
 
 def with_text_columns(
