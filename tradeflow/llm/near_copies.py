@@ -23,8 +23,9 @@ from tradeflow.llm.graph import components
 from tradeflow.llm.staging import staged, with_text_columns
 
 MOST_BITS = 3
-# Beyond this many fingerprints at one meeting value, compare by equal bytes of the rest.
+# Beyond this many fingerprints at one meeting value, compare those that meet in the other half too.
 WIDE_RUN = 2048
+QUARTER_BITS = np.uint64(1) << np.arange(16, dtype=np.uint64)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -53,8 +54,11 @@ def _within(a: np.ndarray, b: np.ndarray, bits: int) -> np.ndarray:
 
 def _close_pairs(marks: np.ndarray, bits: int, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs within ``bits`` of each other among adjoining rows of the same group."""
+    same = np.arange(len(groups))
     for step in range(1, len(groups)):
-        same = np.flatnonzero(groups[step:] == groups[:-step])
+        # Rows whose partner one step nearer was of another group have none further on.
+        same = same[same + step < len(groups)]
+        same = same[groups[same + step] == groups[same]]
         if not len(same):
             return
         near = same[_within(marks[same], marks[same + step], bits)]
@@ -90,11 +94,17 @@ def _links_of(values: np.ndarray, marks: np.ndarray, bits: int) -> tuple[np.ndar
     places = np.flatnonzero(~wide)
     pairs = [(places[a], places[b]) for a, b in pairs]
     for head, size in zip(heads[sizes > WIDE_RUN], sizes[sizes > WIDE_RUN]):
-        # With at most three bits apart, at least one of the four 16-bit quarters is equal.
-        for quarter in range(4):
-            key = (marks[head : head + size] >> np.uint64(16 * quarter)) & np.uint64(0xFFFF)
+        # They all share one half, so only the other one tells them apart: of its two
+        # quarters, one differs in at most one bit, and again they meet half-way.
+        run = marks[head : head + size]
+        other = run >> np.uint64(32) if values[head] >> 32 == 0 else run
+        for quarter in range(2):
+            key = (other >> np.uint64(16 * quarter)) & np.uint64(0xFFFF)
+            row, bit = np.nonzero(key[:, None] & QUARTER_BITS)
+            owner, key = np.append(np.arange(size), row), np.append(key, key[row] ^ QUARTER_BITS[bit])
             order = np.argsort(key, kind="stable")
-            pairs += [(head + order[a], head + order[b]) for a, b in _close_pairs(marks[head : head + size][order], bits, key[order])]
+            owner = head + owner[order]
+            pairs += [(owner[a], owner[b]) for a, b in _close_pairs(marks[owner], bits, key[order])]
     root = _spanning(len(values), pairs)
     linked = np.flatnonzero(root != np.arange(len(values)))
     return marks[linked], marks[root[linked]]
