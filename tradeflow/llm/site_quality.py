@@ -152,12 +152,16 @@ def score(docs: DataFrame, model: TextModel, host: str = "source", path: str = "
     def run(part: pa.RecordBatch):
         return [model.probability(measures(text_column(part.column(text))))]
 
-    evidence = with_text_columns(docs, text, "text_score double", run, list(dict.fromkeys([*keep, host, path])))
-    sites = staged(site_rates(with_text_columns(docs, text, "text_score double", run, [host, path]), host, path), "site-rates")
+    # Written once, so that no text is scored for the sites and again for its own result.
+    evidence = staged(with_text_columns(docs, text, "text_score double", run, list(dict.fromkeys([*keep, host, path]))), "text-scores")
+    sites = staged(site_rates(evidence.select(host, path, "text_score"), host, path), "site-rates")
     if sites.count() <= BROADCAST_SITES:
         sites = F.broadcast(sites)
     joined = evidence.join(sites, evidence[host].eqNullSafe(sites["_host"]) & evidence[path].eqNullSafe(sites["_path"]))
-    rate = (F.col("good") - F.col("text_score") + F.col("strength") * F.col("host_rate")) / (F.col("n") - 1 + F.col("strength"))
+    # Named by their table: documents may have columns of the same names.
+    n, good, strength, host_rate, overall = (sites[c] for c in ("n", "good", "strength", "host_rate", "overall"))
+    score_ = evidence["text_score"]
+    rate = (good - score_ + strength * host_rate) / (n - 1 + strength)
     rate = F.least(F.greatest(rate, F.lit(1e-4)), F.lit(1 - 1e-4))
-    odds = _log_odds(F.least(F.greatest("text_score", F.lit(1e-9)), F.lit(1 - 1e-9))) + _log_odds(rate) - _log_odds(F.col("overall"))
-    return joined.select(*(evidence[c] for c in keep), "text_score", rate.alias("site_rate"), (1 / (1 + F.exp(-odds))).alias("quality_score"))
+    odds = _log_odds(F.least(F.greatest(score_, F.lit(1e-9)), F.lit(1 - 1e-9))) + _log_odds(rate) - _log_odds(overall)
+    return joined.select(*(evidence[c] for c in keep), score_, rate.alias("site_rate"), (1 / (1 + F.exp(-odds))).alias("quality_score"))
