@@ -25,8 +25,8 @@ BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SMOOTHING = 5
 # Shares are whole numbers out of this many, so that sums don't depend on their order.
 WHOLE_STEPS, STEP = 3, 1000
-# Sources times words that a shard holds at most.
-SHARD_CELLS = 1 << 21
+# Sources times words that a shard holds at least; it gives a row for every two sources, so it holds no fewer cells either.
+SHARD_CELLS = 1 << 17
 COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 
 
@@ -119,8 +119,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50, text
     langs = kept.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(F.sum("n").alias("lang_size"), F.count(F.lit(1)).alias("terms"))
     groups = filled.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["size", "lang_size", "terms"])
     groups = staged(groups, "sources")
-    cells = groups.groupBy("lang").agg((F.count(F.lit(1)) * F.max("terms")).alias("cells")).agg(F.max("cells")).first()[0] or 0
-    shards = 1 + cells // SHARD_CELLS
+    largest = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"), F.max("terms").alias("terms")).agg(F.max("sources"), F.max("terms")).first()
+    sources, terms = (n or 0 for n in largest)
+    shards = 1 + sources * terms // max(SHARD_CELLS, sources**2)
 
     dealt = kept.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)))
     everywhere = groups.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))))
