@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import near_copies, packing, personal_data, site_quality, toxicity
 from tradeflow.llm.jobs import table, tokenizer_file
+from tradeflow.llm.staging import restored, set_apart
 from tradeflow.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity is under one half."""
+    """Documents whose toxicity is under one half, with all their columns; null and empty texts have none and stay."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return restored(toxicity.score(set_apart(docs, "text"), model).where("score < 0.5"), docs, "text")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely good than bad, given their text and where they come from."""
-    model = site_quality.fit(docs, table(spark, sf_dir, "labels"))
-    return site_quality.score(docs, model, "source", "lang").where("quality_score >= 0.5").select(*docs.columns)
+    """Documents that are more likely good than bad, given their text and where they come from, with all their columns.
+
+    A null source or language is one of its own.
+    """
+    model, used = site_quality.fit(docs, table(spark, sf_dir, "labels")), ("text", "source", "lang")
+    return restored(site_quality.score(set_apart(docs, *used), model, "source", "lang").where("quality_score >= 0.5"), docs, *used)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of at most 2,048 token ids, with the documents in each."""
+    """Sequences of at most 2,048 token ids, with the documents in each; no documents, no sequences."""
     return packing.sequences(packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True))
 
 
