@@ -119,3 +119,18 @@ def test_windows_read_back(spark, budget):
     if budget == 200:
         assert len(rows) > 1 and any(r.new_from > len("<|role|>system<|text|>Be brief.<|end|>") for r in rows[1:])
     assert chat.training_windows(turns.where("false"), BYTES).count() == 0
+
+
+def test_small_tables_are_routed_too(spark):
+    """Vectors around made-up centres: a few parts are learned, queries skip some, and nearly all neighbours are found."""
+    rng = np.random.default_rng(12)
+    centres = 6 * rng.normal(size=(12, 16))
+    rows = centres[rng.integers(0, 12, 1600)] + rng.normal(size=(1600, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    router = learned_index.fit(table.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")), 1600)
+    assert router.parts == learned_index.FEW_PARTS and router.visits < router.parts
+    got = learned_index.nearest(table, F.col("id") % 20 == 0).collect()
+    scores = rows[::20] @ rows.T
+    scores[np.arange(80), np.arange(0, 1600, 20)] = -np.inf
+    want = {(20 * q, int(c)) for q, found in enumerate(np.argsort(-scores, axis=1)[:, :20]) for c in found}
+    assert len(got) == 1600 and len(want & {(r.query_id, r.vec_id) for r in got}) / len(want) > 0.95

@@ -19,9 +19,11 @@ from tradeflow.llm.vector_blocks import Found, best_rows, finite_vectors, matrix
 
 # Vectors that the partition is learned from, at most; vectors to a part, and parts at most.
 SAMPLE, PART_ROWS, PARTS = 8192, 8192, 256
+# Smaller tables have this many parts, if each gets so many vectors.
+FEW_PARTS, FEW_ROWS = 16, 100
 NEIGHBOURS = 10
-# Recall on the sample that decides how many parts a query visits.
-RECALL = 0.95
+# Recall that decides how many parts a query visits, and the share of the sample kept aside to measure it.
+RECALL, ASIDE = 0.97, 5
 # Rows of one part that are searched together; a larger part is dealt into more blocks.
 BLOCK = 8192
 
@@ -113,22 +115,23 @@ def fit(vectors: DataFrame, rows: int, sample: int = SAMPLE) -> Router:
     share = min(1.0, sample / max(1, rows))
     chosen = vectors.where(F.pmod(F.xxhash64("vector", "id"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000)))
     known = matrix(chosen.orderBy("id").select("vector").toArrow()["vector"])
-    parts = int(min(PARTS, max(1, -(-rows // PART_ROWS)), max(1, len(known) // 32)))
+    aside = np.arange(len(known)) % ASIDE == 0
+    asked, known = known[aside], known[~aside]
+    parts = int(min(PARTS, max(1, -(-rows // PART_ROWS), min(FEW_PARTS, rows // FEW_ROWS)), max(1, len(known) // 32)))
     if parts == 1:
         return Router(np.zeros((known.shape[1] + 1, 1)), 1)
     # Scaled alike, so that steps of one size suit any data.
     scale = np.sqrt((known**2).sum(axis=1).mean()) or 1.0
-    graph = neighbour_graph(known, NEIGHBOURS)
-    part = balanced_parts(known, graph, parts)
+    part = balanced_parts(known, neighbour_graph(known, NEIGHBOURS), parts)
     weights = fit_router(known / scale, part, parts)
     weights[:-1] /= scale
     router = Router(weights, parts)
-    odds = router.odds(known)
-    ranked = np.argsort(np.argsort(-odds, axis=1), axis=1)
-    filed = odds.argmax(axis=1)
-    found = ranked[np.arange(len(known))[:, None], filed[graph]]
+    # Vectors that neither the parts nor the router have seen ask for their neighbours.
+    near = np.argpartition(-(asked @ known.T), NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
+    turn = np.argsort(np.argsort(-router.odds(asked), axis=1), axis=1)
+    found = turn[np.arange(len(asked))[:, None], router.odds(known).argmax(axis=1)[near]]
     reached = np.array([(found < visits).mean() for visits in range(1, parts + 1)])
-    router.visits = int(np.argmax(reached >= RECALL)) + 1 if (reached >= RECALL).any() else parts
+    router.visits = int(np.argmax(reached >= RECALL)) + 1
     return router
 
 
