@@ -152,9 +152,13 @@ def score(docs: DataFrame, model: TextModel, host: str = "source", path: str = "
     def run(part: pa.RecordBatch):
         return [model.probability(measures(text_column(part.column(text))))]
 
-    # Written once, so that no text is scored for the sites and again for its own result.
-    evidence = staged(with_text_columns(docs, text, "text_score double", run, list(dict.fromkeys([*keep, host, path]))), "text-scores")
-    sites = staged(site_rates(evidence.select(host, path, "text_score"), host, path), "site-rates")
+    evidence = with_text_columns(docs, text, "text_score double", run, list(dict.fromkeys([*keep, host, path])))
+    if text in keep:  # whole texts take more to write and read again than to score again
+        scores = with_text_columns(docs, text, "text_score double", run, [host, path])
+    else:
+        evidence = staged(evidence, "text-scores")
+        scores = evidence.select(host, path, "text_score")
+    sites = staged(site_rates(scores, host, path), "site-rates")
     if sites.count() <= BROADCAST_SITES:
         sites = F.broadcast(sites)
     joined = evidence.join(sites, evidence[host].eqNullSafe(sites["_host"]) & evidence[path].eqNullSafe(sites["_path"]))

@@ -13,22 +13,23 @@ from tradeflow.llm.arrays import SLICE_BYTES, slices
 from tradeflow.session import scratch_path
 
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Rows handed to Python at once. Spark and the Python worker both hold such batches for each
+# task, and thousands of whole texts take more memory than the work on them.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 
-def staged(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
 
-    ``batch_rows`` limits the rows handed to Python at once meanwhile. Both Spark
-    and the Python worker hold two such batches for each task.
+    Meanwhile rows go to Python in batches of ``BATCH_ROWS``.
     """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
-    before = spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, str(batch_rows or before))
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(BATCH_ROWS, before)
+        spark.conf.set(BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
