@@ -8,12 +8,12 @@ from collections import Counter
 
 import pytest
 
-from tradeflow.operators.packages import daily_package_weight
+from tradeflow.operators.packages import daily_package_weight, daily_weight_from_totals
 from tradeflow.operators.rankings import weekly_ranking
 from tradeflow.operators.trends import full_daily_fob_trend
 from tradeflow.plans import jobs
 from tradeflow.plans.versions import NothingPublished, latest_version, next_version, open_by_name, publish, published
-from tradeflow.plans.warehouse import refresh_warehouse
+from tradeflow.plans.warehouse import bucket_count, refresh_warehouse
 from tradeflow.sources.lines import first_line_widths
 from tradeflow.specs import ITEMS, PACKAGES
 from tradeflow.tables import Inputs
@@ -37,6 +37,38 @@ def test_another_session_opens_views_by_name(spark, small_dir, work_dir):
     assert got == pytest.approx(want) and reader.sql("SELECT count(*) FROM packages").first()[0] == packages.count() > 0
 
 
+def exchanges_below_join(df) -> list[str]:
+    """Lines of the physical plan below its join that move rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join" in line)
+    return [line for line in plan[join + 1 :] if "Exchange" in line]
+
+
+def test_published_totals_join_without_a_shuffle(spark, small_dir, work_dir):
+    for _ in range(3):  # the third version replaces the files of the first
+        refresh_warehouse(spark, Inputs.load(spark, small_dir), work_dir)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    version = open_by_name(reader, work_dir)
+    assert version.number == 3
+    from_totals = daily_weight_from_totals(version.table(reader, "item_totals"), version.table(reader, "package_totals"))
+    unstored = daily_package_weight(version.table(reader, "item_facts"), version.table(reader, "packages"))
+    assert exchanges_below_join(unstored)
+    for stored in (reader.table("daily_package_weight"), from_totals):
+        assert not exchanges_below_join(stored)
+        want = {r.accepted_on: r.average_weight_per_bulto for r in unstored.collect()}
+        assert want and {r.accepted_on: r.average_weight_per_bulto for r in stored.collect()} == pytest.approx(want)
+    # A session that has lost its catalog reads the same rows from the version's own record.
+    name, rows = version.catalog_name("item_totals"), bag(version.table(reader, "item_totals"))
+    reader.sql(f"DROP TABLE {name}")
+    assert bag(version.table(reader, "item_totals")) == rows
+    assert not exchanges_below_join(open_by_name(reader, work_dir) and reader.table("daily_package_weight"))
+
+
+def test_buckets_grow_with_the_tables():
+    assert [bucket_count(n) for n in (0, 10**6, 10**9, 10**15)] == [8, 8, 128, 65_536]
+
+
 def test_readers_see_whole_versions_only(spark, small_dir, work_dir):
     first, last = dt.datetime(2025, 2, 28), dt.datetime(2025, 6, 1)
     runs = [(first, False), (first, True), (dt.datetime(2025, 4, 15), False), (last, True), (dt.datetime(2020, 1, 1), True)]

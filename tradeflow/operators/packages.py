@@ -56,6 +56,31 @@ def daily_ratio_from_sides(items: DataFrame, packs: DataFrame) -> DataFrame:
     )
 
 
+def item_totals(facts: DataFrame) -> DataFrame:
+    """Per declaration and day: gross weight and number of its items."""
+    return item_side(facts).withColumnsRenamed({"w": "gross_weight", "i": "items"})
+
+
+def package_totals(packages: DataFrame) -> DataFrame:
+    """Per declaration and day: exact package count and number of its package lines."""
+    return packages.groupBy("declaration_id", "accepted_on").agg(
+        F.sum(F.col("package_count").cast("decimal(19,0)")).cast("decimal(38,0)").alias("package_count"),
+        F.count(F.lit(1)).alias("package_lines"),
+    )
+
+
+def daily_weight_from_totals(items: DataFrame, packs: DataFrame) -> DataFrame:
+    """The ratios of :func:`daily_package_weight`, from :func:`item_totals` and :func:`package_totals`.
+
+    When both are stored in buckets by declaration, nothing moves before the
+    join has been made and added up by day.
+    """
+    per_declaration = packs.groupBy("declaration_id").agg(
+        F.sum("package_count").cast("decimal(38,0)").alias("n"), F.sum("package_lines").alias("p")
+    )
+    return daily_ratio_from_sides(items.withColumnsRenamed({"gross_weight": "w", "items": "i"}), per_declaration)
+
+
 def average_package_weight(daily: DataFrame, start, end) -> DataFrame:
     """Exactly one row: the unweighted mean of the non-null daily ratios from
     ``start`` to ``end``; null when there is none (empty or reversed range).

@@ -129,16 +129,15 @@ def answer_requests(asked: DataFrame, warehouse_dir: str) -> DataFrame:
     endpoint doesn't fill are null.
     """
     spark, version = asked.sparkSession, published(asked.sparkSession, warehouse_dir)
-    facts, lines = version.table(spark, "item_facts"), version.table(spark, PACKAGES.name)
+    facts = version.table(spark, "item_facts")
+    weights = packages.daily_weight_from_totals(version.table(spark, "item_totals"), version.table(spark, "package_totals"))
     ranking = rankings.rank_within_week(rankings.weekly_totals(facts, with_days=True), "exporter_id")
     answers = {
         requests.FOB_DAILY: requests.fob_trend_requests(asked, trends.full_daily_fob_trend(facts)).withColumnsRenamed(
             {"period": "label", "average_fob": "value", "change_from_previous": "change"}
         ),
         requests.EXPORTERS_WEEKLY: requests.exporter_ranking_requests(asked, ranking).withColumnsRenamed({"week": "label", "total_fob": "value"}),
-        requests.PACKAGE_WEIGHT: requests.package_weight_requests(asked, packages.daily_package_weight(facts, lines)).withColumnRenamed(
-            "average_weight_per_bulto", "value"
-        ),
+        requests.PACKAGE_WEIGHT: requests.package_weight_requests(asked, weights).withColumnRenamed("average_weight_per_bulto", "value"),
     }
     out = spark.createDataFrame([], "request_id long, endpoint string, label string, rank long, exporter_id long, value double, change double")
     for endpoint, rows in answers.items():

@@ -5,6 +5,8 @@ Every version of the warehouse (see :mod:`tradeflow.plans.versions`) holds::
     items/            curated items, partitioned by year and month
     packages/         curated packages, partitioned by year and month
     item_facts/       the typed fact table the questions read, by year and month
+    item_totals/      per declaration and day, weight and number of its items
+    package_totals/   the same for its package lines; both in buckets by declaration
     rejects/items/    rejected item tuples as ';'-delimited Latin-1 text
     rejects/packages/ the same for packages
     quality/          the items profile; recommendations/ its flags
@@ -27,8 +29,9 @@ from pyspark.sql import types as T
 
 from tradeflow.operators.curation import RunClock, good_rows, is_valid, rejected_rows, with_parsed
 from tradeflow.operators.diagnostics import reject_lines
+from tradeflow.operators.packages import item_totals, package_totals
 from tradeflow.operators.quality import item_quality_report, quality_recommendations
-from tradeflow.plans.versions import VIEWS, latest_version, next_version, publish
+from tradeflow.plans.versions import VIEWS, latest_version, next_version, publish, write_in_buckets
 from tradeflow.session import delete_own, scratch_path
 from tradeflow.sources.lines import scan_source
 from tradeflow.specs import ITEMS, PACKAGES, SourceSpec
@@ -45,6 +48,10 @@ RUN_RESULT_SCHEMA = T.StructType([
     T.StructField("table_replaced", T.BooleanType()),
 ])
 
+# Curated rows of a source for each bucket of totals by declaration, and the range of bucket numbers.
+ROWS_PER_BUCKET, LEAST_BUCKETS, MOST_BUCKETS = 8_000_000, 8, 65_536
+
+
 @dataclass(frozen=True)
 class SourceRun:
     source: str
@@ -129,6 +136,11 @@ def write_source(spark: SparkSession, spec: SourceSpec, staging: str, run: Sourc
     return table
 
 
+def bucket_count(rows: int) -> int:
+    """A power of two, so that tables with other numbers of buckets can still be joined bucket by bucket."""
+    return min(MOST_BUCKETS, max(LEAST_BUCKETS, 1 << (rows // ROWS_PER_BUCKET).bit_length()))
+
+
 def refresh_warehouse(
     spark: SparkSession,
     inputs: Inputs,
@@ -166,6 +178,10 @@ def refresh_warehouse(
         add(spec.name, table)
     if len(tables) == len(ready):
         add("item_facts", replace_table(item_facts(tables[ITEMS.name], with_partitions=True), version.path("item_facts")))
+        buckets = bucket_count(max(run.rows_good for _, _, run in ready))
+        version = replace(version, buckets={name: ("declaration_id", buckets) for name in ("item_totals", "package_totals")})
+        add("item_totals", write_in_buckets(item_totals(tables["item_facts"]), version, "item_totals"))
+        add("package_totals", write_in_buckets(package_totals(tables[PACKAGES.name]), version, "package_totals"))
         item_quality_report(tables[ITEMS.name]).write.mode("overwrite").parquet(version.path("quality"))
         add("quality", spark.read.parquet(version.path("quality")))
         quality_recommendations(tables["quality"]).write.mode("overwrite").parquet(version.path("recommendations"))
