@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -322,6 +323,25 @@ def test_quality_on_held_out_documents(labelled, odd, empty):
     assert site_quality.score(empty.withColumn("lang", F.lit("en")), site_quality.fit(empty, labels)).count() == 0
 
 
+def test_words_tell_fluent_spam_from_prose(spark):
+    """Made-up prose and advertising of the same make: only the choice of words differs."""
+    rng = random.Random(14)
+    common, prose, adverts = (["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(n)] for n in (200, 300, 300))
+    sentence = lambda own: " ".join(rng.choices(common, k=7) + rng.choices(own, k=3)).capitalize() + "."
+    rows = [(i, " ".join(sentence(adverts if i % 3 == 0 else prose) for _ in range(6)), "s", "en") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"))
+    seen = F.col("doc_id") % 4 != 0
+    found = site_quality.score(docs, site_quality.fit(docs, labels.where(seen))).join(labels, "doc_id").where(~seen).collect()
+    assert np.mean([(r.quality_score >= 0.5) == (r.quality == 1) for r in found]) > 0.97
+
+
+def test_word_weights_by_hand():
+    weights = site_quality.word_weights(np.array([0, 30, 0]), np.array([0, 10, 9]), 300, 100)
+    assert weights == pytest.approx([0, 0, math.log((3 / 300) / (10 / 100))], abs=1e-6)
+    assert not site_quality.word_weights(np.array([1]), np.array([0]), 5, 0).any()
+
+
 def test_sparse_sites_shrink_towards_the_global_rate(spark):
     """A site with many bad documents keeps its rate; one with a single bad document hardly moves."""
     rows = [("bad", "a", 0.05)] * 300 + [("good", "a", 0.95)] * 300 + [("new", "a", 0.05)] + [(f"g{i}", "a", 0.9) for i in range(50)]

@@ -1,7 +1,8 @@
 """Document quality from a text classifier and from what its site is like.
 
-A logistic classifier over simple measures of the text gives each document a
-probability of being good. Sites (hosts) and their sections (paths) have rates
+A logistic classifier gives each document a probability of being good, from
+simple measures of its text and from its words: how much more often each word
+stands in good than in bad labelled documents. Sites (hosts) and their sections (paths) have rates
 of their own: a hierarchical beta-binomial model shrinks a section's rate towards its
 site's and a site's towards the global rate, the more the fewer documents there
 are. How far sites really differ, beyond chance, sets the strength (empirical Bayes).
@@ -9,24 +10,34 @@ are. How far sites really differ, beyond chance, sets the strength (empirical Ba
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.arrays import text_column, words_of
+from tradeflow.llm.arrays import Words, text_column, words_of
 from tradeflow.llm.staging import staged, with_text_columns
 
 TRAINING_DOCUMENTS = 20_000
+# Numbers that measures() gives for a text.
+MEASURES = 9
+# Words share this many weights by hash, so the model has one size whatever the vocabulary.
+WORD_WEIGHTS = 1 << 18
+# Documents without any lean that each word is taken to have stood in besides those seen.
+WORD_PRIOR = 4.0
+# Texts whose mean word weights differ by less than this are hardly told apart by them.
+LEAST_WORD_SPREAD = 0.25
 # Site sections up to this many are broadcast; beyond it the join shuffles.
 BROADCAST_SITES = 200_000
 
 
-def measures(texts: pa.StringArray) -> np.ndarray:
+def measures(words: Words) -> np.ndarray:
     """One row of numbers per text: its characters, words and their repetition; an empty text has zeros."""
-    words = words_of(texts)
     size = np.maximum(np.diff(words.offsets), 1)
     count = np.diff(words.first)
     some = np.maximum(count, 1)
@@ -53,27 +64,56 @@ def measures(texts: pa.StringArray) -> np.ndarray:
     ])
 
 
+def word_places(words: Words) -> np.ndarray:
+    """Which of the shared weights each distinct word of a batch has."""
+    found = (xxhash.xxh64_intdigest(word, 42) for word in words.distinct.to_pylist())
+    return np.fromiter((h & (WORD_WEIGHTS - 1) for h in found), np.int64, len(words.distinct))
+
+
+def word_weights(good: np.ndarray, bad: np.ndarray, good_docs: int, bad_docs: int) -> np.ndarray:
+    """Log of how much likelier each word is in good documents, given how many of either kind hold it; 0 if unknown."""
+    if not good_docs or not bad_docs:
+        return np.zeros(len(good), np.float32)
+    share = good_docs / (good_docs + bad_docs)
+    return (np.log((good + WORD_PRIOR * share) / good_docs) - np.log((bad + WORD_PRIOR * (1 - share)) / bad_docs)).astype(np.float32)
+
+
 @dataclass
 class TextModel:
-    """A logistic model over standardised measures and their squares."""
+    """A logistic model over standardised measures and their squares.
+
+    The last measure, the mean weight of the words, has no square: documents
+    that the words were learned from lie far outside what the model has seen of
+    it, which may only push them further the same way.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    words: np.ndarray
+
+    def score(self, texts: pa.StringArray) -> np.ndarray:
+        """The probability that each text is good."""
+        words = words_of(texts)
+        total = np.bincount(words.texts, self.words[word_places(words)][words.codes], len(texts))
+        return self.probability(np.column_stack([measures(words), total / np.maximum(np.diff(words.first), 1)]))
 
     def inputs(self, rows: np.ndarray) -> np.ndarray:
         z = np.clip((rows - self.mean) / self.scale, -8, 8)
-        return np.column_stack([z, z**2, np.ones(len(z))])
+        return np.column_stack([z, z[:, :-1] ** 2, np.ones(len(z))])
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.inputs(rows) @ self.weights, -30, 30)))
 
 
-def fit_logistic(rows: np.ndarray, good: np.ndarray, steps: int = 25) -> TextModel:
-    """Penalised Newton steps; with one class only, the model gives that class."""
+def fit_logistic(rows: np.ndarray, good: np.ndarray, words: np.ndarray, steps: int = 25) -> TextModel:
+    """Penalised Newton steps; with one class only, the model gives that class, without rows one half."""
+    size = rows.shape[1]
     if not len(rows):
-        return TextModel(np.zeros(9), np.ones(9), np.zeros(19))
-    model = TextModel(rows.mean(axis=0), rows.std(axis=0) + 1e-6, np.zeros(2 * rows.shape[1] + 1))
+        return TextModel(np.zeros(size), np.ones(size), np.zeros(2 * size), words)
+    scale = rows.std(axis=0) + 1e-6
+    scale[-1] = max(scale[-1], LEAST_WORD_SPREAD)
+    model = TextModel(rows.mean(axis=0), scale, np.zeros(2 * size), words)
     x = model.inputs(rows)
     for _ in range(steps):
         p = model.probability(rows)
@@ -92,10 +132,39 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     share = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < int(share * 1_000_000))
     found = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key")
-    rows = with_text_columns(
-        found, "text", "measures array<double>", lambda part: [_lists(measures(text_column(part.column("text"))))], ["_good"]
-    ).toPandas()
-    return fit_logistic(np.stack(rows["measures"]) if len(rows) else np.zeros((0, 9)), rows["_good"].to_numpy(float))
+    half = F.pmod(F.xxhash64(F.md5(F.coalesce("text", F.lit("")))), F.lit(2)).cast("int")  # copies are in one half
+
+    def run(part: pa.RecordBatch):
+        words = words_of(text_column(part.column("text")))
+        pairs = np.unique(words.texts * WORD_WEIGHTS + word_places(words)[words.codes], return_counts=True)
+        first = np.searchsorted(pairs[0], np.arange(len(words.first)) * WORD_WEIGHTS)
+        lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x, pa.int32())) for x in (pairs[0] % WORD_WEIGHTS, pairs[1])]
+        return [_lists(measures(words)), *lists]
+
+    fields = "measures array<double>, places array<int>, times array<int>"
+    sample = staged(with_text_columns(found.withColumn("_half", half), "text", fields, run, ["_good", "_half"]), "quality-sample")
+    held = sample.select("_half", "_good", F.explode("places").alias("place")).groupBy("_half", "_good", "place").count().toPandas()
+    totals = np.zeros((2, 2, WORD_WEIGHTS))  # by half, label and weight: bounded, whatever the documents hold
+    totals[held["_half"], held["_good"], held["place"]] = held["count"]
+    docs_of = np.zeros((2, 2), np.int64)
+    for row in sample.groupBy("_half", "_good").count().collect():
+        docs_of[row["_half"], row["_good"]] = row["count"]
+    # A document's own words would praise it: each half is judged by what the other one says of words.
+    other = [word_weights(totals[1 - h, 1], totals[1 - h, 0], docs_of[1 - h, 1], docs_of[1 - h, 0]) for h in (0, 1)]
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            places, times = (part.column(c) for c in ("places", "times"))
+            owner = np.repeat(np.arange(len(places)), np.asarray(pc.list_value_length(places)))
+            weight = np.stack(other)[np.asarray(part.column("_half"))[owner], np.asarray(places.flatten())]
+            count = np.asarray(times.flatten())
+            mean = np.bincount(owner, weight * count, len(places)) / np.maximum(np.bincount(owner, count, len(places)), 1)
+            rows = np.column_stack([np.asarray(part.column("measures").flatten()).reshape(len(places), -1), mean])
+            yield pa.RecordBatch.from_arrays([_lists(rows), part.column("_good")], names=["measures", "_good"])
+
+    rows = sample.mapInArrow(judged, "measures array<double>, _good int").toPandas()
+    words = word_weights(*totals.sum(axis=0)[::-1], *docs_of.sum(axis=0)[::-1])
+    return fit_logistic(np.stack(rows["measures"]) if len(rows) else np.zeros((0, MEASURES + 1)), rows["_good"].to_numpy(float), words)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -150,7 +219,7 @@ def score(docs: DataFrame, model: TextModel, host: str = "source", path: str = "
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("text_score", "site_rate", "quality_score")]
 
     def run(part: pa.RecordBatch):
-        return [model.probability(measures(text_column(part.column(text))))]
+        return [model.score(text_column(part.column(text)))]
 
     evidence = with_text_columns(docs, text, "text_score double", run, list(dict.fromkeys([*keep, host, path])))
     if text in keep:  # whole texts take more to write and read again than to score again
