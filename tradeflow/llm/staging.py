@@ -3,20 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeflow.llm.arrays import SLICE_BYTES, slices
-from tradeflow.session import scratch_path
+from tradeflow.session import delete_own, scratch_path
 
 
 # Rows handed to Python at once. Spark and the Python worker both hold such batches for each
 # task, and thousands of whole texts take more memory than the work on them.
 BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
+# Folders that the innermost cleared() block removes at its end.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def cleared(spark: SparkSession) -> Iterator[None]:
+    """Remove every table that :func:`staged` writes inside the block when it ends, also after an error.
+
+    Whatever needs these tables has to be written inside the block too.
+    """
+    written: list[str] = []
+    token = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(token)
+        for path in written:
+            delete_own(spark, path)
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
@@ -24,6 +45,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Meanwhile rows go to Python in batches of ``BATCH_ROWS``.
     """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     before = spark.conf.get(BATCH_SETTING)
     spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     try:
