@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import near_copies, packing, personal_data, site_quality, toxicity
 from tradeflow.llm.jobs import table, tokenizer_file
-from tradeflow.llm.staging import restored, set_apart
-from tradeflow.session import scratch_path
+from tradeflow.llm.staging import cleared, restored, set_apart
+from tradeflow.session import delete_own, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, each to what the one before it wrote."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the documents in ``sf_dir``, each to what the one before it wrote.
+
+    Once a stage has been written, nothing needs its input or its intermediate
+    tables any more, and they are removed. Only the last table stays.
+    """
+    docs, read = table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        with cleared(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if read:
+            delete_own(spark, read)
+        docs, read = spark.read.parquet(path), path
     return docs
