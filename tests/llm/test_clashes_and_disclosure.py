@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import time
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tradeflow.llm import near_copies, personal_data, site_quality
+from tradeflow.session import checkpoint_root
 
 EXTRA = {"n": "5", "good": "'g'", "strength": "1.5D", "overall": "true", "host_rate": "7", "spans": "'own'", "score": "0.25D", "_row": "1L", "c1": "'c'"}
 
@@ -54,8 +56,11 @@ def test_whole_pipeline(spark, work_dir):
     for folder, rows in (("some", docs), ("none", docs.where("false"))):
         rows.write.parquet(f"{work_dir}/{folder}/documents.parquet")
         labels.write.parquet(f"{work_dir}/{folder}/labels.parquet")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
     packed = corpus_pipeline.run(spark, f"{work_dir}/some")
     assert packed.count() > 0
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before] == ["packing"]
     assert corpus_pipeline.run(spark, f"{work_dir}/none").collect() == []
 
 
