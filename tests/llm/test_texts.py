@@ -94,11 +94,33 @@ def test_packing(odd, empty):
     for key, ids in want.items():
         pieces = sorted((r.start, r.ids) for r in rows if r.doc_id == key)
         assert [x for _, piece in pieces for x in piece] == ids
-    whole = packing.sequences(packed).collect()
-    assert sorted(r.n_tokens for r in whole) == sorted(fill.values()) and all(len(r.ids) == r.n_tokens for r in whole)
     assert packing.pack(empty, BYTES).count() == 0
 
 
+def test_packed_sequences(odd, empty):
+    """Read back from the sequences, every document has its own ids, each once."""
+    whole = packing.sequences(odd.withColumnRenamed("doc_id", "name"), BYTES, capacity=256, key="name").collect()
+    assert len({r.sequence_id for r in whole}) == len(whole)
+    found: dict = {}
+    for r in whole:
+        assert len(r.ids) == r.n_tokens <= 256
+        assert [p.offset for p in r.pieces] == [sum(p.length for p in r.pieces[:i]) for i in range(len(r.pieces))]
+        assert sum(p.length for p in r.pieces) == r.n_tokens
+        for p in r.pieces:
+            found.setdefault(p.doc_id, []).append((p.start, r.ids[p.offset : p.offset + p.length]))
+    model = Tokenizer.from_file(BYTES)
+    want: dict = {}
+    for i, t in ODD:
+        want.setdefault(i, []).extend([*model.encode(t or "", add_special_tokens=False).ids, 1])
+    for key, ids in want.items():
+        pieces = sorted(found.pop(key))
+        if key == 4:  # two equal rows of one piece each
+            assert pieces[0] == pieces[1] and len(pieces) == 2
+        assert [x for _, piece in pieces for x in piece] == ids
+    assert not found
+    assert packing.sequences(empty, BYTES).count() == 0
+
+
 def plain_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tradeflow.llm.arrays import slices, starts_of, text_column
 from tradeflow.llm.differencing import windows
@@ -24,6 +25,8 @@ from tradeflow.llm.tokens import tokenizer
 
 # Pieces dealt into windows together.
 GROUP_PIECES = 2048
+# Where a piece lies: in its document, and in its sequence.
+PLACE = ("start", "length", "offset")
 
 
 def cut(lengths: np.ndarray, capacity: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +85,33 @@ def _deal(capacity: int):
     return run
 
 
+def _joined(capacity: int, key: str, schema: StructType):
+    deal = _deal(capacity)
+
+    def run(group: pa.Table) -> pa.Table:
+        """One row per sequence of the group, with its ids and the place of every piece."""
+        placed = deal(group).sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks()
+        sequence, tokens = placed["sequence_id"].to_numpy(), starts_of(placed["length"].to_numpy())
+        first = np.append(np.flatnonzero(np.diff(sequence, prepend=-1)), len(sequence))
+        pieces = pa.StructArray.from_arrays([placed[name].combine_chunks() for name in (key, *PLACE)], names=["doc_id", *PLACE])
+        return pa.table([
+            pa.array(sequence[first[:-1]]),
+            pa.array(np.diff(tokens[first])),
+            pa.ListArray.from_arrays(pa.array(tokens[first], pa.int32()), pc.list_flatten(placed["ids"]).combine_chunks()),
+            pa.ListArray.from_arrays(pa.array(first, pa.int32()), pieces),
+        ], names=schema.names)
+
+    return run
+
+
+def _grouped(docs: DataFrame, tokenizer_path: str, capacity: int, piece: int | None, end_id: int, key: str, text: str, with_ids: bool) -> DataFrame:
+    """All pieces, dealt at random into groups (``_group``) of about ``GROUP_PIECES``."""
+    pieces = token_pieces(docs, tokenizer_path, capacity, piece or max(1, capacity // 4), end_id, key, text, with_ids)
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    return pieces.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups))).drop("_row")
+
+
 def pack(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, piece: int | None = None, end_id: int = 1,
     key: str = "doc_id", text: str = "text", with_ids: bool = False,
@@ -96,23 +126,23 @@ def pack(
     share a sequence (a quarter of ``capacity``, unless given): shorter pieces
     leave less padding and cut documents more often.
     """
-    piece = piece or max(1, capacity // 4)
-    pieces = token_pieces(docs, tokenizer_path, capacity, piece, end_id, key, text, with_ids)
-    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups))).drop("_row")
+    dealt = _grouped(docs, tokenizer_path, capacity, piece, end_id, key, text, with_ids)
     schema = StructType([f for f in dealt.schema.fields if f.name != "_group"]).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("_group").applyInArrow(_deal(capacity), schema)
 
 
-def sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The packed sequences themselves, from ``pack(..., with_ids=True)``.
+def sequences(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, piece: int | None = None, end_id: int = 1, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The packed sequences themselves, under the rules of :func:`pack`.
 
     One row each: ``sequence_id``, ``n_tokens``, ``ids`` and ``pieces``, the
-    documents in it with start, length and offset.
+    documents in it (``doc_id``) with start, length and offset. All pieces of a
+    sequence lie in one group, so their ids are shuffled only once.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "start", "length", F.col(key).alias("doc_id"), "ids")))
-    return packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts")).select(
-        "sequence_id", "n_tokens", F.flatten("parts.ids").alias("ids"),
-        F.transform("parts", lambda p: F.struct(p.doc_id.alias("doc_id"), p.start.alias("start"), p.length.alias("length"), p.offset.alias("offset"))).alias("pieces"),
-    )
+    dealt = _grouped(docs, tokenizer_path, capacity, piece, end_id, key, text, with_ids=True)
+    part = StructType([StructField("doc_id", dealt.schema[key].dataType)])
+    for name in PLACE:
+        part = part.add(name, "long")
+    schema = StructType.fromDDL("sequence_id bigint, n_tokens bigint, ids array<int>").add("pieces", ArrayType(part))
+    return dealt.groupBy("_group").applyInArrow(_joined(capacity, key, schema), schema)
