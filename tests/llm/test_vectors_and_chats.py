@@ -54,6 +54,19 @@ def test_bounds_settle_clear_winners_early():
     assert [(a, b) for a, b in zip(c[q == 2], s[q == 2])] == brute(x, 2)
 
 
+def test_bounds_settle_dense_vectors(monkeypatch):
+    """Vectors without any structure are settled by their bounds too, with few final scores, in any number of blocks."""
+    rng = np.random.default_rng(4)
+    x = np.floor(64 * rng.normal(size=(2000, 64)) / 8)
+    scored, best_rows = [], sorted_lists.best_rows
+    monkeypatch.setattr(sorted_lists, "best_rows", lambda scores, ids, k: scored.append(len(scores)) or best_rows(scores, ids, k))
+    monkeypatch.setattr(sorted_lists, "BLOCK", 30)
+    q, c, s = sorted_lists.search(20)(x[:100], np.arange(100), x, np.arange(2000))
+    assert len(scored) == 100 and max(scored) <= 0.1 * 2000
+    for query in range(100):
+        assert list(zip(c[q == query], s[q == query])) == brute(x, query)
+
+
 @pytest.mark.parametrize("copies", [2, 25])
 def test_repeated_ids_rule_out_no_neighbour(copies):
     """Rows with the query's id score highest, but their number doesn't count."""

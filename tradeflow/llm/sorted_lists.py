@@ -10,7 +10,8 @@ lists end, their final scores are resolved.
 
 All queries of a cell read their lists together. Replacing unseen components by
 the value last read (upper bound) or by the far end of the list (lower bound)
-turns the bounds of all queries into matrix products.
+turns the bounds of all queries into matrix products. Depths that settle few
+queries of a block are skipped by the blocks after it.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from tradeflow.llm.vector_blocks import Found, best_rows, finite_vectors, search
 
 # Candidates and queries that meet in one cell.
 CANDIDATES, QUERIES = 8192, 4096
-# Parts of the lists after which bounds are taken.
-DEPTHS = (1 / 8, 1 / 2)
+# Parts of the lists after which bounds are taken. Dense vectors settle late: most of a
+# score's doubt lies in the far ends of the lists.
+DEPTHS = (1 / 2, 15 / 16)
+# Queries that take bounds together.
+BLOCK = 512
 # Queries with at most this share of candidates left resolve them right away.
 FEW = 0.1
 
@@ -51,27 +55,28 @@ def search(k: int):
             best = best_rows(scores, ids[places], k)
             out.append((np.full(len(best), query), places[best], scores[best]))
 
-        open_queries = np.arange(len(queries))
-        for depth in DEPTHS:
-            read = int(len(ids) * depth)
-            if read <= k or not len(open_queries):
-                continue
-            high, low = lists[-read], lists[read - 1]
-            up, down = rising[open_queries], falling[open_queries]
-            most = up @ np.maximum(candidates, high).T + down @ np.minimum(candidates, low).T
-            least = up @ np.where(candidates >= high, candidates, lists[0]).T + down @ np.where(candidates <= low, candidates, lists[-1]).T
-            # Rows with the query's own id are no candidates, however many there are.
-            own = query_ids[open_queries][:, None] == ids
-            least[own] = -np.inf
-            edge = -np.partition(-least, k - 1, axis=1)[:, k - 1 : k]
-            within = (most >= edge) & ~own
-            done = within.sum(axis=1) <= max(k, FEW * len(ids))
-            for at in np.flatnonzero(done):
-                resolve(open_queries[at], np.flatnonzero(within[at]))
-            open_queries = open_queries[~done]
-        for at in range(0, len(open_queries), 512):  # the lists are read to their end
-            block = open_queries[at : at + 512]
-            for query, scores in zip(block, queries[block] @ candidates.T):
+        depths = [read for read in (int(len(ids) * depth) for depth in DEPTHS) if read > k]
+        for at in range(0, len(queries), BLOCK):
+            still_open = np.arange(at, min(at + BLOCK, len(queries)))
+            for read in list(depths):
+                high, low = lists[-read], lists[read - 1]
+                up, down = rising[still_open], falling[still_open]
+                most = up @ np.maximum(candidates, high).T + down @ np.minimum(candidates, low).T
+                least = up @ np.where(candidates >= high, candidates, lists[0]).T + down @ np.where(candidates <= low, candidates, lists[-1]).T
+                # Rows with the query's own id are no candidates, however many there are.
+                own = query_ids[still_open][:, None] == ids
+                least[own] = -np.inf
+                least.partition(len(ids) - k, axis=1)
+                within = (most >= least[:, len(ids) - k, None]) & ~own
+                done = within.sum(axis=1) <= max(k, FEW * len(ids))
+                for place in np.flatnonzero(done):
+                    resolve(still_open[place], np.flatnonzero(within[place]))
+                still_open = still_open[~done]
+                if not len(still_open):
+                    break
+                if 2 * done.sum() < len(done):  # too early for these vectors: later queries read on past this depth
+                    depths.remove(read)
+            for query, scores in zip(still_open, queries[still_open] @ candidates.T):  # the lists are read to their end
                 scores[ids == query_ids[query]] = -np.inf
                 best = best_rows(scores, ids, k)
                 best = best[scores[best] > -np.inf]
