@@ -47,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of at most 2,048 token ids, with the documents in each; no documents, no sequences."""
-    return packing.sequences(packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True))
+    return packing.sequences(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
