@@ -53,6 +53,18 @@ def test_tokens_equal_the_tokenizers_own():
         assert all(ids[a:b].tolist() == [*w.ids, 1] for a, b, w in zip(first, first[1:], want))
 
 
+def test_words_are_remembered_without_the_marks_after_them():
+    """Words are tokenised once, whatever mark follows them, however many come together."""
+    words = [a + b + c for a in "abcdefg" for b in "éaiou" for c in ("n", "R", "st", "ß")]
+    texts = ["".join(f" {w}{mark}" for w in words) for mark in ("", ".", ",", "!", "?", "!?")]
+    for path in (BYTES, WORDS):
+        tokens = PieceTokenizer(path)
+        ids, first = tokens.encode(pa.array(texts))
+        want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [w.ids for w in want]
+        assert len(tokens.known) == len(words) + 5
+
+
 def test_variable_bytes_round_trip():
     numbers = np.array([0, 1, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7, 0], np.uint32)
     first = np.array([0, 0, 3, 4, 11])
