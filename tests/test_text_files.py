@@ -13,8 +13,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeflow.operators.curation import curate, rejects
+from tradeflow.sources import text_files
 from tradeflow.sources.lines import SOURCE_FILES_SCHEMA, NoReadableFile, scan_source
 from tradeflow.sources.text_files import read_line_files, read_record_files
 from tradeflow.specs import ITEMS, PACKAGES
@@ -128,6 +130,35 @@ def test_quoted_line_breaks(spark, work_dir, split):
     assert [n for n, _ in got] == [1 + sum(r.count("\n") + 1 for r in records[:i]) for i in range(len(records))]
 
 
+@pytest.mark.parametrize("lines", [1, 7])
+def test_quoted_line_breaks_over_parts_of_a_file(spark, work_dir, monkeypatch, lines):
+    monkeypatch.setattr(text_files, "PART_LINES", lines)
+    test_quoted_line_breaks(spark, work_dir, 1000)
+    test_a_stray_quote_spoils_its_own_record_only(spark, work_dir)
+
+
+def test_no_task_gets_a_whole_file_split(spark, work_dir, monkeypatch):
+    """A compressed file is a single split; many tasks still share the search for open quotes in it."""
+    path = os.path.join(work_dir, "packs.txt.gz")
+    n = 400_000
+    with gzip.open(path, "wb", compresslevel=1) as fh:
+        fh.write(b"".join(b"%d;b\n" % i for i in range(n)))
+    shares, state_before = [], text_files._state_before
+
+    def watched(rows, part, order, name):
+        found = state_before(rows, part, order, name)
+        if name == "open":
+            by_task = found.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("lines"), F.max("open"))
+            shares.extend(r.lines for r in by_task.collect())
+        return found
+
+    monkeypatch.setattr(text_files, "_state_before", watched)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert read_record_files(spark, path, PACKAGES).count() == n
+    assert sum(shares) == n
+    assert max(shares) < n / 2
+
+
 def test_a_stray_quote_spoils_its_own_record_only(spark, work_dir):
     path = os.path.join(work_dir, "packs.txt")
     lines = ['1;01042025;1;"BOX;3;x', "2;01042025;1;BOX;3;x", '3;01042025;1;"A\nB";3;x', '4;01042025;1;"open;3;x', '5;01042025;1;"BOX";3;"y"']
